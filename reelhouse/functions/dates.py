@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 DATE_PATTERN = "yyyy-MM-dd"
 
-_NTZ_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _ntz_epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c) -> Column:
@@ -52,7 +55,7 @@ def strict_date(c, label: str = "date") -> Column:
 
 def micros_to_wall_time(c) -> Column:
     """Epoch microseconds to the UTC wall time as TIMESTAMP_NTZ, independent of session zone."""
-    return F.timestamp_add("MICROSECOND", _col(c), _NTZ_EPOCH)
+    return F.timestamp_add("MICROSECOND", _col(c), _ntz_epoch())
 
 
 def micros_to_instant(c) -> Column:
@@ -62,4 +65,4 @@ def micros_to_instant(c) -> Column:
 
 def wall_time_to_micros(c) -> Column:
     """Inverse of micros_to_wall_time."""
-    return F.timestamp_diff("MICROSECOND", _NTZ_EPOCH, _col(c))
+    return F.timestamp_diff("MICROSECOND", _ntz_epoch(), _col(c))

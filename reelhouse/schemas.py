@@ -6,65 +6,78 @@ and gold schemas are the curated shapes the refresh jobs produce.
 
 from pyspark.sql import types as T
 
-# Bronze movie document, in the order the documents list their fields.
-MOVIE_DOC_DDL = (
-    "adult boolean, backdrop_path string, "
-    "belongs_to_collection struct<id:bigint,name:string,poster_path:string,backdrop_path:string>, "
-    "budget bigint, genres array<struct<id:bigint,name:string>>, homepage string, id bigint, "
-    "imdb_id string, original_language string, original_title string, overview string, "
-    "popularity double, poster_path string, "
-    "production_companies array<struct<id:bigint,logo_path:string,name:string,origin_country:string>>, "
-    "production_countries array<struct<iso_3166_1:string,name:string>>, release_date string, "
-    "revenue bigint, runtime bigint, spoken_languages array<struct<iso_639_1:string,name:string>>, "
-    "status string, tagline string, title string, video boolean, vote_average double, vote_count bigint"
-)
+LONG, DOUBLE, BOOL, STRING = T.LongType(), T.DoubleType(), T.BooleanType(), T.StringType()
+DATE, NTZ = T.DateType(), T.TimestampNTZType()
 
-_EPISODE = (
-    "struct<air_date:string,episode_number:bigint,id:bigint,name:string,overview:string,"
-    "production_code:string,season_number:bigint,show_id:bigint,still_path:string,"
-    "vote_average:{va},vote_count:bigint>"
-)
 
-# Bronze series document. next_episode_to_air.vote_average is a whole number
-# in the documents, unlike its twin last_episode_to_air.vote_average.
-SERIES_DOC_DDL = (
-    "backdrop_path string, "
-    "created_by array<struct<id:bigint,credit_id:string,name:string,gender:bigint,profile_path:string>>, "
-    "episode_run_time array<bigint>, first_air_date string, genres array<struct<id:bigint,name:string>>, "
-    "homepage string, id bigint, in_production boolean, languages array<string>, last_air_date string, "
-    f"last_episode_to_air {_EPISODE.format(va='double')}, name string, "
-    f"next_episode_to_air {_EPISODE.format(va='bigint')}, "
-    "networks array<struct<name:string,id:bigint,logo_path:string,origin_country:string>>, "
-    "number_of_episodes bigint, number_of_seasons bigint, origin_country array<string>, "
-    "original_language string, original_name string, overview string, popularity double, "
-    "poster_path string, "
-    "production_companies array<struct<id:bigint,logo_path:string,name:string,origin_country:string>>, "
-    "seasons array<struct<air_date:string,episode_count:bigint,id:bigint,name:string,overview:string,"
-    "poster_path:string,season_number:bigint>>, "
-    "status string, type string, vote_average double, vote_count bigint"
-)
+def struct(*fields: tuple[str, T.DataType]) -> T.StructType:
+    """A nullable struct from (name, type) pairs, in order."""
+    return T.StructType([T.StructField(n, t, True) for n, t in fields])
+
+
+def array(t: T.DataType) -> T.ArrayType:
+    return T.ArrayType(t, True)
+
 
 INGEST_TS = "_ingest_ts"
 
+_COMPANY = struct(("id", LONG), ("logo_path", STRING), ("name", STRING), ("origin_country", STRING))
 
-def _parse(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
 
+def _episode(vote_average: T.DataType) -> T.StructType:
+    return struct(
+        ("air_date", STRING), ("episode_number", LONG), ("id", LONG), ("name", STRING), ("overview", STRING),
+        ("production_code", STRING), ("season_number", LONG), ("show_id", LONG), ("still_path", STRING),
+        ("vote_average", vote_average), ("vote_count", LONG),
+    )
+
+
+# Bronze movie document, in the order the documents list their fields.
+MOVIE_DOC = struct(
+    ("adult", BOOL), ("backdrop_path", STRING),
+    ("belongs_to_collection", struct(("id", LONG), ("name", STRING), ("poster_path", STRING), ("backdrop_path", STRING))),
+    ("budget", LONG), ("genres", array(struct(("id", LONG), ("name", STRING)))), ("homepage", STRING),
+    ("id", LONG), ("imdb_id", STRING), ("original_language", STRING), ("original_title", STRING),
+    ("overview", STRING), ("popularity", DOUBLE), ("poster_path", STRING),
+    ("production_companies", array(_COMPANY)),
+    ("production_countries", array(struct(("iso_3166_1", STRING), ("name", STRING)))),
+    ("release_date", STRING), ("revenue", LONG), ("runtime", LONG),
+    ("spoken_languages", array(struct(("iso_639_1", STRING), ("name", STRING)))),
+    ("status", STRING), ("tagline", STRING), ("title", STRING), ("video", BOOL),
+    ("vote_average", DOUBLE), ("vote_count", LONG),
+)
+
+# Bronze series document. next_episode_to_air.vote_average is a whole number
+# in the documents, unlike its twin last_episode_to_air.vote_average.
+SERIES_DOC = struct(
+    ("backdrop_path", STRING),
+    ("created_by", array(struct(("id", LONG), ("credit_id", STRING), ("name", STRING), ("gender", LONG),
+                                ("profile_path", STRING)))),
+    ("episode_run_time", array(LONG)), ("first_air_date", STRING),
+    ("genres", array(struct(("id", LONG), ("name", STRING)))), ("homepage", STRING), ("id", LONG),
+    ("in_production", BOOL), ("languages", array(STRING)), ("last_air_date", STRING),
+    ("last_episode_to_air", _episode(DOUBLE)), ("name", STRING), ("next_episode_to_air", _episode(LONG)),
+    ("networks", array(struct(("name", STRING), ("id", LONG), ("logo_path", STRING), ("origin_country", STRING)))),
+    ("number_of_episodes", LONG), ("number_of_seasons", LONG), ("origin_country", array(STRING)),
+    ("original_language", STRING), ("original_name", STRING), ("overview", STRING), ("popularity", DOUBLE),
+    ("poster_path", STRING), ("production_companies", array(_COMPANY)),
+    ("seasons", array(struct(("air_date", STRING), ("episode_count", LONG), ("id", LONG), ("name", STRING),
+                             ("overview", STRING), ("poster_path", STRING), ("season_number", LONG)))),
+    ("status", STRING), ("type", STRING), ("vote_average", DOUBLE), ("vote_count", LONG),
+)
 
-MOVIE_DOC = _parse(MOVIE_DOC_DDL)
-SERIES_DOC = _parse(SERIES_DOC_DDL)
-MOVIE_BRONZE = _parse(MOVIE_DOC_DDL + ", _ingest_ts bigint")
-SERIES_BRONZE = _parse(SERIES_DOC_DDL + ", _ingest_ts bigint")
+MOVIE_BRONZE = struct(*[(f.name, f.dataType) for f in MOVIE_DOC.fields], (INGEST_TS, LONG))
+SERIES_BRONZE = struct(*[(f.name, f.dataType) for f in SERIES_DOC.fields], (INGEST_TS, LONG))
 
 DOC_SCHEMAS = {"movies": MOVIE_DOC, "series": SERIES_DOC}
 BRONZE_SCHEMAS = {"movies": MOVIE_BRONZE, "series": SERIES_BRONZE}
 
-MOVIES_CURATED = _parse(
-    "movie_id bigint, imdb_id string, movie_title string, localized_title string, "
-    "movie_original_language string, movie_release_date date, movie_tagline string, "
-    "movie_overview string, movie_budget bigint, movie_revenue bigint, movie_length bigint, "
-    "movie_status string, movie_popularity double, movie_vote_average double, "
-    "movie_vote_count bigint, as_of timestamp_ntz"
+MOVIES_CURATED = struct(
+    ("movie_id", LONG), ("imdb_id", STRING), ("movie_title", STRING), ("localized_title", STRING),
+    ("movie_original_language", STRING), ("movie_release_date", DATE), ("movie_tagline", STRING),
+    ("movie_overview", STRING), ("movie_budget", LONG), ("movie_revenue", LONG), ("movie_length", LONG),
+    ("movie_status", STRING), ("movie_popularity", DOUBLE), ("movie_vote_average", DOUBLE),
+    ("movie_vote_count", LONG), ("as_of", NTZ),
 )
 # Columns a newer bronze version overwrites; every other column keeps the
 # value it had when the movie was first inserted.
@@ -73,14 +86,14 @@ MOVIES_UPDATED = [
     "movie_vote_average", "movie_vote_count", "as_of",
 ]
 
-MOVIES_GENRES = _parse("movie_id bigint, genre_id bigint, genre_name string")
+MOVIES_GENRES = struct(("movie_id", LONG), ("genre_id", LONG), ("genre_name", STRING))
 
-SERIES_CURATED = _parse(
-    "series_id bigint, series_original_name string, localized_name string, first_air_date date, "
-    "last_air_date date, number_of_seasons bigint, number_of_episodes bigint, latest_episode bigint, "
-    "next_episode bigint, series_status string, series_type string, in_production boolean, "
-    "original_language string, overview string, series_popularity double, "
-    "series_vote_average double, series_vote_count bigint, as_of timestamp_ntz"
+SERIES_CURATED = struct(
+    ("series_id", LONG), ("series_original_name", STRING), ("localized_name", STRING), ("first_air_date", DATE),
+    ("last_air_date", DATE), ("number_of_seasons", LONG), ("number_of_episodes", LONG), ("latest_episode", LONG),
+    ("next_episode", LONG), ("series_status", STRING), ("series_type", STRING), ("in_production", BOOL),
+    ("original_language", STRING), ("overview", STRING), ("series_popularity", DOUBLE),
+    ("series_vote_average", DOUBLE), ("series_vote_count", LONG), ("as_of", NTZ),
 )
 SERIES_UPDATED = [
     "first_air_date", "last_air_date", "number_of_seasons", "number_of_episodes",
@@ -88,10 +101,10 @@ SERIES_UPDATED = [
     "series_popularity", "series_vote_average", "series_vote_count", "as_of",
 ]
 
-SERIES_GENRES = _parse("series_id bigint, genre_id bigint, genre_name string")
-SERIES_SEASONS = _parse(
-    "series_id bigint, season_id bigint, season_number bigint, season_name string, "
-    "season_air_date date, season_overview string, season_episode_count bigint"
+SERIES_GENRES = struct(("series_id", LONG), ("genre_id", LONG), ("genre_name", STRING))
+SERIES_SEASONS = struct(
+    ("series_id", LONG), ("season_id", LONG), ("season_number", LONG), ("season_name", STRING),
+    ("season_air_date", DATE), ("season_overview", STRING), ("season_episode_count", LONG),
 )
 
 MOVIES_DETAILS_COLUMNS = [
@@ -107,4 +120,4 @@ SERIES_DETAILS_COLUMNS = [
     "series_popularity", "series_vote_average", "series_vote_count",
 ]
 
-QUARANTINE = _parse("path string, line_no bigint, reason string, value string, _ingest_ts bigint")
+QUARANTINE = struct(("path", STRING), ("line_no", LONG), ("reason", STRING), ("value", STRING), (INGEST_TS, LONG))

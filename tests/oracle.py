@@ -63,8 +63,8 @@ def diff(spark_df, sql: str, folder: str, show: int = 5) -> str | None:
     b = duckdb_rows(sql, folder)
     if a == b:
         return None
-    only_a = list((a - b).elements())[:show]
-    only_b = list((b - a).elements())[:show]
+    only_a = [str(r)[:300] for r in list((a - b).elements())[:show]]
+    only_b = [str(r)[:300] for r in list((b - a).elements())[:show]]
     return (
         f"spark {sum(a.values())} rows, duckdb {sum(b.values())} rows\n"
         f"only in spark: {only_a}\nonly in duckdb: {only_b}"
