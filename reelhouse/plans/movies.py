@@ -42,9 +42,10 @@ vote_average AS movie_vote_average, vote_count AS movie_vote_count, make_timesta
 """
 
 
-def curated_movie_rows(newest: DataFrame) -> DataFrame:
+def curated_movie_rows(newest: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Project newest bronze movie rows onto the 16 curated columns."""
     return newest.select(
+        *[F.col(k) for k in keep],
         F.col("id").alias("movie_id"),
         F.col("imdb_id"),
         F.col("original_title").alias("movie_title"),

@@ -55,9 +55,10 @@ FROM cand WHERE rn = 1
 """
 
 
-def curated_series_rows(newest: DataFrame) -> DataFrame:
+def curated_series_rows(newest: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Project newest bronze series rows onto the 18 curated columns."""
     return newest.select(
+        *[F.col(k) for k in keep],
         F.col("id").alias("series_id"),
         F.col("original_name").alias("series_original_name"),
         F.col("name").alias("localized_name"),
