@@ -91,8 +91,15 @@ class Lakehouse:
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
 
-    def _new_snapshot(self, layer: str, table: str) -> str:
-        return f"{self.path(layer, table)}/v{time.time_ns() // 1000:020d}-{uuid.uuid4().hex[:8]}"
+    def _new_snapshot(self, layer: str, table: str, tag: str = "") -> str:
+        suffix = f"-{tag}" if tag else ""
+        return f"{self.path(layer, table)}/v{time.time_ns() // 1000:020d}-{uuid.uuid4().hex[:8]}{suffix}"
+
+    def snapshot_tag(self, layer: str, table: str) -> str:
+        """The tag of the current snapshot ('' when untagged)."""
+        name = self.location(layer, table).rstrip("/").rsplit("/", 1)[-1]
+        parts = name.split("-", 2)
+        return parts[2] if len(parts) == 3 else ""
 
     # Hadoop file system access through Spark's JVM, so the same code works on
     # any Hadoop-compatible store.
@@ -164,10 +171,14 @@ class Lakehouse:
         batch = conform(df, self.schema(layer, table))
         batch.write.insertInto(self.name(layer, table), overwrite=False)
 
-    def replace(self, layer: str, table: str, df: DataFrame) -> str:
-        """Replace all rows, keeping the table definition; atomic at the catalog switch."""
+    def replace(self, layer: str, table: str, df: DataFrame, tag: str = "") -> str:
+        """Replace all rows, keeping the table definition; atomic at the catalog switch.
+
+        ``tag`` is kept in the snapshot's folder name, so a writer can record
+        which input the snapshot includes (a stream's batch id, for example).
+        """
         batch = conform(df, self.schema(layer, table))
-        snap = self._new_snapshot(layer, table)
+        snap = self._new_snapshot(layer, table, tag)
         batch.write.parquet(snap)
         self.spark.sql(f"ALTER TABLE {self.name(layer, table)} SET LOCATION '{snap}'")
         self.spark.sql(f"REFRESH TABLE {self.name(layer, table)}")
