@@ -164,15 +164,34 @@ def series_details_rebuild(spark: SparkSession, sf_dir: str) -> DataFrame:
     return gold.run_series_details(lake, cur, gen, sea)
 
 
-def refresh_all_layers(lake: Lakehouse, movie_bronze: DataFrame, series_bronze: DataFrame) -> dict[str, int]:
-    """Run every silver job, then every gold job; return each table's row count."""
+class RefreshStopped(RuntimeError):
+    """Raised by a stop hook to end a refresh part-way (used to exercise restarts)."""
+
+
+def refresh_all_layers(lake: Lakehouse, movie_bronze: DataFrame, series_bronze: DataFrame,
+                       after_write=None) -> dict[str, int]:
+    """Run every silver job, then every gold job; return each table's row count.
+
+    Each table write is atomic on its own, and a rerun over unchanged input
+    leaves every non-NULL-key row as it was, so a refresh stopped between or
+    during writes is simply run again. ``after_write(table)`` is called after
+    each table write.
+    """
+    done = after_write or (lambda table: None)
     cur = movies.run_movies_curated(lake, movie_bronze)
+    done("movies_curated")
     gen = movies.run_movies_genres(lake, movie_bronze)
+    done("movies_genres")
     s_cur = series.run_series_curated(lake, series_bronze)
+    done("series_curated")
     s_gen = series.run_series_genres(lake, series_bronze)
+    done("series_genres")
     s_sea = series.run_series_seasons(lake, series_bronze)
+    done("series_seasons")
     gold.run_movies_details(lake, cur, gen)
+    done("movies_details")
     gold.run_series_details(lake, s_cur, s_gen, s_sea)
+    done("series_details")
     names = [
         (SILVER, "movies_curated"), (SILVER, "movies_genres"), (SILVER, "series_curated"),
         (SILVER, "series_genres"), (SILVER, "series_seasons"), (GOLD, "movies_details"),
@@ -191,3 +210,30 @@ def refresh_layers(spark: SparkSession, sf_dir: str) -> DataFrame:
         lake, read_input(spark, sf_dir, "movie_records"), read_input(spark, sf_dir, "series_records")
     )
     return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
+
+
+def refresh_rerun_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stop a refresh after its first table write, run it again, and return the curated movies.
+
+    The rerun starts from whatever the stopped run committed. Because the
+    upsert only changes rows for strictly newer versions, the non-NULL-key
+    rows end exactly as after one uninterrupted refresh.
+    """
+    lake = _lake(spark, "refresh-rerun")
+    seed_movie_state(
+        lake, read_input(spark, sf_dir, "movie_catalog"), read_input(spark, sf_dir, "movie_genre_links")
+    )
+    m, s = read_input(spark, sf_dir, "movie_records"), read_input(spark, sf_dir, "series_records")
+
+    def stop(table: str) -> None:
+        raise RefreshStopped(f"stopped after writing {table}")
+
+    try:
+        refresh_all_layers(lake, m, s, after_write=stop)
+    except RefreshStopped:
+        pass
+    refresh_all_layers(lake, m, s)
+    return lake.read(SILVER, "movies_curated").where(F.col("movie_id").isNotNull())
+
+
+REFRESH_RERUN_AFTER_STOP_SQL = f"SELECT * FROM ({MOVIES_CURATED_REFRESH_SQL}) WHERE movie_id IS NOT NULL"

@@ -65,3 +65,23 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 def run_prefix(run_dir: str) -> str:
     """A catalog-name prefix unique to one run folder."""
     return "r" + run_dir.rstrip("/").rsplit("-", 1)[-1] + "_"
+
+
+class IterationStore:
+    """Materialise the state of an iterative job as Parquet in the shared folder.
+
+    Reading the state back cuts the lineage (a lost executor recomputes one
+    step, not the whole history) and resets the plan's size estimates, which
+    would otherwise compound from step to step.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark = spark
+        self.root = new_run_dir(spark, label)
+        self.step = 0
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        self.step += 1
+        path = f"{self.root}/step-{self.step:05d}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
