@@ -451,3 +451,23 @@ g AS (SELECT DISTINCT n.id, x.id AS gid FROM n, UNNEST(n.genres) AS u(x) WHERE x
 SELECT a.gid AS genre_a, b.gid AS genre_b, count(*) AS movies
 FROM g a JOIN g b ON a.id = b.id AND a.gid < b.gid GROUP BY 1, 2
 """
+
+
+def series_genres_summary(newest: DataFrame) -> DataFrame:
+    """Series and their episodes per genre id, each series counted once per genre."""
+    rows = newest.select(F.explode(_distinct_ids("genres", "id")).alias("genre_id"), "number_of_episodes")
+    return rows.groupBy("genre_id").agg(F.count(F.lit(1)).alias("series"), _sum0("number_of_episodes").alias("episodes"))
+
+
+def series_genre_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Series and total episodes per genre from each series' newest bronze row."""
+    return series_genres_summary(_series(spark, sf_dir))
+
+
+SERIES_GENRE_SUMMARY_SQL = f"""
+WITH n AS ({NEWEST_KEYED_SERIES_SQL}),
+g AS (SELECT DISTINCT n.id, x.id AS genre_id, n.number_of_episodes
+      FROM n, UNNEST(n.genres) AS u(x) WHERE x.id IS NOT NULL)
+SELECT genre_id, count(*) AS series, CAST(coalesce(sum(number_of_episodes), 0) AS BIGINT) AS episodes
+FROM g GROUP BY genre_id
+"""

@@ -7,13 +7,15 @@ merge or rebuild, and returns the table as written.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse import schemas as S
 from reelhouse.plans import gold, movies, series
 from reelhouse.session import new_run_dir, read_input, run_prefix
-from reelhouse.sources.tables import GOLD, SILVER, Lakehouse
+from reelhouse.sources.tables import BRONZE, GOLD, SILVER, Lakehouse
 
 MOVIES_CURATED_FIRST_REFRESH_SQL = (
     f"SELECT {movies.CURATED_MOVIE_COLUMNS_SQL} FROM ({movies.NEWEST_MOVIES_SQL})"
@@ -168,14 +170,45 @@ class RefreshStopped(RuntimeError):
     """Raised by a stop hook to end a refresh part-way (used to exercise restarts)."""
 
 
+def user_queries(sql_dir: str | None, layer: str) -> list[tuple[str, str]]:
+    """(table name, SQL text) of every ``<sql_dir>/<layer>/*.sql`` file, in name order."""
+    if not sql_dir:
+        return []
+    folder = os.path.join(sql_dir, layer)
+    if not os.path.isdir(folder):
+        return []
+    out = []
+    for name in sorted(os.listdir(folder)):
+        if name.endswith(".sql"):
+            with open(os.path.join(folder, name), encoding="utf-8") as f:
+                out.append((name[: -len(".sql")], f.read()))
+    return out
+
+
+def run_user_queries(lake: Lakehouse, layer: str, sql_dir: str | None, after_write) -> list[str]:
+    """Run each user SELECT of a layer and save it as its own table of that layer.
+
+    A file holds one Spark SQL SELECT and may name the layers as ``{bronze}``,
+    ``{silver}`` and ``{gold}`` (for example ``FROM {silver}.movies_curated``).
+    """
+    names = {k: f"`{lake.namespace(k)}`" for k in (BRONZE, SILVER, GOLD)}
+    made = []
+    for table, text in user_queries(sql_dir, layer):
+        lake.rebuild(layer, table, lake.spark.sql(text.format(**names)))
+        after_write(table)
+        made.append(table)
+    return made
+
+
 def refresh_all_layers(lake: Lakehouse, movie_bronze: DataFrame, series_bronze: DataFrame,
-                       after_write=None) -> dict[str, int]:
+                       after_write=None, sql_dir: str | None = None) -> dict[str, int]:
     """Run every silver job, then every gold job; return each table's row count.
 
     Each table write is atomic on its own, and a rerun over unchanged input
     leaves every non-NULL-key row as it was, so a refresh stopped between or
     during writes is simply run again. ``after_write(table)`` is called after
-    each table write.
+    each table write. SQL files under ``sql_dir/silver`` and ``sql_dir/gold``
+    run after the built-in jobs of their layer, each saved as its own table.
     """
     done = after_write or (lambda table: None)
     cur = movies.run_movies_curated(lake, movie_bronze)
@@ -188,14 +221,16 @@ def refresh_all_layers(lake: Lakehouse, movie_bronze: DataFrame, series_bronze:
     done("series_genres")
     s_sea = series.run_series_seasons(lake, series_bronze)
     done("series_seasons")
+    extra = [(SILVER, t) for t in run_user_queries(lake, SILVER, sql_dir, done)]
     gold.run_movies_details(lake, cur, gen)
     done("movies_details")
     gold.run_series_details(lake, s_cur, s_gen, s_sea)
     done("series_details")
+    extra += [(GOLD, t) for t in run_user_queries(lake, GOLD, sql_dir, done)]
     names = [
         (SILVER, "movies_curated"), (SILVER, "movies_genres"), (SILVER, "series_curated"),
         (SILVER, "series_genres"), (SILVER, "series_seasons"), (GOLD, "movies_details"),
-        (GOLD, "series_details"),
+        (GOLD, "series_details"), *extra,
     ]
     return {t: lake.read(layer, t).count() for layer, t in names}
 

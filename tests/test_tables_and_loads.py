@@ -73,3 +73,20 @@ def test_replace_never_reads_what_it_writes(spark, scratch):
     assert lake.location(SILVER, "t") != first
     assert [tuple(r) for r in lake.read(SILVER, "t").collect()] == [(1, 2, "a")]
     assert os.path.isdir(first.replace("file:", ""))
+
+
+def test_refresh_runs_user_queries_per_layer(spark, small, scratch):
+    import os
+
+    from reelhouse.plans.refresh import refresh_all_layers, seed_movie_state
+    from reelhouse.session import read_input
+
+    sql_dir = os.path.join(scratch, "sql")
+    os.makedirs(os.path.join(sql_dir, "gold"))
+    with open(os.path.join(sql_dir, "gold", "genre_counts.sql"), "w") as f:
+        f.write("SELECT genre_name, count(*) AS n FROM {gold}.movies_details GROUP BY genre_name")
+    lake = _lake(spark, scratch)
+    seed_movie_state(lake, None, None)
+    counts = refresh_all_layers(lake, read_input(spark, small, "movie_records"),
+                                read_input(spark, small, "series_records"), sql_dir=sql_dir)
+    assert counts["genre_counts"] == lake.read("gold", "movies_details").select("genre_name").distinct().count()
