@@ -75,19 +75,24 @@ def movie_genre_rows(newest: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def movies_curated_source(bronze: DataFrame) -> DataFrame:
+def movies_curated_source(bronze: DataFrame, newest: DataFrame | None = None) -> DataFrame:
     """The curated upsert's source: one projected row per id group."""
-    return curated_movie_rows(newest_movies(bronze))
+    return curated_movie_rows(newest_movies(bronze) if newest is None else newest)
 
 
-def refresh_movies_curated(stored: DataFrame, bronze: DataFrame) -> DataFrame:
-    """New state of the curated movie table after one guarded upsert."""
-    return merge_upsert(stored, movies_curated_source(bronze), "movie_id", "as_of", S.MOVIES_UPDATED)
+def refresh_movies_curated(stored: DataFrame, bronze: DataFrame, newest: DataFrame | None = None) -> DataFrame:
+    """New state of the curated movie table after one guarded upsert.
+
+    ``newest`` may carry the newest rows already computed for this bronze
+    table, so several silver jobs share one dedup.
+    """
+    return merge_upsert(stored, movies_curated_source(bronze, newest), "movie_id", "as_of", S.MOVIES_UPDATED)
 
 
-def new_movie_genre_links(stored: DataFrame, bronze: DataFrame) -> DataFrame:
+def new_movie_genre_links(stored: DataFrame, bronze: DataFrame, newest: DataFrame | None = None) -> DataFrame:
     """Links from the newest bronze rows whose (movie_id, genre_id) is not yet stored."""
-    return merge_insert_only(stored, movie_genre_rows(newest_movies(bronze)), ["movie_id", "genre_id"])
+    rows = movie_genre_rows(newest_movies(bronze) if newest is None else newest)
+    return merge_insert_only(stored, rows, ["movie_id", "genre_id"])
 
 
 def movie_refresh_counts(stored: DataFrame, bronze: DataFrame) -> DataFrame:
@@ -97,19 +102,21 @@ def movie_refresh_counts(stored: DataFrame, bronze: DataFrame) -> DataFrame:
 
 # -- jobs over a lakehouse ------------------------------------------------------
 
-def run_movies_curated(lake: Lakehouse, bronze: DataFrame) -> DataFrame:
+def run_movies_curated(lake: Lakehouse, bronze: DataFrame, newest: DataFrame | None = None) -> DataFrame:
     """Declare silver.movies_curated if absent, upsert, and swap in the new state."""
     lake.declare(SILVER, "movies_curated", S.MOVIES_CURATED)
-    new_state = refresh_movies_curated(lake.read(SILVER, "movies_curated"), bronze)
+    new_state = refresh_movies_curated(lake.read(SILVER, "movies_curated"), bronze, newest)
     lake.replace(SILVER, "movies_curated", new_state)
     return lake.read(SILVER, "movies_curated")
 
 
-def run_movies_genres(lake: Lakehouse, bronze: DataFrame) -> DataFrame:
-    """Declare silver.movies_genres if absent and append only the unseen links."""
+def run_movies_genres(lake: Lakehouse, bronze: DataFrame, newest: DataFrame | None = None) -> DataFrame:
+    """Declare silver.movies_genres if absent and append only the unseen links.
+
+    The anti-join reads the files listed when the job is planned; the append
+    adds new files beside them, so reading and appending one table is safe.
+    """
     lake.declare(SILVER, "movies_genres", S.MOVIES_GENRES)
-    added = new_movie_genre_links(lake.read(SILVER, "movies_genres"), bronze)
-    # The anti-join reads the table being appended to; materialise first.
-    added = added.checkpoint(eager=True)
+    added = new_movie_genre_links(lake.read(SILVER, "movies_genres"), bronze, newest)
     lake.append(SILVER, "movies_genres", added)
     return lake.read(SILVER, "movies_genres")

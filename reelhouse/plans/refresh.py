@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse import schemas as S
+from reelhouse.operators.dedup import newest_movies, newest_series
 from reelhouse.plans import gold, movies, series
 from reelhouse.session import new_run_dir, read_input, run_prefix
 from reelhouse.sources.tables import BRONZE, GOLD, SILVER, Lakehouse
@@ -160,10 +161,13 @@ def series_details_rebuild(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build the three silver series tables from bronze, then rebuild gold.series_details."""
     lake = _lake(spark, "series-details")
     bronze = read_input(spark, sf_dir, "series_records")
-    cur = series.run_series_curated(lake, bronze)
-    gen = series.run_series_genres(lake, bronze)
-    sea = series.run_series_seasons(lake, bronze)
-    return gold.run_series_details(lake, cur, gen, sea)
+    newest = newest_series(bronze).persist()
+    cur = series.run_series_curated(lake, bronze, newest)
+    gen = series.run_series_genres(lake, bronze, newest)
+    sea = series.run_series_seasons(lake, bronze, newest)
+    out = gold.run_series_details(lake, cur, gen, sea)
+    newest.unpersist()
+    return out
 
 
 class RefreshStopped(RuntimeError):
@@ -211,16 +215,22 @@ def refresh_all_layers(lake: Lakehouse, movie_bronze: DataFrame, series_bronze:
     run after the built-in jobs of their layer, each saved as its own table.
     """
     done = after_write or (lambda table: None)
-    cur = movies.run_movies_curated(lake, movie_bronze)
+    # Each dataset's newest rows feed several silver tables: dedup once, keep
+    # the result (one row per id) for the length of the refresh.
+    newest_m = newest_movies(movie_bronze).persist()
+    newest_s = newest_series(series_bronze).persist()
+    cur = movies.run_movies_curated(lake, movie_bronze, newest_m)
     done("movies_curated")
-    gen = movies.run_movies_genres(lake, movie_bronze)
+    gen = movies.run_movies_genres(lake, movie_bronze, newest_m)
     done("movies_genres")
-    s_cur = series.run_series_curated(lake, series_bronze)
+    s_cur = series.run_series_curated(lake, series_bronze, newest_s)
     done("series_curated")
-    s_gen = series.run_series_genres(lake, series_bronze)
+    s_gen = series.run_series_genres(lake, series_bronze, newest_s)
     done("series_genres")
-    s_sea = series.run_series_seasons(lake, series_bronze)
+    s_sea = series.run_series_seasons(lake, series_bronze, newest_s)
     done("series_seasons")
+    newest_m.unpersist()
+    newest_s.unpersist()
     extra = [(SILVER, t) for t in run_user_queries(lake, SILVER, sql_dir, done)]
     gold.run_movies_details(lake, cur, gen)
     done("movies_details")

@@ -107,37 +107,40 @@ def series_season_rows(newest: DataFrame) -> DataFrame:
     )
 
 
-def refresh_series_curated(stored: DataFrame, bronze: DataFrame) -> DataFrame:
+def _newest(bronze: DataFrame, newest: DataFrame | None) -> DataFrame:
+    return newest_series(bronze) if newest is None else newest
+
+
+def refresh_series_curated(stored: DataFrame, bronze: DataFrame, newest: DataFrame | None = None) -> DataFrame:
     """New state of the curated series table after one guarded upsert."""
-    source = curated_series_rows(newest_series(bronze))
+    source = curated_series_rows(_newest(bronze, newest))
     return merge_upsert(stored, source, "series_id", "as_of", S.SERIES_UPDATED)
 
 
-def new_series_genre_links(stored: DataFrame, bronze: DataFrame) -> DataFrame:
-    return merge_insert_only(stored, series_genre_rows(newest_series(bronze)), ["series_id", "genre_id"])
+def new_series_genre_links(stored: DataFrame, bronze: DataFrame, newest: DataFrame | None = None) -> DataFrame:
+    return merge_insert_only(stored, series_genre_rows(_newest(bronze, newest)), ["series_id", "genre_id"])
 
 
-def new_series_seasons(stored: DataFrame, bronze: DataFrame) -> DataFrame:
-    return merge_insert_only(stored, series_season_rows(newest_series(bronze)), ["series_id", "season_id"])
+def new_series_seasons(stored: DataFrame, bronze: DataFrame, newest: DataFrame | None = None) -> DataFrame:
+    return merge_insert_only(stored, series_season_rows(_newest(bronze, newest)), ["series_id", "season_id"])
 
 
 # -- jobs over a lakehouse ------------------------------------------------------
 
-def run_series_curated(lake: Lakehouse, bronze: DataFrame) -> DataFrame:
+def run_series_curated(lake: Lakehouse, bronze: DataFrame, newest: DataFrame | None = None) -> DataFrame:
     lake.declare(SILVER, "series_curated", S.SERIES_CURATED)
-    lake.replace(SILVER, "series_curated", refresh_series_curated(lake.read(SILVER, "series_curated"), bronze))
+    state = refresh_series_curated(lake.read(SILVER, "series_curated"), bronze, newest)
+    lake.replace(SILVER, "series_curated", state)
     return lake.read(SILVER, "series_curated")
 
 
-def run_series_genres(lake: Lakehouse, bronze: DataFrame) -> DataFrame:
+def run_series_genres(lake: Lakehouse, bronze: DataFrame, newest: DataFrame | None = None) -> DataFrame:
     lake.declare(SILVER, "series_genres", S.SERIES_GENRES)
-    added = new_series_genre_links(lake.read(SILVER, "series_genres"), bronze).checkpoint(eager=True)
-    lake.append(SILVER, "series_genres", added)
+    lake.append(SILVER, "series_genres", new_series_genre_links(lake.read(SILVER, "series_genres"), bronze, newest))
     return lake.read(SILVER, "series_genres")
 
 
-def run_series_seasons(lake: Lakehouse, bronze: DataFrame) -> DataFrame:
+def run_series_seasons(lake: Lakehouse, bronze: DataFrame, newest: DataFrame | None = None) -> DataFrame:
     lake.declare(SILVER, "series_seasons", S.SERIES_SEASONS)
-    added = new_series_seasons(lake.read(SILVER, "series_seasons"), bronze).checkpoint(eager=True)
-    lake.append(SILVER, "series_seasons", added)
+    lake.append(SILVER, "series_seasons", new_series_seasons(lake.read(SILVER, "series_seasons"), bronze, newest))
     return lake.read(SILVER, "series_seasons")

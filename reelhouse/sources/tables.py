@@ -156,7 +156,8 @@ class Lakehouse:
             return
         self.ensure_namespace(layer)
         snap = self._new_snapshot(layer, table)
-        self.spark.createDataFrame([], schema).write.parquet(snap)
+        fs, p = self._fs(snap)
+        fs.mkdirs(p)
         self.spark.sql(f"CREATE TABLE {self.name(layer, table)} ({_ddl(schema)}) USING parquet LOCATION '{snap}'")
 
     def read(self, layer: str, table: str) -> DataFrame:
