@@ -282,3 +282,20 @@ def refresh_rerun_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 REFRESH_RERUN_AFTER_STOP_SQL = f"SELECT * FROM ({MOVIES_CURATED_REFRESH_SQL}) WHERE movie_id IS NOT NULL"
+
+
+def refresh_if_fresh(lake: Lakehouse, movie_bronze: DataFrame, series_bronze: DataFrame, now,
+                     max_age=None, sql_dir: str | None = None) -> dict[str, int] | None:
+    """Run the layer refresh only when a bronze table received a load within ``max_age`` of ``now``.
+
+    Returns the table row counts, or None when every bronze table is stale
+    (an empty table counts as stale) and the refresh was skipped.
+    """
+    import datetime as dt
+
+    from reelhouse.plans.runs import any_fresh
+
+    age = max_age or dt.timedelta(hours=1)
+    if not any_fresh({"movie_records": movie_bronze, "series_records": series_bronze}, now, age):
+        return None
+    return refresh_all_layers(lake, movie_bronze, series_bronze, sql_dir=sql_dir)

@@ -90,3 +90,19 @@ def test_refresh_runs_user_queries_per_layer(spark, small, scratch):
     counts = refresh_all_layers(lake, read_input(spark, small, "movie_records"),
                                 read_input(spark, small, "series_records"), sql_dir=sql_dir)
     assert counts["genre_counts"] == lake.read("gold", "movies_details").select("genre_name").distinct().count()
+
+
+def test_gate_skips_a_stale_refresh(spark, scratch):
+    import datetime as dt
+
+    from reelhouse.plans.refresh import refresh_if_fresh, seed_movie_state
+    from tests.helpers import STAMP_A, movies, series
+
+    lake = _lake(spark, scratch)
+    seed_movie_state(lake, None, None)
+    m, s = movies(spark, {"id": 1, "_ingest_ts": STAMP_A}), series(spark)
+    loaded = dt.datetime.fromtimestamp(STAMP_A / 1e6, dt.timezone.utc)
+    assert refresh_if_fresh(lake, m, s, loaded + dt.timedelta(hours=2)) is None
+    assert lake.read("silver", "movies_curated").count() == 0
+    counts = refresh_if_fresh(lake, m, s, loaded + dt.timedelta(minutes=30))
+    assert counts["movies_curated"] == 1
