@@ -45,7 +45,7 @@ BROADCAST_NODES = 2_000_000
 
 
 def weighted_pagerank(
-    incidence: DataFrame, group: str, node: str, damping: float = 0.85, tol: float = 1e-7,
+    incidence: DataFrame, group: str, node: str, damping: float = 0.85, tol: float = 1e-8,
     max_rounds: int = 500, check_every: int = 10, broadcast_nodes: int = BROADCAST_NODES,
 ) -> DataFrame:
     """PageRank on the co-membership graph: w(a, b) = groups holding both a and b.
@@ -58,9 +58,8 @@ def weighted_pagerank(
     solution of r = (1 - d) / N + d * inflow(r), so the iteration runs
     without it (no global sum per step) and the result is normalised to sum 1
     at the end. Unlinked nodes keep (1 - d) / N throughout, so only linked
-    nodes iterate. Stops when no rank moved by more than ``tol`` (relative)
-    over the last ``check_every`` steps; the error left is then below
-    ``tol * damping / (1 - damping)`` relative.
+    nodes iterate, with Chebyshev acceleration (see below). Stops when the
+    next correction is below ``tol`` relative for every node.
     """
     spark = incidence.sparkSession
     store = IterationStore(spark, "pagerank")
@@ -77,22 +76,39 @@ def weighted_pagerank(
         return spark.createDataFrame([], f"{node} bigint, rank_score double")
     small = weight.count() <= broadcast_nodes
     base = (1.0 - damping) / total
-    rank = weight.select("n", "W", F.lit(1.0 / total).alias("r"))
-    previous = rank
+    # Chebyshev iteration for (I - d M) r = base on linked nodes. M = W D^-1
+    # with W symmetric is similar to a symmetric matrix, so the spectrum of
+    # I - d M lies in [1 - d, 1 + d]; with those bounds the error shrinks by
+    # about (1 - sqrt(1 - d^2)) / d per step (0.56 for d = 0.85) instead of d.
+    theta, delta = 1.0, damping
+    sigma = theta / delta
+    rho = 1.0 / sigma
+    state = weight.select("n", "W", F.lit(0.0).alias("r"), F.lit(base).alias("res"),
+                          F.lit(base / theta).alias("step"))
     by_group = Window.partitionBy("g")
     for i in range(1, max_rounds + 1):
-        x = rank.select("n", (F.col("r") / F.col("W")).alias("x"))
-        per_link = links.join(F.broadcast(x) if small else x, "n").withColumn("S", F.sum("x").over(by_group))
-        inflow = per_link.groupBy("n").agg(F.sum(F.col("S") - F.col("x")).alias("in_sum"))
-        rank = weight.join(F.broadcast(inflow) if small else inflow, "n").select(
-            "n", "W", (F.lit(base) + F.lit(damping) * F.col("in_sum")).alias("r"))
+        # M applied to the step: inflow(a) = sum over a's groups of S(m) - x(a), x = step / W.
+        # The node state rides along the link rows and back, so each step
+        # reads the previous state once and plans grow linearly.
+        per_link = links.join(F.broadcast(state) if small else state, "n").withColumn(
+            "x", F.col("step") / F.col("W")).withColumn("S", F.sum("x").over(by_group))
+        moved = per_link.groupBy("n").agg(
+            F.sum(F.col("S") - F.col("x")).alias("m_step"), F.first("W").alias("W"), F.first("r").alias("r"),
+            F.first("res").alias("res"), F.first("step").alias("step"),
+        )
+        rho_next = 1.0 / (2.0 * sigma - rho)
+        res_next = F.col("res") - (F.col("step") - F.lit(damping) * F.col("m_step"))
+        state = moved.select(
+            "n", "W", (F.col("r") + F.col("step")).alias("r"), res_next.alias("res"),
+            (F.lit(rho_next * rho) * F.col("step") + F.lit(2.0 * rho_next / delta) * res_next).alias("step"),
+        )
+        rho = rho_next
         if i % check_every == 0:
-            rank = store.keep(rank)
-            change = rank.join(previous.select("n", F.col("r").alias("_old")), "n").agg(
-                F.max(F.abs(F.col("r") - F.col("_old")) / F.col("r"))).first()[0]
-            previous = rank
+            state = store.keep(state)
+            change = state.agg(F.max(F.abs(F.col("step")) / F.col("r"))).first()[0]
             if change is None or change < tol:
                 break
+    rank = state.select("n", (F.col("r") + F.col("step")).alias("r"))
     links.unpersist()
     unlinked = inc.select("n").distinct().join(weight, "n", "left_anti").select("n", F.lit(base).alias("r"))
     final = rank.select("n", "r").unionByName(unlinked)

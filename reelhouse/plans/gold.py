@@ -7,7 +7,10 @@ rows are legitimate and kept, so per-title totals must come from silver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from reelhouse import schemas as S
 from reelhouse.operators.joins import denormalize, left_join
@@ -42,3 +45,25 @@ def run_movies_details(lake: Lakehouse, curated: DataFrame, genres: DataFrame) -
 def run_series_details(lake: Lakehouse, curated: DataFrame, genres: DataFrame, seasons: DataFrame) -> DataFrame:
     lake.rebuild(GOLD, "series_details", series_details(curated, genres, seasons))
     return lake.read(GOLD, "series_details")
+
+
+def gold_summary(
+    gold_table: DataFrame,
+    by: Sequence[str],
+    measures: dict[str, Column],
+    where: Column | None = None,
+    top: int | None = None,
+    order_by: Sequence[Column] | None = None,
+) -> DataFrame:
+    """A dashboard aggregate over a gold table: filter, group, aggregate, order, optionally keep the top rows.
+
+    Gold rows repeat a title once per genre (and season), so measures of the
+    title itself (budget, revenue, episode totals) are only meaningful grouped
+    at that grain, for example per genre; per-title totals belong to silver.
+    ``top`` keeps the first rows in ``order_by`` order (a distributed top-k).
+    """
+    df = gold_table if where is None else gold_table.where(where)
+    out = df.groupBy(*by).agg(*[expr.alias(name) for name, expr in measures.items()])
+    if order_by is not None:
+        out = out.orderBy(*order_by)
+    return out.limit(top) if top is not None else out

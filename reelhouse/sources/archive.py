@@ -143,3 +143,14 @@ def expand_archives(spark: SparkSession, location: str, partitions: int | None =
     )
     entries = files.mapInPandas(_make_lister(), ENTRY_SCHEMA)
     return entries.repartition(n, "zip_path", "member").mapInPandas(_make_reader(), FILE_SCHEMA)
+
+
+def scan_json_files(spark: SparkSession, folder: str, glob: str = "*.json") -> DataFrame:
+    """(member, content) of the files matching ``glob`` directly in ``folder`` (subfolders are not read).
+
+    Each file is one row of whole text, ready for compact_members-style
+    splitting with reelhouse.functions.json_lines.json_values.
+    """
+    return spark.read.option("wholetext", True).option("pathGlobFilter", glob).text(folder).select(
+        F.input_file_name().alias("member"), F.col("value").alias("content")
+    )

@@ -56,13 +56,21 @@ def unknown_fields(lines: DataFrame) -> DataFrame:
     )
 
 
+def stamp_ingest(df: DataFrame, stamp: int) -> DataFrame:
+    """Add ``_ingest_ts`` as the last column: one constant stamp for the whole load."""
+    return df.withColumn(S.INGEST_TS, F.lit(int(stamp)).cast("bigint"))
+
+
+def scan_ndjson(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """NDJSON files read into ``schema`` by field name; a malformed line fails the read."""
+    return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+
+
 def parse_accepted(lines: DataFrame, schema: T.StructType, stamp: int) -> DataFrame:
     """Accepted lines read by field name into ``schema`` plus ``_ingest_ts``."""
     doc = F.from_json(F.trim(F.col("value")), schema, {"mode": "FAILFAST"})
-    return lines.select(doc.alias("_doc")).select(
-        *[F.col("_doc").getField(f.name).alias(f.name) for f in schema.fields],
-        F.lit(stamp).cast("bigint").alias(S.INGEST_TS),
-    )
+    parsed = lines.select(doc.alias("_doc")).select(*[F.col("_doc").getField(f.name).alias(f.name) for f in schema.fields])
+    return stamp_ingest(parsed, stamp)
 
 
 def first_lines(lines: DataFrame, n: int) -> DataFrame:
@@ -86,5 +94,5 @@ def schema_rows(path: str, schema: T.StructType, lines_used: int) -> list[tuple]
 
 __all__ = [
     "BLANK", "LANDING_PATHS", "PATH_DATASET", "first_lines", "infer_schema", "parse_accepted",
-    "rejected_lines", "schema_rows", "unknown_fields", "with_problems",
+    "rejected_lines", "scan_ndjson", "schema_rows", "stamp_ingest", "unknown_fields", "with_problems",
 ]

@@ -177,3 +177,24 @@ def test_freshness_window(spark):
     assert rows[0]["fresh"] is True
     rows = freshness({"stale": table, "empty": empty}, newest + dt.timedelta(minutes=61)).collect()
     assert {r["table_name"]: r["fresh"] for r in rows} == {"stale": False, "empty": False}
+
+
+def test_json_folder_scan_reads_one_level(spark, scratch):
+    import os
+
+    from reelhouse.sources.archive import scan_json_files
+
+    os.makedirs(os.path.join(scratch, "docs", "sub"))
+    # Made-up documents.
+    for path, text in (("docs/a.json", '{"id": 1}'), ("docs/b.txt", "note"), ("docs/sub/c.json", '{"id": 3}')):
+        with open(os.path.join(scratch, path), "w") as f:
+            f.write(text)
+    rows = scan_json_files(spark, os.path.join(scratch, "docs")).collect()
+    assert [r["content"] for r in rows] == ['{"id": 1}']
+
+
+def test_gold_summary_groups_filters_and_limits(spark):
+    rows = spark.createDataFrame([("Drama", 5), ("Drama", 7), ("Crime", 1), (None, 2)], "genre_name string, movie_revenue bigint")
+    out = gold.gold_summary(rows, ["genre_name"], {"revenue": F.sum("movie_revenue")},
+                            where=F.col("genre_name").isNotNull(), top=1, order_by=[F.col("revenue").desc()])
+    assert [tuple(r) for r in out.collect()] == [("Drama", 12)]
