@@ -42,24 +42,36 @@ def approx_distinct_ids_per_language(spark: SparkSession, sf_dir: str) -> DataFr
 
 
 def newest_stamp_popularity(bronze: DataFrame) -> DataFrame:
-    """Per non-NULL id: its newest stamp, the largest popularity there, and the genre ids seen there.
+    """Per non-NULL id: its newest stamp and the largest popularity at that stamp.
 
-    One aggregate per (id, stamp) and a top-1 per id over those few rows.
+    One partial aggregate per (id, stamp), then a top-1 per id over those few
+    rows (at most one per load).
     """
     per_stamp = bronze.where(F.col("id").isNotNull()).groupBy("id", S.INGEST_TS).agg(
-        F.max("popularity").alias("popularity"),
-        F.array_distinct(F.flatten(F.collect_list(
-            F.filter(F.transform(F.coalesce(F.col("genres"), F.array()), lambda g: g["id"]), lambda v: v.isNotNull())
-        ))).alias("genre_ids"),
+        F.max("popularity").alias("popularity")
     )
     w = Window.partitionBy("id").orderBy(F.col(S.INGEST_TS).desc())
     return per_stamp.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
 
 
+def genres_at_newest_stamp(bronze: DataFrame, newest: DataFrame) -> DataFrame:
+    """(id, genre_id): distinct non-NULL genre ids in any row of the id's newest stamp.
+
+    The distinct runs on exploded (id, stamp, genre) triples, so an id re-sent
+    many times within one load is reduced before the shuffle instead of being
+    gathered into one list.
+    """
+    triples = bronze.where(F.col("id").isNotNull()).select(
+        "id", S.INGEST_TS,
+        F.explode(F.filter(F.transform(F.col("genres"), lambda g: g["id"]), lambda v: v.isNotNull())).alias("genre_id"),
+    ).distinct()
+    return triples.join(newest.select("id", S.INGEST_TS), ["id", S.INGEST_TS]).select("id", "genre_id")
+
+
 def popularity_quantiles(bronze: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """p50, p90 and p99 of movie popularity per genre id (rank error at most n / accuracy)."""
     movies = newest_stamp_popularity(bronze).where(F.col("popularity").isNotNull())
-    per_genre = movies.select(F.explode("genre_ids").alias("genre_id"), "popularity")
+    per_genre = genres_at_newest_stamp(bronze, movies).join(movies.select("id", "popularity"), "id")
     q = F.percentile_approx("popularity", [0.5, 0.9, 0.99], accuracy)
     return per_genre.groupBy("genre_id").agg(F.count(F.lit(1)).alias("movies"), q.alias("q")).select(
         "genre_id", "movies", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")

@@ -77,8 +77,22 @@ def stamp_epochs(runs: DataFrame, bronze: DataFrame, task: str, schedule: DataFr
     ).select("stamp", EPOCH)
 
 
+# The per-stamp table has one row per load; it is broadcast when it has at
+# most this many rows, and joined by shuffle (with adaptive skew splitting)
+# beyond that.
+BROADCAST_STAMPS = 1_000_000
+
+
 def visible_rows(bronze: DataFrame, epochs: DataFrame) -> DataFrame:
-    return bronze.join(epochs, bronze[S.INGEST_TS] == epochs["stamp"]).drop("stamp")
+    """Bronze rows with the first refresh that sees them.
+
+    One load can hold a large share of bronze, so the join on the stamp must
+    not send a whole load to one task: the per-stamp side is broadcast after
+    checking its size.
+    """
+    small = epochs.count() <= BROADCAST_STAMPS
+    side = F.broadcast(epochs) if small else epochs
+    return bronze.join(side, bronze[S.INGEST_TS] == side["stamp"]).drop("stamp")
 
 
 def _replay_inputs(runs: DataFrame, bronze: DataFrame, task: str, gated: bool, checkpoint: bool):
@@ -87,6 +101,8 @@ def _replay_inputs(runs: DataFrame, bronze: DataFrame, task: str, gated: bool, c
         schedule = schedule.checkpoint(eager=True)
     total = schedule.count()
     epochs = stamp_epochs(runs, bronze, task, schedule)
+    if checkpoint:
+        epochs = epochs.checkpoint(eager=True)
     return visible_rows(bronze, epochs), total
 
 

@@ -221,15 +221,25 @@ LOAD_VOLUME_SCHEMA = T.StructType([
 
 
 def stream_load_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Bronze rows and distinct ids per dataset and UTC hour of their load stamp."""
+    """Bronze rows and distinct ids per dataset and UTC hour of their load stamp.
+
+    Stream state is kept per (dataset, hour, id), so one hour holding a whole
+    load spreads over partitions instead of growing one set; each batch then
+    rolls the state up per hour (row count and non-NULL ids).
+    """
     run = new_run_dir(spark, "stream-volume")
     rows = _both_streams(spark, sf_dir, ["id", S.INGEST_TS])
-    agg = rows.groupBy("dataset", F.window(micros_to_instant(S.INGEST_TS), "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("row_count"), F.size(F.collect_set("id")).cast("bigint").alias("distinct_ids")
+    per_id = rows.groupBy("dataset", F.window(micros_to_instant(S.INGEST_TS), "1 hour").alias("w"), "id").agg(
+        F.count(F.lit(1)).alias("n")
     )
     sink = BatchFolders(spark, f"{run}/volume")
-    _complete_to(agg, sink, lambda b: b.select("dataset", F.col("w.start").alias("window_start"), "row_count",
-                                               "distinct_ids"), f"{run}/_checkpoint")
+
+    def per_hour(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("dataset", F.col("w.start").alias("window_start")).agg(
+            F.sum("n").alias("row_count"), F.count("id").alias("distinct_ids")
+        )
+
+    _complete_to(per_id, sink, per_hour, f"{run}/_checkpoint")
     return sink.latest(LOAD_VOLUME_SCHEMA)
 
 
