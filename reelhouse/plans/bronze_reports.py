@@ -401,3 +401,59 @@ l AS (SELECT lag(status) OVER w AS from_status, status AS to_status, lag(_ingest
 SELECT from_status, to_status, count(*) AS transitions FROM l
 WHERE pt IS NOT NULL AND from_status IS DISTINCT FROM to_status GROUP BY ALL
 """
+
+
+# -- insert-only drift -------------------------------------------------------------------
+
+def season_drift(bronze: DataFrame) -> DataFrame:
+    """Seasons whose episode count in the newest row differs from the first row that listed them.
+
+    The season table is insert-only, so it keeps the first count; this shows
+    where the source has moved on. Per (series, stamp) one row (catalogue
+    tie-break), per (series, stamp, season id) its first array element.
+    """
+    from reelhouse.operators.dedup import first_per_key
+    from reelhouse.operators.unnest import unnest_structs
+
+    per = one_per_stamp(bronze.where(F.col("id").isNotNull()), "id", SERIES_TIE_BREAK)
+    cand = unnest_structs(
+        per, {"series_id": "id", "ts": S.INGEST_TS}, "seasons", {"season_id": "id", "episodes": "episode_count"},
+        position="_pos",
+    ).where(F.col("season_id").isNotNull())
+    first = first_per_key(cand, ["series_id", "ts", "season_id"], "_pos")
+    newest_ts = per.groupBy(F.col("id").alias("series_id")).agg(F.max(S.INGEST_TS).alias("newest_ts"))
+    w = Window.partitionBy("series_id", "season_id").orderBy("ts")
+    ranked = first.withColumn("_r", F.row_number().over(w))
+    earliest = ranked.where(F.col("_r") == 1).select(
+        "series_id", "season_id", F.col("ts").alias("first_ts"), F.col("episodes").alias("first_episode_count"))
+    latest = first.join(newest_ts, "series_id").where(F.col("ts") == F.col("newest_ts")).select(
+        "series_id", "season_id", F.col("ts").alias("latest_ts"), F.col("episodes").alias("latest_episode_count"))
+    return earliest.join(latest, ["series_id", "season_id"]).where(
+        ~F.col("first_episode_count").eqNullSafe(F.col("latest_episode_count"))
+    )
+
+
+def season_episode_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Seasons whose episode count changed since the first load that listed them."""
+    return season_drift(read_input(spark, sf_dir, "series_records"))
+
+
+SEASON_EPISODE_DRIFT_SQL = f"""
+WITH p AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id, _ingest_ts ORDER BY {SERIES_NEWEST_ORDER_SQL}) AS rn
+    FROM series_records WHERE id IS NOT NULL) WHERE rn = 1
+),
+c AS (
+  SELECT p.id AS series_id, p._ingest_ts AS ts, s.e.id AS season_id, s.e.episode_count AS episodes, s.pos AS pos
+  FROM p, UNNEST(list_transform(p.seasons, lambda x, i: {{'e': x, 'pos': i}})) AS u(s) WHERE s.e.id IS NOT NULL
+),
+f AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY series_id, ts, season_id ORDER BY pos) = 1),
+e AS (SELECT series_id, season_id, ts AS first_ts, episodes AS first_episode_count FROM f
+      QUALIFY row_number() OVER (PARTITION BY series_id, season_id ORDER BY ts) = 1),
+l AS (SELECT series_id, season_id, ts AS latest_ts, episodes AS latest_episode_count FROM f
+      WHERE ts = (SELECT max(_ingest_ts) FROM p WHERE p.id = f.series_id))
+SELECT e.series_id, e.season_id, first_ts, first_episode_count, latest_ts, latest_episode_count
+FROM e JOIN l USING (series_id, season_id)
+WHERE first_episode_count IS DISTINCT FROM latest_episode_count
+"""

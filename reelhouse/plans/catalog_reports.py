@@ -471,3 +471,30 @@ g AS (SELECT DISTINCT n.id, x.id AS genre_id, n.number_of_episodes
 SELECT genre_id, count(*) AS series, CAST(coalesce(sum(number_of_episodes), 0) AS BIGINT) AS episodes
 FROM g GROUP BY genre_id
 """
+
+
+def stale_links(links: DataFrame, newest: DataFrame) -> DataFrame:
+    """Stored genre links whose genre id no longer appears on the movie's newest bronze row.
+
+    Links are insert-only, so genres the source dropped stay; movies absent
+    from bronze are left out, since nothing newer is known about them.
+    """
+    current = newest.select(F.col("id").alias("movie_id"), F.explode(_distinct_ids("genres", "id")).alias("genre_id"))
+    known = newest.select(F.col("id").alias("movie_id"))
+    keyed = links.where(F.col("movie_id").isNotNull() & F.col("genre_id").isNotNull())
+    return keyed.join(known, "movie_id", "left_semi").join(current, ["movie_id", "genre_id"], "left_anti").select(
+        "movie_id", "genre_id", "genre_name")
+
+
+def stale_genre_links(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stored movie genre links that the newest bronze rows no longer carry."""
+    return stale_links(read_input(spark, sf_dir, "movie_genre_links"), _movies(spark, sf_dir))
+
+
+STALE_GENRE_LINKS_SQL = f"""
+WITH n AS ({NEWEST_KEYED_MOVIES_SQL})
+SELECT l.movie_id, l.genre_id, l.genre_name FROM movie_genre_links l
+WHERE l.movie_id IS NOT NULL AND l.genre_id IS NOT NULL
+  AND EXISTS (SELECT 1 FROM n WHERE n.id = l.movie_id)
+  AND NOT EXISTS (SELECT 1 FROM n, UNNEST(n.genres) AS u(g) WHERE n.id = l.movie_id AND g.id = l.genre_id)
+"""

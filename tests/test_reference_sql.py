@@ -26,6 +26,7 @@ CASES = [
     ("catalog_reports", "series_per_network"), ("catalog_reports", "series_episode_consistency"),
     ("catalog_reports", "series_runtime_stats"), ("catalog_reports", "season_gaps"),
     ("catalog_reports", "genre_cooccurrence"), ("catalog_reports", "series_genre_summary"),
+    ("catalog_reports", "stale_genre_links"), ("bronze_reports", "season_episode_drift"),
     ("bridges", "movie_companies_bridge"), ("bridges", "movie_spoken_languages_bridge"),
     ("bridges", "series_networks_bridge"), ("bridges", "series_creators_bridge"),
     ("runs", "load_run_outcomes"), ("runs", "orphan_stamps"), ("runs", "freshness_gate"),

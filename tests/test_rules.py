@@ -198,3 +198,25 @@ def test_gold_summary_groups_filters_and_limits(spark):
     out = gold.gold_summary(rows, ["genre_name"], {"revenue": F.sum("movie_revenue")},
                             where=F.col("genre_name").isNotNull(), top=1, order_by=[F.col("revenue").desc()])
     assert [tuple(r) for r in out.collect()] == [("Drama", 12)]
+
+
+def test_season_drift_compares_first_and_newest_counts(spark):
+    from reelhouse.plans.bronze_reports import season_drift
+
+    rows = series_rows(
+        spark,
+        {"id": 7, "seasons": seasons((10, "S1", 1, 8, ""), (11, "S2", 2, 3, "")), "_ingest_ts": STAMP_A},
+        {"id": 7, "seasons": seasons((10, "S1", 1, 8, ""), (11, "S2", 2, 12, ""), (12, "S3", 3, 1, "")),
+         "_ingest_ts": STAMP_B},
+    )
+    out = [(r["season_id"], r["first_episode_count"], r["latest_episode_count"]) for r in season_drift(rows).collect()]
+    assert out == [(11, 3, 12)]
+
+
+def test_stale_links_are_the_dropped_genres(spark):
+    from reelhouse.plans.catalog_reports import stale_links
+
+    links = spark.createDataFrame([(1, 1, "Drama"), (1, 2, "Comedy"), (2, 5, "Crime"), (None, 1, "Drama")],
+                                  S.MOVIES_GENRES)
+    newest = movies.newest_movies(movie_rows(spark, {"id": 1, "genres": genres((1, "Drama")), "_ingest_ts": STAMP_B}))
+    assert [tuple(r) for r in stale_links(links, newest).collect()] == [(1, 2, "Comedy")]
