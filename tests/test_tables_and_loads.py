@@ -106,3 +106,15 @@ def test_gate_skips_a_stale_refresh(spark, scratch):
     assert lake.read("silver", "movies_curated").count() == 0
     counts = refresh_if_fresh(lake, m, s, loaded + dt.timedelta(minutes=30))
     assert counts["movies_curated"] == 1
+
+
+def test_prefix_inference_drops_late_fields_and_rejects_late_types(spark, scratch):
+    from reelhouse.plans.ingest import load_inferred
+
+    # Made-up landing lines.
+    lake = _lake(spark, scratch)
+    table = load_inferred(lake, _lines(spark, '{"x": 1}', '{"x": 2, "y": "late"}'), "things", infer_rows=1, stamp=1)
+    assert "y" not in table.columns and table.count() == 2
+    with pytest.raises(Exception):
+        load_inferred(_lake(spark, scratch, "v"), _lines(spark, '{"x": 1}', '{"x": 1.5}'), "things", infer_rows=1,
+                      stamp=1)
