@@ -79,6 +79,8 @@ def main(argv: list[str] | None = None) -> dict:
     else:
         from reelhouse.plans.refresh import refresh_all_layers
 
+        for dataset, schema in S.BRONZE_SCHEMAS.items():
+            lake.declare(BRONZE, dataset, schema)
         report = refresh_all_layers(lake, lake.read(BRONZE, "movies"), lake.read(BRONZE, "series"),
                                     sql_dir=args.sql_dir)
     print(json.dumps(report))

@@ -118,3 +118,22 @@ def test_prefix_inference_drops_late_fields_and_rejects_late_types(spark, scratc
     with pytest.raises(Exception):
         load_inferred(_lake(spark, scratch, "v"), _lines(spark, '{"x": 1}', '{"x": 1.5}'), "things", infer_rows=1,
                       stamp=1)
+
+
+def test_command_line_load_and_refresh(spark, scratch):
+    import os
+
+    from reelhouse import cli
+
+    # Made-up landing file.
+    landing = os.path.join(scratch, "movies.ndjson")
+    with open(landing, "w") as f:
+        f.write('{"id": 1, "title": "A", "genres": [{"id": 7, "name": "Drama"}]}\n\n{"id": 2, "title": "B"}\n')
+    warehouse = os.path.join(scratch, "warehouse")
+    report = cli.main(["load", "--warehouse", warehouse, "--filepath", landing, "--table_name", "movies"])
+    assert report["rows"] == 2 and report["rejected"] == 0
+    counts = cli.main(["refresh", "--warehouse", warehouse])
+    assert counts["movies_curated"] == 2 and counts["movies_genres"] == 1 and counts["movies_details"] == 2
+    with pytest.raises(SystemExit):
+        cli.main(["load", "--warehouse", warehouse, "--filepath", landing, "--table_name", "movies",
+                  "--write_mode", "upsert"])
