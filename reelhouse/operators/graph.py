@@ -32,7 +32,7 @@ def connected_components(incidence: DataFrame, group: str, node: str, max_rounds
             (F.col("cand") < F.col("label")).alias("_moved"),
         )
         new = store.keep(new)
-        moved = new.where(F.col("_moved")).limit(1).count()
+        moved = not new.where(F.col("_moved")).isEmpty()
         labels = new.drop("_moved")
         if not moved:
             break

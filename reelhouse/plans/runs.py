@@ -162,7 +162,7 @@ def freshness(tables: dict[str, DataFrame], now: dt.datetime, max_age: dt.timede
 
 def any_fresh(tables: dict[str, DataFrame], now: dt.datetime, max_age: dt.timedelta = dt.timedelta(hours=1)) -> bool:
     """The gate: True when at least one bronze table received a load within ``max_age``."""
-    return bool(freshness(tables, now, max_age).where(F.col("fresh")).limit(1).count())
+    return not freshness(tables, now, max_age).where(F.col("fresh")).isEmpty()
 
 
 def freshness_check(spark: SparkSession, sf_dir: str) -> DataFrame:
