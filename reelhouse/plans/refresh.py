@@ -94,16 +94,28 @@ def _lake(spark: SparkSession, label: str) -> Lakehouse:
     return Lakehouse(spark, d, run_prefix(d))
 
 
-def seed_movie_state(lake: Lakehouse, catalog: DataFrame | None, links: DataFrame | None) -> None:
-    """Declare the movie silver tables and load stored state into them."""
-    lake.declare(SILVER, "movies_curated", S.MOVIES_CURATED)
+def seed_movie_state(lake: Lakehouse, catalog: DataFrame | str | None, links: DataFrame | None) -> None:
+    """Declare the movie silver tables and load stored state into them.
+
+    ``catalog`` may be the path of stored curated movies, which is then used in
+    place (the upsert always writes a new version); links are copied, since
+    the link table is appended to.
+    """
+    if isinstance(catalog, str):
+        lake.adopt(SILVER, "movies_curated", catalog, S.MOVIES_CURATED)
+    else:
+        lake.declare(SILVER, "movies_curated", S.MOVIES_CURATED)
+        if catalog is not None:
+            lake.replace(SILVER, "movies_curated", catalog)
     lake.declare(SILVER, "movies_genres", S.MOVIES_GENRES)
-    if catalog is not None:
-        lake.replace(SILVER, "movies_curated", catalog)
     if links is not None:
         lake.replace(SILVER, "movies_genres", links)
 
 
+def _stored(sf_dir: str, name: str) -> str:
+    return f"{sf_dir.rstrip('/')}/{name}.parquet"
+
+
 def movies_curated_first_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build the curated movie table from bronze on an empty target."""
     lake = _lake(spark, "movies-curated-first")
@@ -113,7 +125,7 @@ def movies_curated_first_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
 def movies_curated_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Upsert the newest bronze version of each movie into the stored curated table."""
     lake = _lake(spark, "movies-curated")
-    seed_movie_state(lake, read_input(spark, sf_dir, "movie_catalog"), None)
+    seed_movie_state(lake, _stored(sf_dir, "movie_catalog"), None)
     return movies.run_movies_curated(lake, read_input(spark, sf_dir, "movie_records"))
 
 
@@ -248,9 +260,7 @@ def refresh_all_layers(lake: Lakehouse, movie_bronze: DataFrame, series_bronze:
 def refresh_layers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the whole silver-then-gold refresh on the stored state and report row counts."""
     lake = _lake(spark, "refresh-layers")
-    seed_movie_state(
-        lake, read_input(spark, sf_dir, "movie_catalog"), read_input(spark, sf_dir, "movie_genre_links")
-    )
+    seed_movie_state(lake, _stored(sf_dir, "movie_catalog"), read_input(spark, sf_dir, "movie_genre_links"))
     counts = refresh_all_layers(
         lake, read_input(spark, sf_dir, "movie_records"), read_input(spark, sf_dir, "series_records")
     )
@@ -265,9 +275,7 @@ def refresh_rerun_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
     rows end exactly as after one uninterrupted refresh.
     """
     lake = _lake(spark, "refresh-rerun")
-    seed_movie_state(
-        lake, read_input(spark, sf_dir, "movie_catalog"), read_input(spark, sf_dir, "movie_genre_links")
-    )
+    seed_movie_state(lake, _stored(sf_dir, "movie_catalog"), read_input(spark, sf_dir, "movie_genre_links"))
     m, s = read_input(spark, sf_dir, "movie_records"), read_input(spark, sf_dir, "series_records")
 
     def stop(table: str) -> None:

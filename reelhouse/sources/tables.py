@@ -160,6 +160,23 @@ class Lakehouse:
         fs.mkdirs(p)
         self.spark.sql(f"CREATE TABLE {self.name(layer, table)} ({_ddl(schema)}) USING parquet LOCATION '{snap}'")
 
+    def adopt(self, layer: str, table: str, path: str, schema: T.StructType) -> bool:
+        """Use existing Parquet data at ``path`` as the table's current version, without copying.
+
+        Only for tables that are replaced as a whole (never appended to), since
+        the data at ``path`` is never written. Falls back to a copy when the
+        stored columns differ from ``schema``; returns True when adopted.
+        """
+        found = self.spark.read.parquet(path).schema
+        if [(f.name, f.dataType) for f in found.fields] != [(f.name, f.dataType) for f in schema.fields]:
+            self.declare(layer, table, schema)
+            self.replace(layer, table, self.spark.read.parquet(path))
+            return False
+        self.ensure_namespace(layer)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(layer, table)}")
+        self.spark.sql(f"CREATE TABLE {self.name(layer, table)} ({_ddl(schema)}) USING parquet LOCATION '{path}'")
+        return True
+
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.table(self.name(layer, table))
 

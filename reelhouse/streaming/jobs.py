@@ -119,7 +119,7 @@ def curated_upsert_stream(bronze: DataFrame, lake: Lakehouse, checkpoint: str) -
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         done = lake.snapshot_tag(SILVER, "movies_curated")
-        if done.startswith("b") and int(done[1:]) >= batch_id:
+        if done.startswith("b") and done[1:].lstrip("-").isdigit() and int(done[1:]) >= batch_id:
             return
         state = lake.read(SILVER, "movies_curated")
         new_state = merge_upsert(state, group_upserts(batch), "movie_id", "as_of", S.MOVIES_UPDATED)
@@ -132,8 +132,7 @@ def stream_movies_curated_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The curated movie table kept current from bronze read as a stream."""
     run = new_run_dir(spark, "stream-curated")
     lake = Lakehouse(spark, run, run_prefix(run))
-    lake.declare(SILVER, "movies_curated", S.MOVIES_CURATED)
-    lake.replace(SILVER, "movies_curated", read_input(spark, sf_dir, "movie_catalog"), tag="b-1")
+    lake.adopt(SILVER, "movies_curated", f"{sf_dir.rstrip('/')}/movie_catalog.parquet", S.MOVIES_CURATED)
     curated_upsert_stream(stream_input(spark, sf_dir, "movie_records", S.MOVIE_BRONZE), lake, f"{run}/_checkpoint")
     return lake.read(SILVER, "movies_curated")
 
