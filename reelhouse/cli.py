@@ -1,8 +1,9 @@
 """Command line for spark-submit: load landing NDJSON, ingest an archive, refresh the layers.
 
-    spark-submit -m reelhouse.cli load --warehouse W --filepath landing/movies.ndjson --table_name movies
-    spark-submit -m reelhouse.cli ingest --warehouse W --archive-dir /exports
-    spark-submit -m reelhouse.cli refresh --warehouse W [--sql-dir jobs/sql]
+    spark-submit --py-files reelhouse.zip reelhouse/cli.py load --warehouse W \
+        --filepath landing/movies.ndjson --table_name movies
+    spark-submit --py-files reelhouse.zip reelhouse/cli.py ingest --warehouse W --archive-dir /exports
+    spark-submit --py-files reelhouse.zip reelhouse/cli.py refresh --warehouse W [--sql-dir jobs/sql]
 
 The warehouse folder holds the bronze, silver and gold tables; tables left by
 earlier runs are re-attached at their newest complete version.
