@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from reelhouse import schemas as S
 from reelhouse.operators.joins import denormalize, left_join

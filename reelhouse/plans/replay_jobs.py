@@ -5,9 +5,9 @@ is visible to a refresh started at t when its stamp belongs to a successful
 load of its dataset that ended by t (a missing end counts from the start), or,
 for a stamp no load attempt used, when the stamp itself is at or before t.
 Each refresh merged the newest visible row per id; reelhouse.operators.replay
-turns that sequence into one pass. ``checkpoint_every`` keeps the lineage
-short and leaves a resumable copy of the inputs of the replay in the shared
-checkpoint folder.
+turns that sequence into one pass. With ``checkpoint`` the schedule, the
+per-stamp table and the per-epoch winners are checkpointed to the shared
+folder, which keeps lineage short and lets a stopped replay resume from them.
 """
 
 from __future__ import annotations
@@ -16,12 +16,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse import schemas as S
-from reelhouse.functions import micros_to_instant
-from reelhouse.operators.dedup import MOVIE_TIE_BREAK, SERIES_TIE_BREAK
+from reelhouse.functions import micros_to_instant, strict_date
+from reelhouse.operators.dedup import MOVIE_TIE_BREAK, SERIES_TIE_BREAK, first_per_key
 from reelhouse.operators.replay import EPOCH, SPAN, epoch_winners, insert_only_end_state, upsert_end_state
 from reelhouse.operators.unnest import unnest_structs
-from reelhouse.operators.dedup import first_per_key
-from reelhouse.functions import strict_date
 from reelhouse.plans.movies import curated_movie_rows
 from reelhouse.plans.runs import LOAD, REFRESH, SUCCESS, last_load_before_refresh
 from reelhouse.plans.series import curated_series_rows
