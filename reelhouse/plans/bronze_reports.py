@@ -319,8 +319,19 @@ def version_history(bronze: DataFrame) -> DataFrame:
 
 
 def movie_version_history(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Type-2 history of each movie's tracked attributes."""
-    return version_history(read_input(spark, sf_dir, "movie_records"))
+    """Type-2 history of each movie's tracked attributes, written as silver.movie_history.
+
+    The history is a pure function of bronze, so a rerun over more loads
+    rebuilds a table that extends the previous one: closed periods stay as they
+    were and only the current ones may end.
+    """
+    from reelhouse.session import new_run_dir, run_prefix
+    from reelhouse.sources.tables import SILVER, Lakehouse
+
+    run = new_run_dir(spark, "movie-history")
+    lake = Lakehouse(spark, run, run_prefix(run))
+    lake.rebuild(SILVER, "movie_history", version_history(read_input(spark, sf_dir, "movie_records")))
+    return lake.read(SILVER, "movie_history")
 
 
 MOVIE_VERSION_HISTORY_SQL = f"""

@@ -268,11 +268,14 @@ def refresh_layers(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def refresh_rerun_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stop a refresh after its first table write, run it again, and return the curated movies.
-
-    The rerun starts from whatever the stopped run committed. Because the
-    upsert only changes rows for strictly newer versions, the non-NULL-key
-    rows end exactly as after one uninterrupted refresh.
+    """Stop a refresh during a write and after a write, run it again, and return the curated movies.
+
+    The first attempt dies while writing the curated table: its snapshot never
+    completes and the catalog still points at the stored version. The second
+    attempt stops right after that table's write. The rerun starts from
+    whatever was committed; because the upsert only changes rows for strictly
+    newer versions, the non-NULL-key rows end exactly as after one
+    uninterrupted refresh.
     """
     lake = _lake(spark, "refresh-rerun")
     seed_movie_state(lake, _stored(sf_dir, "movie_catalog"), read_input(spark, sf_dir, "movie_genre_links"))
@@ -281,6 +284,15 @@ def refresh_rerun_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
     def stop(table: str) -> None:
         raise RefreshStopped(f"stopped after writing {table}")
 
+    before = lake.location(SILVER, "movies_curated")
+    dying = movies.refresh_movies_curated(lake.read(SILVER, "movies_curated"), m).withColumn(
+        "movie_title", F.raise_error(F.lit("stopped during the write")).cast("string"))
+    try:
+        lake.replace(SILVER, "movies_curated", dying)
+    except Exception:
+        pass
+    if lake.location(SILVER, "movies_curated") != before:
+        raise RuntimeError("a failed write must leave the previous version in place")
     try:
         refresh_all_layers(lake, m, s, after_write=stop)
     except RefreshStopped:
