@@ -34,6 +34,17 @@ SERIES_TIE_BREAK = [
 ]
 
 
+# Columns hashed as the last tie-break. They cover everything the silver
+# jobs read (the tie-break columns, the curated columns and the child
+# arrays), so those jobs never need the other nested columns of bronze and
+# still agree on the chosen row. A job that reads another array adds it.
+MOVIE_FINGERPRINT = ["id", INGEST_TS, *[c for c, _ in MOVIE_TIE_BREAK], "genres"]
+SERIES_FINGERPRINT = [
+    "id", INGEST_TS, *[c for c, _ in SERIES_TIE_BREAK], "in_production", "last_episode_to_air",
+    "next_episode_to_air", "genres", "seasons",
+]
+
+
 def order_columns(spec: Sequence[tuple[str, str]], df: DataFrame | None = None) -> list[Column]:
     """Turn (column, direction) pairs into sort columns with NULLs last.
 
@@ -50,9 +61,10 @@ def order_columns(spec: Sequence[tuple[str, str]], df: DataFrame | None = None)
     return out
 
 
-def row_fingerprint(df: DataFrame) -> Column:
-    """A deterministic hash over every column, nested values included."""
-    return F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+def row_fingerprint(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
+    """A deterministic hash over ``columns`` (default: every column), nested values included."""
+    names = [c for c in (columns if columns is not None else df.columns) if c in df.columns]
+    return F.xxhash64(*[F.col(f"`{c}`") for c in names])
 
 
 def newest_per_key(
@@ -60,29 +72,37 @@ def newest_per_key(
     keys: Sequence[str],
     version: str = INGEST_TS,
     tie_break: Sequence[tuple[str, str]] = (),
+    fingerprint: Sequence[str] | None = None,
 ) -> DataFrame:
     """Keep the row with the largest ``version`` per key (NULL keys form one group).
 
-    Ties are broken by ``tie_break`` and then by a whole-row hash.
+    Ties are broken by ``tie_break`` and then by a hash of the ``fingerprint``
+    columns (default: the whole row). Only the columns named here and those
+    used downstream are read from the source.
     """
-    order = [F.col(version).desc_nulls_last(), *order_columns(tie_break, df), row_fingerprint(df)]
+    order = [F.col(version).desc_nulls_last(), *order_columns(tie_break, df), row_fingerprint(df, fingerprint)]
     w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(*order)
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def newest_movies(df: DataFrame) -> DataFrame:
-    """Newest bronze movie row per id, with the catalogue's tie-break."""
-    return newest_per_key(df, ["id"], tie_break=MOVIE_TIE_BREAK)
+def newest_movies(df: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Newest bronze movie row per id, with the catalogue's tie-break.
+
+    ``extra`` names further columns the caller reads (another array), so ties
+    that differ only there are still broken deterministically.
+    """
+    return newest_per_key(df, ["id"], tie_break=MOVIE_TIE_BREAK, fingerprint=[*MOVIE_FINGERPRINT, *extra])
 
 
-def newest_series(df: DataFrame) -> DataFrame:
+def newest_series(df: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Newest bronze series row per id, with the catalogue's tie-break."""
-    return newest_per_key(df, ["id"], tie_break=SERIES_TIE_BREAK)
+    return newest_per_key(df, ["id"], tie_break=SERIES_TIE_BREAK, fingerprint=[*SERIES_FINGERPRINT, *extra])
 
 
-def one_per_stamp(df: DataFrame, key: str, tie_break: Sequence[tuple[str, str]]) -> DataFrame:
+def one_per_stamp(df: DataFrame, key: str, tie_break: Sequence[tuple[str, str]],
+                  fingerprint: Sequence[str] | None = None) -> DataFrame:
     """One row per (key, stamp), chosen by the same tie-break as newest_per_key."""
-    return newest_per_key(df, [key, INGEST_TS], version=INGEST_TS, tie_break=tie_break)
+    return newest_per_key(df, [key, INGEST_TS], version=INGEST_TS, tie_break=tie_break, fingerprint=fingerprint)
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], position: str) -> DataFrame:

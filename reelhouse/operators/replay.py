@@ -37,6 +37,7 @@ def epoch_winners(
     tie_break: Sequence[tuple[str, str]],
     total: int | None,
     cumulative: bool,
+    fingerprint: Sequence[str] | None = None,
 ) -> DataFrame:
     """One row per (key, epoch): the source row a merge sees from that epoch on.
 
@@ -49,7 +50,7 @@ def epoch_winners(
     counts once when ``total`` is None.
     """
     cols = [c for c in rows.columns if c != EPOCH]
-    winners = newest_per_key(rows, [key, EPOCH], tie_break=tie_break)
+    winners = newest_per_key(rows, [key, EPOCH], tie_break=tie_break, fingerprint=fingerprint)
     payload = F.struct(*[F.col(f"`{c}`") for c in cols])
     by_epoch = Window.partitionBy(key).orderBy(EPOCH)
     if cumulative:

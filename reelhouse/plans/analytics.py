@@ -148,7 +148,7 @@ def stratified_movie_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def company_incidence(bronze: DataFrame) -> DataFrame:
     """(movie id, company id) pairs of each movie's newest bronze row."""
-    newest = newest_movies(bronze.where(F.col("id").isNotNull()))
+    newest = newest_movies(bronze.where(F.col("id").isNotNull()), extra=("production_companies",))
     return newest.select(
         "id", F.explode(F.array_distinct(F.filter(F.transform("production_companies", lambda c: c["id"]),
                                                   lambda v: v.isNotNull()))).alias("company_id")

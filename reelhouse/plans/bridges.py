@@ -33,25 +33,25 @@ _CREATORS = {"person_id": "id", "credit_id": "credit_id", "person_name": "name",
 
 def movie_companies_bridge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Movie-to-production-company links."""
-    m = newest_movies(read_input(spark, sf_dir, "movie_records"))
+    m = newest_movies(read_input(spark, sf_dir, "movie_records"), extra=("production_companies",))
     return bridge(m, "movie_id", "production_companies", _COMPANIES)
 
 
 def movie_spoken_languages_bridge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Movie-to-spoken-language links."""
-    m = newest_movies(read_input(spark, sf_dir, "movie_records"))
+    m = newest_movies(read_input(spark, sf_dir, "movie_records"), extra=("spoken_languages",))
     return bridge(m, "movie_id", "spoken_languages", _LANGUAGES)
 
 
 def series_networks_bridge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Series-to-network links."""
-    s = newest_series(read_input(spark, sf_dir, "series_records"))
+    s = newest_series(read_input(spark, sf_dir, "series_records"), extra=("networks",))
     return bridge(s, "series_id", "networks", _NETWORKS)
 
 
 def series_creators_bridge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Series-to-creator links."""
-    s = newest_series(read_input(spark, sf_dir, "series_records"))
+    s = newest_series(read_input(spark, sf_dir, "series_records"), extra=("created_by",))
     return bridge(s, "series_id", "created_by", _CREATORS)
 
 

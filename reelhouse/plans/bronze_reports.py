@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from reelhouse import schemas as S
 from reelhouse.functions import is_calendar_date, micros_to_instant, micros_to_wall_time
-from reelhouse.operators.dedup import MOVIE_TIE_BREAK, SERIES_TIE_BREAK, one_per_stamp
+from reelhouse.operators.dedup import (
+    MOVIE_FINGERPRINT, MOVIE_TIE_BREAK, SERIES_FINGERPRINT, SERIES_TIE_BREAK, one_per_stamp,
+)
 from reelhouse.plans.movies import MOVIE_NEWEST_ORDER_SQL
 from reelhouse.plans.series import SERIES_NEWEST_ORDER_SQL
 from reelhouse.session import read_input
@@ -248,7 +250,7 @@ MOVIE_TRACKED = [
 
 def movie_per_stamp(bronze: DataFrame) -> DataFrame:
     """One row per (non-NULL id, stamp), chosen with the catalogue tie-break."""
-    return one_per_stamp(bronze.where(F.col("id").isNotNull()), "id", MOVIE_TIE_BREAK)
+    return one_per_stamp(bronze.where(F.col("id").isNotNull()), "id", MOVIE_TIE_BREAK, MOVIE_FINGERPRINT)
 
 
 def field_changes(bronze: DataFrame) -> DataFrame:
@@ -385,7 +387,7 @@ SELECT * FROM (
 
 def status_transitions(bronze: DataFrame) -> DataFrame:
     """Counts of (from_status, to_status) changes between an id's consecutive loads."""
-    per = one_per_stamp(bronze.where(F.col("id").isNotNull()), "id", SERIES_TIE_BREAK).select(
+    per = one_per_stamp(bronze.where(F.col("id").isNotNull()), "id", SERIES_TIE_BREAK, SERIES_FINGERPRINT).select(
         "id", S.INGEST_TS, "status"
     )
     w = Window.partitionBy("id").orderBy(S.INGEST_TS)
@@ -426,7 +428,7 @@ def season_drift(bronze: DataFrame) -> DataFrame:
     from reelhouse.operators.dedup import first_per_key
     from reelhouse.operators.unnest import unnest_structs
 
-    per = one_per_stamp(bronze.where(F.col("id").isNotNull()), "id", SERIES_TIE_BREAK)
+    per = one_per_stamp(bronze.where(F.col("id").isNotNull()), "id", SERIES_TIE_BREAK, SERIES_FINGERPRINT)
     cand = unnest_structs(
         per, {"series_id": "id", "ts": S.INGEST_TS}, "seasons", {"season_id": "id", "episodes": "episode_count"},
         position="_pos",

@@ -22,13 +22,13 @@ def _sum0(c: str) -> Column:
     return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
 
 
-def _movies(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Newest bronze row per non-NULL movie id."""
-    return newest_movies(read_input(spark, sf_dir, "movie_records").where(F.col("id").isNotNull()))
+def _movies(spark: SparkSession, sf_dir: str, *extra: str) -> DataFrame:
+    """Newest bronze row per non-NULL movie id (``extra``: further arrays the report reads)."""
+    return newest_movies(read_input(spark, sf_dir, "movie_records").where(F.col("id").isNotNull()), extra)
 
 
-def _series(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return newest_series(read_input(spark, sf_dir, "series_records").where(F.col("id").isNotNull()))
+def _series(spark: SparkSession, sf_dir: str, *extra: str) -> DataFrame:
+    return newest_series(read_input(spark, sf_dir, "series_records").where(F.col("id").isNotNull()), extra)
 
 
 NEWEST_KEYED_MOVIES_SQL = f"SELECT * FROM ({NEWEST_MOVIES_SQL}) WHERE id IS NOT NULL"
@@ -252,7 +252,7 @@ def collections(newest: DataFrame) -> DataFrame:
 
 def collection_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Movies, total revenue and first release per collection."""
-    return collections(_movies(spark, sf_dir))
+    return collections(_movies(spark, sf_dir, "belongs_to_collection"))
 
 
 COLLECTION_SUMMARY_SQL = f"""
@@ -281,7 +281,7 @@ def portfolios(newest: DataFrame) -> DataFrame:
 
 def company_portfolio(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per production company: movies, total budget and revenue, average vote."""
-    return portfolios(_movies(spark, sf_dir))
+    return portfolios(_movies(spark, sf_dir, "production_companies"))
 
 
 COMPANY_PORTFOLIO_SQL = f"""
@@ -302,7 +302,7 @@ def countries(newest: DataFrame) -> DataFrame:
 
 def movies_by_country(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Movies and total revenue per production country."""
-    return countries(_movies(spark, sf_dir))
+    return countries(_movies(spark, sf_dir, "production_countries"))
 
 
 MOVIES_BY_COUNTRY_SQL = f"""
@@ -322,7 +322,7 @@ def networks(newest: DataFrame) -> DataFrame:
 
 def series_per_network(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Series and their episodes per network."""
-    return networks(_series(spark, sf_dir))
+    return networks(_series(spark, sf_dir, "networks"))
 
 
 SERIES_PER_NETWORK_SQL = f"""
@@ -394,7 +394,7 @@ def runtime_stats(newest: DataFrame) -> DataFrame:
 
 def series_runtime_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per series, the episode run times listed in its newest bronze row."""
-    return runtime_stats(_series(spark, sf_dir))
+    return runtime_stats(_series(spark, sf_dir, "episode_run_time"))
 
 
 SERIES_RUNTIME_STATS_SQL = f"""

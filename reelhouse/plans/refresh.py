@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse import schemas as S
-from reelhouse.operators.dedup import newest_movies, newest_series
+from reelhouse.operators.dedup import MOVIE_FINGERPRINT, SERIES_FINGERPRINT, newest_movies, newest_series
 from reelhouse.plans import gold, movies, series
 from reelhouse.session import new_run_dir, read_input, run_prefix
 from reelhouse.sources.tables import BRONZE, GOLD, SILVER, Lakehouse
@@ -173,7 +173,7 @@ def series_details_rebuild(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build the three silver series tables from bronze, then rebuild gold.series_details."""
     lake = _lake(spark, "series-details")
     bronze = read_input(spark, sf_dir, "series_records")
-    newest = newest_series(bronze).persist()
+    newest = newest_series(bronze.select(*SERIES_FINGERPRINT)).persist()
     cur = series.run_series_curated(lake, bronze, newest)
     gen = series.run_series_genres(lake, bronze, newest)
     sea = series.run_series_seasons(lake, bronze, newest)
@@ -229,8 +229,8 @@ def refresh_all_layers(lake: Lakehouse, movie_bronze: DataFrame, series_bronze:
     done = after_write or (lambda table: None)
     # Each dataset's newest rows feed several silver tables: dedup once, keep
     # the result (one row per id) for the length of the refresh.
-    newest_m = newest_movies(movie_bronze).persist()
-    newest_s = newest_series(series_bronze).persist()
+    newest_m = newest_movies(movie_bronze.select(*MOVIE_FINGERPRINT)).persist()
+    newest_s = newest_series(series_bronze.select(*SERIES_FINGERPRINT)).persist()
     cur = movies.run_movies_curated(lake, movie_bronze, newest_m)
     done("movies_curated")
     gen = movies.run_movies_genres(lake, movie_bronze, newest_m)

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from reelhouse import schemas as S
 from reelhouse.functions import micros_to_instant, strict_date
-from reelhouse.operators.dedup import MOVIE_TIE_BREAK, SERIES_TIE_BREAK, first_per_key
+from reelhouse.operators.dedup import (
+    MOVIE_FINGERPRINT, MOVIE_TIE_BREAK, SERIES_FINGERPRINT, SERIES_TIE_BREAK, first_per_key,
+)
 from reelhouse.operators.replay import EPOCH, SPAN, epoch_winners, insert_only_end_state, upsert_end_state
 from reelhouse.operators.unnest import unnest_structs
 from reelhouse.plans.movies import curated_movie_rows
@@ -110,7 +112,8 @@ def replay_curated(runs: DataFrame, bronze: DataFrame, dataset: str, gated: bool
     movies = dataset == "movies"
     rows, total = _replay_inputs(runs, bronze, dataset, gated, checkpoint)
     tie = MOVIE_TIE_BREAK if movies else SERIES_TIE_BREAK
-    winners = epoch_winners(rows, "id", tie, total, cumulative=True)
+    keep = MOVIE_FINGERPRINT if movies else SERIES_FINGERPRINT
+    winners = epoch_winners(rows.select(*keep, EPOCH), "id", tie, total, cumulative=True, fingerprint=keep)
     if checkpoint:
         winners = winners.checkpoint(eager=True)
     project = curated_movie_rows if movies else curated_series_rows
@@ -123,7 +126,8 @@ def replay_curated(runs: DataFrame, bronze: DataFrame, dataset: str, gated: bool
 
 def replay_movie_genres(runs: DataFrame, bronze: DataFrame, checkpoint: bool = True) -> DataFrame:
     rows, total = _replay_inputs(runs, bronze, "movies", False, checkpoint)
-    winners = epoch_winners(rows, "id", MOVIE_TIE_BREAK, total, cumulative=True)
+    winners = epoch_winners(rows.select(*MOVIE_FINGERPRINT, EPOCH), "id", MOVIE_TIE_BREAK, total, cumulative=True,
+                            fingerprint=MOVIE_FINGERPRINT)
     cand = unnest_structs(
         winners, {"movie_id": "id", EPOCH: EPOCH, SPAN: SPAN}, "genres", {"genre_id": "id", "genre_name": "name"}
     ).distinct()
@@ -148,7 +152,8 @@ def season_candidates(winners: DataFrame) -> DataFrame:
 
 def replay_seasons(runs: DataFrame, bronze: DataFrame, checkpoint: bool = True) -> DataFrame:
     rows, total = _replay_inputs(runs, bronze, "series", False, checkpoint)
-    winners = epoch_winners(rows, "id", SERIES_TIE_BREAK, total, cumulative=True)
+    winners = epoch_winners(rows.select(*SERIES_FINGERPRINT, EPOCH), "id", SERIES_TIE_BREAK, total, cumulative=True,
+                            fingerprint=SERIES_FINGERPRINT)
     return insert_only_end_state(season_candidates(winners), ["series_id", "season_id"]).select(
         *S.SERIES_SEASONS.fieldNames()
     )

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from reelhouse import schemas as S
 from reelhouse.functions import micros_to_instant
 from reelhouse.functions.json_lines import line_problem
-from reelhouse.operators.dedup import MOVIE_TIE_BREAK, SERIES_TIE_BREAK
+from reelhouse.operators.dedup import MOVIE_FINGERPRINT, MOVIE_TIE_BREAK, SERIES_FINGERPRINT, SERIES_TIE_BREAK
 from reelhouse.operators.merge import merge_insert_only, merge_upsert
 from reelhouse.operators.replay import EPOCH, epoch_winners, insert_only_end_state, upsert_end_state
 from reelhouse.operators.unnest import unnest_structs
@@ -109,7 +109,8 @@ def group_upserts(batch: DataFrame) -> DataFrame:
     Per id: first-insert columns from its first group, updated columns from
     its last; NULL ids give one row per group.
     """
-    winners = epoch_winners(_stamp_groups(batch), "id", MOVIE_TIE_BREAK, None, cumulative=False)
+    winners = epoch_winners(_stamp_groups(batch.select(*MOVIE_FINGERPRINT)), "id", MOVIE_TIE_BREAK, None,
+                            cumulative=False, fingerprint=MOVIE_FINGERPRINT)
     projected = curated_movie_rows(winners, keep=(EPOCH, "_span"))
     return upsert_end_state(projected, "movie_id", S.MOVIES_UPDATED).select(*S.MOVIES_CURATED.fieldNames())
 
@@ -152,7 +153,8 @@ def _insert_only_stream(source: DataFrame, links: BatchFolders, schema: T.Struct
 
 
 def genre_candidates(batch: DataFrame) -> DataFrame:
-    winners = epoch_winners(_stamp_groups(batch), "id", MOVIE_TIE_BREAK, None, cumulative=False)
+    winners = epoch_winners(_stamp_groups(batch.select(*MOVIE_FINGERPRINT)), "id", MOVIE_TIE_BREAK, None,
+                            cumulative=False, fingerprint=MOVIE_FINGERPRINT)
     return unnest_structs(
         winners, {"movie_id": "id", EPOCH: EPOCH, "_span": "_span"}, "genres", {"genre_id": "id", "genre_name": "name"}
     ).distinct()
@@ -169,7 +171,8 @@ def stream_genre_links_insert_only(spark: SparkSession, sf_dir: str) -> DataFram
 
 
 def seasons_per_group(batch: DataFrame) -> DataFrame:
-    winners = epoch_winners(_stamp_groups(batch), "id", SERIES_TIE_BREAK, None, cumulative=False)
+    winners = epoch_winners(_stamp_groups(batch.select(*SERIES_FINGERPRINT)), "id", SERIES_TIE_BREAK, None,
+                            cumulative=False, fingerprint=SERIES_FINGERPRINT)
     return season_candidates(winners)
 
 

@@ -16,8 +16,10 @@ def test_newest_row_is_limited_before_the_shuffle(spark, small):
 
 def test_scans_read_only_needed_columns(spark, small):
     df = movies.movies_curated_source(read_input(spark, small, "movie_records"))
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "production_companies" not in plan.split("ReadSchema")[1].split("\n")[0] if "ReadSchema" in plan else True
+    plan = _plan(df)
+    assert "ReadSchema" in plan
+    for unused in ("production_companies", "spoken_languages", "belongs_to_collection", "poster_path"):
+        assert unused not in plan, unused
 
 
 def test_core_jobs_stay_in_the_jvm(spark, small):
