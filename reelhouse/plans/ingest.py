@@ -6,6 +6,7 @@ All jobs read the landing lines as (path, line_no, value) and the archive as
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,11 +120,12 @@ def load_bronze_inferred(spark: SparkSession, sf_dir: str) -> DataFrame:
 def compact_archive(members: DataFrame, root: str | None) -> DataFrame:
     """Compact both datasets' documents; when ``root`` is given, publish the landing files.
 
-    The compacted rows are checkpointed first, so an unparsable member fails
-    the job before either landing file is written.
+    The compacted rows are materialised first (memory and local disk), so an
+    unparsable member fails the job before either landing file is written.
     """
     rows = archive.compact_members(members, "movies").unionByName(archive.compact_members(members, "series"))
-    rows = rows.checkpoint(eager=True)
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    rows.count()
     if root is not None:
         for dataset in archive.DATASETS:
             archive.write_landing(rows.where(F.col("dataset") == F.lit(dataset)), root, dataset)
@@ -159,8 +161,10 @@ def ingest(lake: Lakehouse, members: DataFrame) -> list[tuple[str, int, int]]:
     """Archive to landing to bronze, movies first; the first failure stops the job."""
     out = []
     for dataset in archive.DATASETS:
-        rows = archive.compact_members(members, dataset).checkpoint(eager=True)
+        rows = archive.compact_members(members, dataset).persist(StorageLevel.MEMORY_AND_DISK)
+        rows.count()
         archive.write_landing(rows, lake.root, dataset)
+        rows.unpersist()
         lines = archive.read_landing(lake.spark, lake.root, dataset)
         result = load_bronze(lake, lines, BRONZE_TABLES[dataset], S.DOC_SCHEMAS[dataset], strict=True)
         out.append((dataset, result.rows, result.stamp))

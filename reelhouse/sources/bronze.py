@@ -4,9 +4,10 @@ One load reads the landing lines of one dataset, checks every line against
 the declared document schema, and appends the accepted rows under a single
 stamp read once from the clock. Rejected lines go to a quarantine table with
 their path, line number and reason (or, in strict mode, stop the load). The
-checked lines are checkpointed before anything is written, so validation and
-parsing cannot fail half-way through a write, and the reported count is
-observed during the write itself instead of by a second scan.
+checked lines are kept (memory and local disk) and counted before anything is
+written, so the Python check runs once per line and validation cannot fail
+half-way through a write; the reported count is observed during the write
+itself instead of by a second scan.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 import time
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,12 +67,13 @@ def load_bronze(
     checked = (
         lines.where(F.trim(F.col("value")) != F.lit(""))
         .withColumn("reason", line_problem(schema)(F.col("value")))
-        .checkpoint(eager=True)
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     bad = checked.where(F.col("reason").isNotNull())
     rejected = bad.count()
     if strict and rejected:
         first = bad.orderBy("path", "line_no").first()
+        checked.unpersist()
         raise LoadRejected(f"{rejected} lines rejected; first: {first['path']}:{first['line_no']} ({first['reason']})")
     bronze_schema = T.StructType([*schema.fields, T.StructField(S.INGEST_TS, T.LongType())])
     lake.declare(BRONZE, table_name, bronze_schema)
@@ -88,4 +91,5 @@ def load_bronze(
         lake.append(BRONZE, table_name, rows)
     else:
         lake.replace(BRONZE, table_name, rows)
+    checked.unpersist()
     return LoadResult(lake.name(BRONZE, table_name), int(seen.get["rows"]), rejected, stamp)

@@ -203,10 +203,18 @@ class Lakehouse:
         return snap
 
     def rebuild(self, layer: str, table: str, df: DataFrame) -> str:
-        """Replace a table whose schema follows the query (gold tables)."""
+        """Replace a table whose schema follows the query (gold tables).
+
+        The new rows are written first. With an unchanged schema the catalog
+        switches location atomically; a changed schema re-creates the entry.
+        """
         self.ensure_namespace(layer)
         snap = self._new_snapshot(layer, table)
         df.write.parquet(snap)
+        if self.exists(layer, table) and self.read(layer, table).schema == self.spark.read.parquet(snap).schema:
+            self.spark.sql(f"ALTER TABLE {self.name(layer, table)} SET LOCATION '{snap}'")
+            self.spark.sql(f"REFRESH TABLE {self.name(layer, table)}")
+            return snap
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(layer, table)}")
         self.spark.sql(f"CREATE TABLE {self.name(layer, table)} USING parquet LOCATION '{snap}'")
         return snap
