@@ -431,13 +431,21 @@ WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.id = k.id AND s.sn = k.k)
 
 
 def cooccurrence(newest: DataFrame) -> DataFrame:
+    """Movies per pair of genres found together on a movie.
+
+    Movies are first counted per distinct genre set (a partial aggregate), and
+    pairs are expanded once per distinct set and weighted by its count, so the
+    pair rows grow with the number of genre combinations, not of movies.
+    """
     ids = F.sort_array(_distinct_ids("genres", "id"))
+    sets = newest.select(ids.alias("genre_set")).where(F.size("genre_set") >= 2).groupBy("genre_set").agg(
+        F.count(F.lit(1)).alias("n"))
     pairs = F.flatten(F.transform(
-        ids, lambda a, i: F.transform(F.slice(ids, i + 2, F.greatest(F.size(ids), F.lit(1))),
-                                      lambda b: F.struct(a.alias("genre_a"), b.alias("genre_b")))
+        F.col("genre_set"), lambda a, i: F.transform(F.slice(F.col("genre_set"), i + 2, F.size(F.col("genre_set"))),
+                                                     lambda b: F.struct(a.alias("genre_a"), b.alias("genre_b")))
     ))
-    rows = newest.select(F.explode(pairs).alias("p")).select("p.genre_a", "p.genre_b")
-    return rows.groupBy("genre_a", "genre_b").agg(F.count(F.lit(1)).alias("movies"))
+    rows = sets.select(F.explode(pairs).alias("p"), "n").select("p.genre_a", "p.genre_b", "n")
+    return rows.groupBy("genre_a", "genre_b").agg(F.sum("n").alias("movies"))
 
 
 def genre_cooccurrence(spark: SparkSession, sf_dir: str) -> DataFrame:
