@@ -12,7 +12,7 @@ import math
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.operators.dedup import newest_movies
@@ -108,22 +108,36 @@ def train_genre_tagger(train: DataFrame, min_precision: float = 0.7, min_docs: i
     ).where(F.col("precision") >= min_precision)
 
 
-def tag_genres(indicators: DataFrame, docs: DataFrame, min_hits: int = 2) -> DataFrame:
-    """(movie_id, genre_id) for every genre with at least ``min_hits`` indicator words in the text."""
+def tag_genres(indicators: DataFrame, docs: DataFrame, min_hits: int = 2, fallback: DataFrame | None = None) -> DataFrame:
+    """(movie_id, genre_id) for every genre with at least ``min_hits`` indicator words in the text.
+
+    With ``fallback`` (a wider indicator table), a movie that gets no tag this
+    way takes the single genre with the most fallback indicator words (ties by
+    genre id), when it has any.
+    """
     tokens = docs.select("movie_id", F.explode("tokens").alias("token"))
-    hits = tokens.join(indicators.select("token", "genre_id"), "token").groupBy("movie_id", "genre_id").agg(
-        F.count(F.lit(1)).alias("hits")
-    )
-    return hits.where(F.col("hits") >= min_hits).select("movie_id", "genre_id")
+
+    def hits(table: DataFrame) -> DataFrame:
+        return tokens.join(table.select("token", "genre_id"), "token").groupBy("movie_id", "genre_id").agg(
+            F.count(F.lit(1)).alias("hits"))
+
+    tags = hits(indicators).where(F.col("hits") >= min_hits).select("movie_id", "genre_id")
+    if fallback is None:
+        return tags
+    w = Window.partitionBy("movie_id").orderBy(F.col("hits").desc(), F.col("genre_id").asc())
+    best = hits(fallback).withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select("movie_id", "genre_id")
+    return tags.unionByName(best.join(tags.select("movie_id").distinct(), "movie_id", "left_anti"))
 
 
 def genre_tagger(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Learn genre indicator words from overviews, store them, and tag the held-out movies."""
     docs = labelled_genres(read_input(spark, sf_dir, "movie_records"))
-    indicators = train_genre_tagger(docs.where(~_held_out(F.col("movie_id"))))
-    model = f"{new_run_dir(spark, 'genre-tagger')}/indicators"
-    indicators.write.parquet(model)
-    return tag_genres(spark.read.parquet(model), docs.where(_held_out(F.col("movie_id"))))
+    train = docs.where(~_held_out(F.col("movie_id")))
+    model = new_run_dir(spark, "genre-tagger")
+    train_genre_tagger(train).write.parquet(f"{model}/indicators")
+    train_genre_tagger(train, min_docs=2).write.parquet(f"{model}/fallback")
+    return tag_genres(spark.read.parquet(f"{model}/indicators"), docs.where(_held_out(F.col("movie_id"))),
+                      fallback=spark.read.parquet(f"{model}/fallback"))
 
 
 def revenue_r2(predictions: DataFrame, bronze: DataFrame) -> float:
