@@ -29,9 +29,18 @@ ALL_TABLES = {
 
 
 def _lake(spark, warehouse: str) -> Lakehouse:
+    """The warehouse's tables, re-attached at their newest complete versions.
+
+    A catalog entry of the same name that points outside this warehouse (left
+    by another warehouse in the same session) is unregistered first; its files
+    are not touched.
+    """
     lake = Lakehouse(spark, warehouse)
+    root = lake.root.split(":", 1)[-1] if "://" not in lake.root else lake.root
     for layer, tables in ALL_TABLES.items():
         for t in tables:
+            if lake.exists(layer, t) and root not in lake.location(layer, t):
+                spark.sql(f"DROP TABLE {lake.name(layer, t)}")
             lake.attach(layer, t)
     return lake
 

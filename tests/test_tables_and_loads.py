@@ -137,3 +137,22 @@ def test_command_line_load_and_refresh(spark, scratch):
     with pytest.raises(SystemExit):
         cli.main(["load", "--warehouse", warehouse, "--filepath", landing, "--table_name", "movies",
                   "--write_mode", "upsert"])
+
+
+def test_command_line_ingests_an_archive(spark, scratch):
+    import os
+    import zipfile
+
+    from reelhouse import cli
+
+    # A made-up export archive: two movie documents in one file, one series document, and noise.
+    exports = os.path.join(scratch, "exports")
+    os.makedirs(exports)
+    with zipfile.ZipFile(os.path.join(exports, "export.zip"), "w") as z:
+        z.writestr("movies/movies/1.json", '{\n  "id": 1,\n  "title": "A"\n}\n{"id": 2, "title": "B"}')
+        z.writestr("movies/movies/notes.txt", "not a document")
+        z.writestr("movies/movies/extra/3.json", '{"id": 3}')
+        z.writestr("series/series/7.json", '{"id": 7, "seasons": [{"id": 70, "season_number": 1}]}')
+        z.writestr(zipfile.ZipInfo("series/series/batch/"), b"")
+    report = cli.main(["ingest", "--warehouse", os.path.join(scratch, "wh"), "--archive-dir", exports])
+    assert report["movies"]["rows"] == 2 and report["series"]["rows"] == 1
