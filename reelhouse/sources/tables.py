@@ -69,6 +69,11 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[df[f"`{f.name}`"].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def _same_columns(a: T.StructType, b: T.StructType) -> bool:
+    """Same column names and types, in order (nullability aside)."""
+    return [(f.name, f.dataType.simpleString()) for f in a.fields] == [(f.name, f.dataType.simpleString()) for f in b.fields]
+
+
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
@@ -211,7 +216,7 @@ class Lakehouse:
         self.ensure_namespace(layer)
         snap = self._new_snapshot(layer, table)
         df.write.parquet(snap)
-        if self.exists(layer, table) and self.read(layer, table).schema == self.spark.read.parquet(snap).schema:
+        if self.exists(layer, table) and _same_columns(self.read(layer, table).schema, df.schema):
             self.spark.sql(f"ALTER TABLE {self.name(layer, table)} SET LOCATION '{snap}'")
             self.spark.sql(f"REFRESH TABLE {self.name(layer, table)}")
             return snap
