@@ -104,6 +104,17 @@ def approx_top_companies(spark: SparkSession, sf_dir: str) -> DataFrame:
     return top_companies(read_input(spark, sf_dir, "movie_records"))
 
 
+APPROX_TOP_COMPANIES_SQL = """
+WITH c AS (
+  SELECT company_id, count(*) AS approx_rows
+  FROM (SELECT list_distinct([x.id FOR x IN production_companies IF x.id IS NOT NULL]) AS cs FROM movie_records),
+       UNNEST(cs) AS u(company_id)
+  GROUP BY company_id
+)
+SELECT company_id, approx_rows FROM c WHERE approx_rows >= 0.00375 * (SELECT count(*) FROM movie_records)
+"""
+
+
 def popularity_deciles(bronze: DataFrame) -> DataFrame:
     """Exact popularity decile of every movie (position by popularity, then id)."""
     movies = newest_stamp_popularity(bronze).where(F.col("popularity").isNotNull()).select(

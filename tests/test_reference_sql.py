@@ -32,6 +32,7 @@ CASES = [
     ("runs", "load_run_outcomes"), ("runs", "orphan_stamps"), ("runs", "freshness_gate"),
     ("runs", "freshness_check"),
     ("analytics", "popularity_quantile_bands_exact"), ("analytics", "company_coproduction_components"),
+    ("analytics", "approx_top_companies"),
 ]
 STREAM_CASES = ["stream_dedup_bronze", "stream_load_volume", "stream_trending_movies", "stream_freshness_monitor"]
 
