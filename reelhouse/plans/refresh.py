@@ -319,3 +319,31 @@ def refresh_if_fresh(lake: Lakehouse, movie_bronze: DataFrame, series_bronze: Da
     if not any_fresh({"movie_records": movie_bronze, "series_records": series_bronze}, now, age):
         return None
     return refresh_all_layers(lake, movie_bronze, series_bronze, sql_dir=sql_dir)
+
+
+def genre_revenue_after_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many movies, and how much revenue, per genre once the stored tables are refreshed from bronze.
+
+    Upserts the newest bronze movies into the stored curated table and adds
+    their unseen genre links, then counts each curated movie once per genre.
+    """
+    from reelhouse.plans.catalog_reports import genre_revenue
+
+    lake = _lake(spark, "genre-revenue")
+    seed_movie_state(lake, _stored(sf_dir, "movie_catalog"), read_input(spark, sf_dir, "movie_genre_links"))
+    bronze = read_input(spark, sf_dir, "movie_records")
+    newest = newest_movies(bronze.select(*MOVIE_FINGERPRINT)).persist()
+    curated = movies.run_movies_curated(lake, bronze, newest)
+    links = movies.run_movies_genres(lake, bronze, newest)
+    newest.unpersist()
+    return genre_revenue(curated, links)
+
+
+GENRE_REVENUE_AFTER_REFRESH_SQL = f"""
+WITH cur AS ({MOVIES_CURATED_REFRESH_SQL}),
+links AS ({MOVIES_GENRES_REFRESH_SQL})
+SELECT g.genre_name, count(*) AS movies, CAST(coalesce(sum(c.movie_revenue), 0) AS BIGINT) AS revenue
+FROM (SELECT movie_id, movie_revenue FROM cur WHERE movie_id IS NOT NULL) c
+LEFT JOIN (SELECT DISTINCT movie_id, genre_name FROM links) g ON c.movie_id = g.movie_id
+GROUP BY g.genre_name
+"""
