@@ -220,3 +220,22 @@ def test_stale_links_are_the_dropped_genres(spark):
                                   S.MOVIES_GENRES)
     newest = movies.newest_movies(movie_rows(spark, {"id": 1, "genres": genres((1, "Drama")), "_ingest_ts": STAMP_B}))
     assert [tuple(r) for r in stale_links(links, newest).collect()] == [(1, 2, "Comedy")]
+
+
+def test_archive_member_selection_and_value_order(spark):
+    from reelhouse.sources.archive import compact_members
+
+    # Made-up archive members covering the selection rules.
+    members = spark.createDataFrame([
+        ("movies/movies/1.json", '{"id": 1}\n{"id": 2}'),
+        ("movies/movies/_2.json", '{"id": 3}'),
+        ("movies/movies/3.JSON", '{"id": 4}'),
+        ("movies/movies/sub/4.json", '{"id": 5}'),
+        ("movies/movies/5.json.bak", '{"id": '),
+        ("movies/movies/notes.txt", "hello"),
+        ("movies/movies/dir/", None),
+        ("series/series/9.json", '{"id": 9}'),
+    ], "member string, content string")
+    rows = sorted((r["member"], r["seq"], r["value"]) for r in compact_members(members, "movies").collect())
+    assert rows == [("movies/movies/1.json", 1, '{"id":1}'), ("movies/movies/1.json", 2, '{"id":2}'),
+                    ("movies/movies/_2.json", 1, '{"id":3}')]
