@@ -239,3 +239,19 @@ def test_archive_member_selection_and_value_order(spark):
     rows = sorted((r["member"], r["seq"], r["value"]) for r in compact_members(members, "movies").collect())
     assert rows == [("movies/movies/1.json", 1, '{"id":1}'), ("movies/movies/1.json", 2, '{"id":2}'),
                     ("movies/movies/_2.json", 1, '{"id":3}')]
+
+
+def test_unknown_fields_count_single_object_lines(spark):
+    from reelhouse.sources.landing import unknown_fields
+
+    # Made-up landing lines: two carry an unknown field (one of them badly typed), the rest are not single objects.
+    lines = spark.createDataFrame([
+        ("landing/movies.ndjson", 3, '{"id": 1, "extra": 2}'),
+        ("landing/movies.ndjson", 5, '{"id": "x", "extra": 3, "Id": 1}'),
+        ("landing/movies.ndjson", 7, '[{"extra": 1}]'),
+        ("landing/movies.ndjson", 9, '{"extra": 1} {"z": 1}'),
+        ("landing/series.ndjson", 1, '{"id": 1, "extra": 2, "seasons": []}'),
+    ], "path string, line_no bigint, value string")
+    got = sorted(tuple(r) for r in unknown_fields(lines).collect())
+    assert got == [("landing/movies.ndjson", "Id", 1, 5), ("landing/movies.ndjson", "extra", 2, 3),
+                   ("landing/series.ndjson", "extra", 1, 1)]
