@@ -156,3 +156,16 @@ def test_command_line_ingests_an_archive(spark, scratch):
         z.writestr(zipfile.ZipInfo("series/series/batch/"), b"")
     report = cli.main(["ingest", "--warehouse", os.path.join(scratch, "wh"), "--archive-dir", exports])
     assert report["movies"]["rows"] == 2 and report["series"]["rows"] == 1
+
+
+def test_fields_bind_by_name_whatever_the_key_order(spark, scratch):
+    from reelhouse.plans.movies import movie_genre_rows
+    from reelhouse.operators.dedup import newest_movies
+
+    # Made-up landing lines whose genre objects list their keys in different orders.
+    lake = _lake(spark, scratch)
+    lines = _lines(spark, '{"id": 1, "genres": [{"id": 7, "name": "Drama"}]}',
+                   '{"genres": [{"name": "Drama", "id": 7}], "id": 2}')
+    load_bronze(lake, lines, "movies", S.MOVIE_DOC, stamp=5)
+    rows = sorted(tuple(r) for r in movie_genre_rows(newest_movies(lake.read(BRONZE, "movies"))).collect())
+    assert rows == [(1, 7, "Drama"), (2, 7, "Drama")]
