@@ -1,5 +1,7 @@
 """One-pass replays and group-ordered streams against a literal merge-by-merge replay."""
 
+import os
+
 import pytest
 
 from reelhouse.plans import replay_jobs
@@ -23,3 +25,11 @@ CASES = [
 @pytest.mark.parametrize("job,brute", CASES, ids=[c[0].__name__ for c in CASES])
 def test_one_pass_equals_merge_by_merge(spark, small, job, brute):
     assert spark_rows(job(spark, small)) == brute(small)
+
+
+@pytest.mark.parametrize("job,brute", CASES, ids=[c[0].__name__ for c in CASES])
+def test_one_pass_equals_merge_by_merge_on_dirty_rows(spark, data_root, job, brute):
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no dirty table set")
+    assert spark_rows(job(spark, folder)) == brute(folder)
