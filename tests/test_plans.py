@@ -27,3 +27,20 @@ def test_core_jobs_stay_in_the_jvm(spark, small):
     for df in (movies.movies_curated_source(bronze), movies.movie_genre_rows(movies.newest_movies(bronze))):
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_top_per_genre_is_limited_before_the_shuffle(spark, small):
+    from reelhouse.plans.catalog_reports import top_per_genre
+
+    df = top_per_genre(read_input(spark, small, "movie_catalog"), read_input(spark, small, "movie_genre_links"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan
+
+
+def test_replay_joins_loads_without_a_shuffle_on_the_stamp(spark, small):
+    from reelhouse.plans.replay_jobs import visible_rows
+
+    bronze = read_input(spark, small, "movie_records")
+    epochs = bronze.select(bronze["_ingest_ts"].alias("stamp")).distinct().selectExpr("stamp", "1 AS _epoch")
+    plan = _plan(visible_rows(bronze, epochs))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
