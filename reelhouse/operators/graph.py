@@ -8,45 +8,56 @@ to keep lineage short and to survive lost executors.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.session import IterationStore
 
 
-def connected_components(incidence: DataFrame, group: str, node: str, max_rounds: int = 200) -> DataFrame:
-    """(node, component): the smallest node id reachable through shared groups.
+def linked_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``edges`` (a, b): the smallest node reachable from it.
 
-    Min-label propagation over the incidence: each round a group takes the
-    smallest label of its nodes and every node the smallest label of its
-    groups. Runs until no label changes.
+    Alternates two steps on the edge list. Seen from each node, its larger
+    neighbours, then its smaller ones, are linked to the smallest neighbour
+    instead. Paths shorten by a factor per round, so a chain of n links takes
+    about log n rounds. Ends when every node hangs on its component's smallest
+    node and the edges no longer change.
     """
-    store = IterationStore(incidence.sparkSession, "components")
-    inc = store.keep(incidence.select(F.col(group).alias("g"), F.col(node).alias("n")).distinct())
-    labels = store.keep(inc.select("n").distinct().select("n", F.col("n").alias("label")))
-    for _ in range(max_rounds):
-        per_group = inc.join(labels, "n").groupBy("g").agg(F.min("label").alias("gl"))
-        proposed = inc.join(per_group, "g").groupBy("n").agg(F.min("gl").alias("cand"))
-        new = labels.join(proposed, "n", "left").select(
-            "n", F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label"),
-            (F.col("cand") < F.col("label")).alias("_moved"),
-        )
-        new = store.keep(new)
-        moved = not new.where(F.col("_moved")).isEmpty()
-        labels = new.drop("_moved")
-        if not moved:
+    store = IterationStore(edges.sparkSession, "components")
+    up = store.keep(edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
+    mark = F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))
+    before = up.agg(F.count(F.lit(1)), mark).first()
+    while True:
+        both = up.where("u != v").select("u", "v").union(up.where("u != v").select("v", "u"))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(least, "u").select(F.explode(F.array(
+            F.struct(F.greatest("v", "m").alias("u"), F.least("v", "m").alias("v")),
+            F.struct("u", F.col("m").alias("v")))).alias("e")).select("e.u", "e.v").where("u != v").distinct()
+        up = store.keep(small)
+        now = up.agg(F.count(F.lit(1)), mark).first()
+        if now == before:
             break
-    return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
+        before = now
+    nodes = edges.select("a").union(edges.select("b")).distinct().withColumnRenamed("a", "node")
+    return nodes.join(up.select(F.col("u").alias("node"), "v"), "node", "left").select(
+        "node", F.coalesce("v", "node").alias("component"))
 
 
-# The per-step rank vector is broadcast only when it has at most this many
-# nodes (about 16 bytes each); larger graphs join it by shuffle instead.
-BROADCAST_NODES = 2_000_000
+def connected_components(incidence: DataFrame, group: str, node: str) -> DataFrame:
+    """(node, component): the smallest node id reachable through shared groups."""
+    inc = incidence.select(F.col(group).alias("g"), F.col(node).alias("a")).distinct()
+    # Each group's members hang on its smallest one: k links for k members.
+    edges = inc.join(inc.groupBy("g").agg(F.min("a").alias("b")), "g").select("a", "b")
+    return linked_components(edges).withColumnRenamed("node", node)
 
 
 def weighted_pagerank(
     incidence: DataFrame, group: str, node: str, damping: float = 0.85, tol: float = 1e-8,
-    max_rounds: int = 500, check_every: int = 10, broadcast_nodes: int = BROADCAST_NODES,
+    check_every: int = 10,
 ) -> DataFrame:
     """PageRank on the co-membership graph: w(a, b) = groups holding both a and b.
 
@@ -74,7 +85,6 @@ def weighted_pagerank(
     total = inc.select("n").distinct().count()
     if total == 0:
         return spark.createDataFrame([], f"{node} bigint, rank_score double")
-    small = weight.count() <= broadcast_nodes
     base = (1.0 - damping) / total
     # Chebyshev iteration for (I - d M) r = base on linked nodes. M = W D^-1
     # with W symmetric is similar to a symmetric matrix, so the spectrum of
@@ -86,11 +96,11 @@ def weighted_pagerank(
     state = weight.select("n", "W", F.lit(0.0).alias("r"), F.lit(base).alias("res"),
                           F.lit(base / theta).alias("step"))
     by_group = Window.partitionBy("g")
-    for i in range(1, max_rounds + 1):
+    for i in count(1):
         # M applied to the step: inflow(a) = sum over a's groups of S(m) - x(a), x = step / W.
         # The node state rides along the link rows and back, so each step
         # reads the previous state once and plans grow linearly.
-        per_link = links.join(F.broadcast(state) if small else state, "n").withColumn(
+        per_link = links.join(state, "n").withColumn(
             "x", F.col("step") / F.col("W")).withColumn("S", F.sum("x").over(by_group))
         moved = per_link.groupBy("n").agg(
             F.sum(F.col("S") - F.col("x")).alias("m_step"), F.first("W").alias("W"), F.first("r").alias("r"),
