@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 
 from reelhouse.session import new_run_dir, read_input
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Keep the state on disk, and don't reserve disk space ahead: each partition has a store of its own, most of them small.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalised(text: Column) -> Column:
@@ -41,17 +44,19 @@ def _absorb(spark: SparkSession, folder: str) -> DataFrame:
     """Run the stream over all arrivals that it has not seen; returns the state, one row per digest."""
     arrivals = spark.readStream.schema(spark.read.parquet(f"{folder}/arrivals").schema).parquet(f"{folder}/arrivals")
     groups = arrivals.groupBy("digest").agg(F.max(F.struct("doc_id", "at")).alias("stays"), F.count(F.lit(1)).alias("n"))
-    before = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {k: spark.conf.get(k, None) for k in STATE_STORE}
+    for k, v in STATE_STORE.items():
+        spark.conf.set(k, v)
     try:
         query = (groups.writeStream.outputMode("update").format("noop")
                  .option("checkpointLocation", f"{folder}/state").trigger(availableNow=True).start())
         query.awaitTermination()
     finally:
-        if before is None:
-            spark.conf.unset(STATE_STORE)
-        else:
-            spark.conf.set(STATE_STORE, before)
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
     state = spark.read.format("statestore").load(f"{folder}/state")
     kept, counted = state.schema["value"].dataType.names[:2]
     return state.select("key.digest", F.col(f"value.{kept}").alias("stays"), F.col(f"value.{counted}").alias("n"))
