@@ -14,10 +14,10 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-#: Words whose ids a worker keeps before it starts afresh; about 150 bytes each.
-KEPT_WORDS = 1_000_000
-#: A single space between two visible characters. Runs of white space stay inside a piece.
-BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
+#: Words whose ids a worker keeps, about 200 bytes each. Words met later are encoded anew each time.
+KEPT_WORDS = 2_000_000
+#: The space before a word. Other white space stays with the piece before it.
+BETWEEN_WORDS = re.compile(r" (?=\S)")
 
 _loaded: dict[str, WordTokenizer] = {}
 
@@ -35,23 +35,26 @@ class WordTokenizer:
         self.first: dict[str, bytes] = {}  # pieces that open a text
         self.later: dict[str, bytes] = {}  # pieces that follow a space
 
-    def _learn(self, known: dict[str, bytes], pieces: set[str], lead: str) -> None:
+    def _learn(self, known: dict[str, bytes], pieces: set[str], lead: str) -> list[str]:
+        """Encode the pieces that aren't known; returns those that won't be kept."""
         new = [p for p in pieces if p not in known]
-        if len(known) + len(new) > self.kept_words:
-            known.clear()
-            new = list(pieces)
+        room = max(0, self.kept_words - len(known))
         for i in range(0, len(new), 50_000):
             part = new[i:i + 50_000]
             encoded = self.tokenizer.encode_batch_fast([lead + p for p in part], add_special_tokens=False)
             known.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(part, encoded))
+        return new[room:]
 
     def encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
         """The ids of each text as unsigned 32-bit integers; a null text counts as empty."""
         split = [BETWEEN_WORDS.split(t or "") for t in texts]
-        self._learn(self.first, {s[0] for s in split}, "")
-        self._learn(self.later, set().union(*(s[1:] for s in split)), " ")
-        first, later = self.first, self.later.__getitem__
-        return [np.frombuffer(first[s[0]] + b"".join(map(later, s[1:])), "<u4") for s in split]
+        first, later = self.first, self.later
+        passing = (self._learn(first, {s[0] for s in split}, ""), self._learn(later, set().union(*(s[1:] for s in split)), " "))
+        ids = [np.frombuffer(first[s[0]] + b"".join(map(later.__getitem__, s[1:])), "<u4") for s in split]
+        for known, pieces in zip((first, later), passing):
+            for p in pieces:
+                del known[p]
+        return ids
 
 
 def tokenizer(path: str) -> WordTokenizer:
