@@ -59,26 +59,28 @@ def likeness(one: Column, other: Column) -> Column:
     return F.size(same) / F.lit(float(SKETCHES))
 
 
-def with_next(rows: DataFrame, order: str, columns: list[str]) -> DataFrame:
-    """``rows`` with ``next``: a struct of ``columns`` of the row that follows by ``order``; after the last comes the first.
+def with_next(rows: DataFrame) -> DataFrame:
+    """``rows`` (doc_id, text) with their fingerprint and ``next``: text and fingerprint of the row that follows by doc_id.
 
-    Rows are dealt into ranges of ``order`` and sorted within each; only the
-    first row of each range is passed on to the range before. Ties follow the
-    order of ``columns``; nulls come first.
+    Rows are dealt into ranges of doc_id and sorted within each; only the first
+    row of each range is passed on to the range before, and the very first one
+    follows the last. Nulls come first, and ties follow the text.
     """
-    spark = rows.sparkSession
-    ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bounds = sorted(set(rows.approxQuantile(order, [i / ranges for i in range(1, ranges)], 0.1 / ranges)))
-    above = F.filter(F.array(*[F.lit(int(b)) for b in bounds]), lambda b: b < F.col(order)) if bounds else F.array()
-    rows = rows.withColumn("_range", F.coalesce(F.when(F.col(order).isNotNull(), F.size(above)), F.lit(0)))
-    passed = F.struct(*columns)
-    within = Window.partitionBy("_range").orderBy(F.col(order).asc_nulls_first(), *columns)
-    heads = rows.groupBy("_range").agg(F.min(F.struct(order, *[c for c in columns if c != order])).alias("head"))
-    # One row per range.
-    by_range = Window.orderBy("_range")
-    heads = heads.select("_range", F.coalesce(F.lead("head").over(by_range), F.first("head").over(by_range)).alias("_head"))
-    return (rows.withColumn("next", F.lead(passed).over(within)).join(heads, "_range")
-            .withColumn("next", F.coalesce("next", F.struct(*[F.col(f"_head.{c}").alias(c) for c in columns]))).drop("_range", "_head"))
+    ranges = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bounds = sorted(set(rows.approxQuantile("doc_id", [i / ranges for i in range(1, ranges)], 0.1 / ranges)))
+    above = F.size(F.filter(F.array(*[F.lit(int(b)) for b in bounds]), lambda b: b < F.col("doc_id"))) if bounds else F.lit(0)
+    rows = rows.withColumn("_range", F.when(F.col("doc_id").isNull(), 0).otherwise(above))
+    # One row per range: its smallest id, then that row's text.
+    least = rows.groupBy("_range").agg(F.min(F.struct(F.col("doc_id").isNotNull(), "doc_id")).alias("least")).select(
+        F.col("_range").alias("_of"), F.col("least.doc_id").alias("_least"))
+    heads = (rows.join(least, (F.col("_range") == F.col("_of")) & F.col("doc_id").eqNullSafe(F.col("_least")))
+             .groupBy("_range").agg(F.min("text").alias("text")).withColumn("fingerprint", fingerprint(F.col("text"))))
+    passed, by_range = F.struct("text", "fingerprint"), Window.orderBy("_range")
+    heads = heads.select("_range", F.coalesce(F.lead(passed).over(by_range), F.first(passed).over(
+        by_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("_head"))
+    within = Window.partitionBy("_range").orderBy(F.col("doc_id").asc_nulls_first(), "text")
+    return (rows.withColumn("fingerprint", fingerprint(F.col("text"))).withColumn("next", F.lead(passed).over(within))
+            .join(heads, "_range").withColumn("next", F.coalesce("next", "_head")).drop("_range", "_head"))
 
 
 def edited_fingerprints(documents: DataFrame) -> DataFrame:
@@ -89,10 +91,9 @@ def edited_fingerprints(documents: DataFrame) -> DataFrame:
     count as empty.
     """
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = rows.withColumn("fingerprint", fingerprint(F.col("text")))
     n = F.char_length("text")
     half = F.floor(n / 2).cast("int")
-    edited = with_next(rows, "doc_id", ["text", "fingerprint"]).select(
+    edited = with_next(rows).select(
         "doc_id", n.cast("long").alias("n_chars"), "fingerprint", F.col("next.fingerprint").alias("_next"),
         F.concat(F.substr("text", F.lit(1), n - half), F.substr(F.col("next.text"), F.lit(1), half)).alias("edited"))
     return edited.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint",

@@ -33,18 +33,15 @@ def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     padded[:n] = values
     grid[:, :BLOCK] = padded.reshape(blocks, BLOCK)
     width = np.frexp(grid.astype(np.float64))[1].astype(np.int8)
-    place = np.arange(grid.shape[1], dtype=np.int16)
     best = np.full(grid.shape, 13, np.int8)
-    for selector in range(12, -1, -1):
-        count = int(COUNTS[selector])
-        small = width <= 60 // count
-        small[:, BLOCK:] = True
-        # Distance to the next number that is too wide.
-        stop = np.minimum.accumulate(np.where(small, np.int16(32767), place)[:, ::-1], axis=1)[:, ::-1]
-        fits = stop - place >= count
-        if not fits[:, :BLOCK].any():
-            break
-        best[fits] = selector
+    widest = width[:, :BLOCK].copy()  # over the next numbers, one more at a time
+    for count in range(2, 61):
+        np.maximum(widest, width[:, count - 1:BLOCK + count - 1], out=widest)
+        if count in COUNTS:
+            fits = widest <= 60 // count
+            if not fits.any():
+                break
+            best[:, :BLOCK][fits] = int(np.flatnonzero(COUNTS == count)[0])
     # All blocks advance together, one word a step.
     starts = np.zeros(grid.shape, bool)
     at, row = np.zeros(blocks, np.int64), np.arange(blocks)
