@@ -19,6 +19,8 @@ from reelhouse.session import read_input
 SKETCHES = 64
 #: Distinct k-mers, the least by hash, whose occurrences the sketches choose from.
 KMERS = 64
+#: Bits of a rank that hold an occurrence's place.
+PLACES = (1 << 24) - 1
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -44,11 +46,17 @@ def fingerprint(text: Column) -> Column:
             lambda numbered: F.array_join(F.transform(F.sequence(F.lit(1), F.lit(SKETCHES)), lambda s: sketch(numbered, s)), "")))
 
     def sketch(numbered: Column, seed: Column) -> Column:
-        ranked = F.transform(numbered, lambda x: F.struct(F.xxhash64(seed, x["k"], x["nth"]).alias("rank"), x["at"].alias("at"), x["k"].alias("k")))
-        return _let(ranked, lambda r: _let(F.array_min(r), lambda one: _let(
-            F.array_min(F.filter(r, lambda x: x["rank"] > one["rank"])), lambda two: F.right(F.lpad(F.hex(
-                F.when(two["at"] < one["at"], F.xxhash64(two["k"], one["k"])).otherwise(F.xxhash64(one["k"], two["k"]))),
-                8, "0"), F.lit(8)))))
+        # A rank's low bits tell which occurrence it belongs to.
+        ranks = F.transform(numbered, lambda x, i: F.xxhash64(seed, x["k"], x["nth"]).bitwiseAND(~PLACES).bitwiseOR(i.cast("bigint")))
+        return _let(ranks, lambda r: _let(F.array_min(r), lambda one: _let(
+            F.array_min(F.filter(r, lambda x: x > one)), lambda two: in_order(occurrence(numbered, one), occurrence(numbered, two)))))
+
+    def occurrence(numbered: Column, rank: Column) -> Column:
+        return F.get(numbered, rank.bitwiseAND(PLACES).cast("int"))
+
+    def in_order(one: Column, two: Column) -> Column:
+        pair = F.when(two["at"] < one["at"], F.xxhash64(two["k"], one["k"])).otherwise(F.xxhash64(one["k"], two["k"]))
+        return F.right(F.lpad(F.hex(pair), 8, "0"), F.lit(8))
 
     return _let(F.split(F.coalesce(text, F.lit("")), " "), of_words)
 
