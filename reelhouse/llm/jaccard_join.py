@@ -130,7 +130,7 @@ def _hang(linked: np.ndarray) -> np.ndarray:
 
 
 def _likely_links(rows: list[tuple]) -> list[tuple]:
-    """(task, node, sampled) of one task -> a few links that keep likely partners connected."""
+    """(task, node, sampled, block) of one task -> a few links that keep likely partners connected."""
     if len(rows) < 2:
         return []
     tokens = np.frombuffer(b"".join(r[2] for r in rows), "<u4").reshape(-1, SAMPLED)
@@ -139,7 +139,16 @@ def _likely_links(rows: list[tuple]) -> list[tuple]:
     same = np.zeros((len(rows), len(rows)), np.int16)
     for j in range(SAMPLED):
         same += tokens[:, j, None] == tokens[None, :, j]
-    return [(rows[i][1], rows[r][1]) for i, r in enumerate(_hang(same >= LIKELY * SAMPLED)) if i != r]
+    return _new_links(rows, same >= LIKELY * SAMPLED)
+
+
+def _new_links(rows: list[tuple], near: np.ndarray) -> list[tuple]:
+    """Links that join what is connected. Between two blocks one link joins what each block's own task has joined."""
+    block = np.array([r[3] for r in rows])
+    top = np.arange(len(rows))
+    if len(set(block.tolist())) > 1:
+        top = _hang(near & (block[:, None] == block[None, :]))
+    return [(rows[i][1], rows[r][1]) for i, r in enumerate(_hang(near)) if i != r and top[i] == i]
 
 
 def _exact_links(rows: list[tuple]) -> list[tuple]:
@@ -208,7 +217,7 @@ def near_duplicates(documents: DataFrame, runs: int = RUNS) -> DataFrame:
         buckets = buckets.unionByName(more)
 
     pair = pa.schema([("a", pa.binary()), ("b", pa.binary())])
-    likely = (_in_blocks(buckets, "path").join(sets.select("node", "sampled"), "node").select("task", "node", "sampled")
+    likely = (_in_blocks(buckets, "path").join(sets.select("node", "sampled"), "node").select("task", "node", "sampled", "block")
               .repartition("task").sortWithinPartitions("task", "node")
               .mapInArrow(_per_task(_likely_links, pair), "a binary, b binary"))
     groups = linked_components(store.keep(likely.distinct()))
