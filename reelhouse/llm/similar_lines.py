@@ -80,11 +80,11 @@ def similar_lines(documents: DataFrame) -> DataFrame:
     ranks = rarity_ranks(distinct)
     sets = distinct.select("id", word_set(F.col("line"), ranks).alias("words")).where(F.size("words") > 0)
 
-    # Each word flips one bit, so two checksums differ in no more bits than the sets differ in words.
-    bits = F.expr("aggregate(words, 0L, (x, w) -> x ^ shiftleft(1L, cast(pmod(w, 64) as int)))")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    index = _prefixes(sets.withColumn("bits", bits)).select("word", "id", "n", "at", "bits").repartition(parts, "word")
-    differ = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))
+    # Each word flips one of 256 bits, so two checksums differ in no more bits than the sets differ in words.
+    bits = F.expr("""aggregate(words, array(0L, 0L, 0L, 0L), (x, w) ->
+        transform(x, (b, i) -> if(i = pmod(w, 4), b ^ shiftleft(1L, cast(pmod(shiftright(w, 2), 64) as int)), b)))""")
+    index = store.keep(_prefixes(sets.withColumn("bits", bits)).select("word", "id", "n", "at", *[F.get("bits", F.lit(i)).alias(f"b{i}") for i in range(4)]))
+    differ = sum((F.bit_count(F.col(f"a.b{i}").bitwiseXOR(F.col(f"b.b{i}"))) for i in range(4)), F.lit(0))
     near = (index.alias("a").join(index.alias("b"), (F.col("a.word") == F.col("b.word")) & (F.col("a.id") != F.col("b.id")) & _may_match("a", "b")
                                   & (differ <= (F.col("a.n") + F.col("b.n")) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-6), "left_semi")
             .select("id").distinct())
