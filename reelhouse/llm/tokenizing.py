@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 
@@ -32,18 +33,23 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.kept_words = kept_words
+        self.marks = {m: np.array(self.tokenizer.encode(m, add_special_tokens=False).ids, "<u4").tobytes() for m in ".,"}
         self.first: dict[str, bytes] = {}  # pieces that open a text
         self.later: dict[str, bytes] = {}  # pieces that follow a space
 
     def _learn(self, known: dict[str, bytes], pieces: set[str], lead: str) -> list[str]:
         """Encode the pieces that aren't known; returns those that won't be kept."""
         new = [p for p in pieces if p not in known]
+        # A stop or comma behind a letter is always encoded apart, so "word." needs only "word".
+        marked = [p for p in new if p[-1:] in self.marks and p[-2:-1].isascii() and p[-2:-1].isalpha()]
+        whole = set(new).difference(marked)
+        whole.update(p[:-1] for p in marked if p[:-1] not in known)
         room = max(0, self.kept_words - len(known))
-        for i in range(0, len(new), 50_000):
-            part = new[i:i + 50_000]
+        for part in batched(whole, 50_000):
             encoded = self.tokenizer.encode_batch_fast([lead + p for p in part], add_special_tokens=False)
             known.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(part, encoded))
-        return new[room:]
+        known.update((p, known[p[:-1]] + self.marks[p[-1]]) for p in marked)
+        return [*whole, *marked][room:]
 
     def encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
         """The ids of each text as unsigned 32-bit integers; a null text counts as empty."""
