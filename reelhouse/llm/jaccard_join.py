@@ -33,9 +33,9 @@ SAMPLED = 64
 BRANCHES = 2
 RUNS = 4
 #: Sets compared in one block. A bucket above this size is split again.
-BLOCK = 256
+BLOCK = 512
 #: Splits of a bucket. Sets still together after these are alike, and are compared block by block.
-DEPTH = 3
+DEPTH = 2
 #: Sampled agreement from which two sets are compared exactly: five standard errors below the similarity.
 LIKELY = 0.55
 
