@@ -77,6 +77,11 @@ def _make_checker(spec):
     return problem
 
 
+def trimmed(value: Column | str) -> Column:
+    """The text without surrounding white space of any kind, the same that Python's strip() removes."""
+    return F.regexp_replace(value, r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$", "")
+
+
 def line_problem(schema: T.StructType):
     """A column function giving the first reason a line is rejected, or NULL when accepted."""
     check = _make_checker(type_spec(schema))

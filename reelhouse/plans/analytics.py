@@ -12,28 +12,11 @@ from reelhouse.operators.ranking import global_row_number
 from reelhouse.plans.catalog_reports import NEWEST_KEYED_MOVIES_SQL
 from reelhouse.session import read_input
 
-# Groups whose sketch estimate is at most this many ids are counted exactly.
-EXACT_BELOW = 2_000
 
-
-def distinct_ids_per_language(bronze: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct non-NULL movie ids per original language, estimated with HyperLogLog++.
-
-    Small groups, where a sketch's relative error is most visible, are
-    recounted exactly from the (language, id) pairs of just those groups.
-    """
-    pairs = bronze.select("original_language", "id")
-    approx = pairs.groupBy("original_language").agg(F.approx_count_distinct("id", rsd).alias("approx_ids"))
-    small = approx.where(F.col("approx_ids") <= EXACT_BELOW).select("original_language")
-    exact = (
-        pairs.where(F.col("id").isNotNull())
-        .join(small, pairs["original_language"].eqNullSafe(small["original_language"]), "left_semi")
-        .distinct()
-        .groupBy("original_language").agg(F.count(F.lit(1)).alias("exact_ids"))
-    )
-    return approx.join(exact, approx["original_language"].eqNullSafe(exact["original_language"]), "left").select(
-        approx["original_language"], F.coalesce(F.col("exact_ids"), F.col("approx_ids")).cast("bigint").alias("approx_ids")
-    )
+def distinct_ids_per_language(bronze: DataFrame) -> DataFrame:
+    """Distinct non-NULL movie ids per original language, from one HyperLogLog sketch each (about 1% error at most)."""
+    return bronze.groupBy("original_language").agg(
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("id", 14)), F.lit(0)).cast("bigint").alias("approx_ids"))
 
 
 def approx_distinct_ids_per_language(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -142,14 +125,22 @@ FROM n WHERE popularity IS NOT NULL
 
 
 def stratified_sample(catalog: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
-    """A reproducible sample with the same ``fraction`` in every original language.
+    """A reproducible sample with the same ``fraction`` of every original language, rounded up to whole rows.
 
-    Membership is a hash of (seed, movie id, title) compared with the
-    fraction, so the same rows are drawn on any cluster, partitioning or rerun,
-    and each language keeps close to ``fraction`` of its rows.
+    Each language gives its rows with the smallest hashes. Where to cut follows
+    from counts per language and range of hashes, so only the range that the
+    cut falls into is sorted, however large a language is.
     """
-    bucket = F.pmod(F.xxhash64(F.lit(seed), "movie_id", "localized_title", "as_of"), F.lit(1_000_000))
-    return catalog.where(bucket < F.lit(int(fraction * 1_000_000)))
+    w = Window.partitionBy("_language").orderBy("_range")
+    hashed = catalog.withColumn("_hash", F.xxhash64(F.lit(seed), "movie_id", "localized_title", "as_of")).withColumn(
+        "_range", F.pmod("_hash", F.lit(4096)))
+    counts = hashed.groupBy(F.col("movie_original_language").alias("_language"), F.col("_range").alias("_r")).agg(F.count(F.lit(1)).alias("_n"))
+    counts = counts.withColumnRenamed("_r", "_range")
+    cuts = counts.select("_language", F.col("_range").alias("_of"), (F.sum("_n").over(w) - F.col("_n")).alias("_before"),
+                         F.ceil(F.sum("_n").over(Window.partitionBy("_language")) * F.lit(fraction)).alias("_quota")).where("_before < _quota")
+    near = hashed.join(cuts, F.col("movie_original_language").eqNullSafe(F.col("_language")) & (F.col("_range") == F.col("_of")))
+    place = F.row_number().over(Window.partitionBy("_language", "_range").orderBy("_hash", *catalog.columns))
+    return near.withColumn("_place", place).where("_before + _place <= _quota").select(*catalog.columns)
 
 
 def stratified_movie_sample(spark: SparkSession, sf_dir: str) -> DataFrame:

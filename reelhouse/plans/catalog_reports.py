@@ -180,7 +180,7 @@ def as_of_audit(catalog: DataFrame, bronze: DataFrame) -> DataFrame:
     from reelhouse.functions import micros_to_wall_time
 
     walls = bronze.select(micros_to_wall_time("_ingest_ts").alias("_w")).distinct()
-    newest = walls.agg(F.max("_w")).first()[0]
+    newest = walls.agg(F.max("_w").cast("string")).first()[0]  # as text, which no time zone shifts
     orphan = catalog.join(walls, catalog["as_of"] == walls["_w"], "left_anti")
     future = F.lit(True) if newest is None else (F.col("as_of") > F.lit(newest).cast("timestamp_ntz"))
     return orphan.select(
@@ -348,7 +348,7 @@ def episode_consistency(newest: DataFrame) -> DataFrame:
     rows = newest.select(
         F.col("id").alias("series_id"),
         F.col("number_of_seasons").alias("reported_seasons"),
-        F.coalesce(F.size(kept), F.lit(0)).cast("bigint").alias("counted_seasons"),
+        F.greatest(F.coalesce(F.size(kept), F.lit(0)), F.lit(0)).cast("bigint").alias("counted_seasons"),
         F.col("number_of_episodes").alias("reported_episodes"),
         F.coalesce(
             F.aggregate(kept, F.lit(0).cast("bigint"), lambda acc, x: acc + F.coalesce(x["episode_count"], F.lit(0))),

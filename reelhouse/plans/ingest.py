@@ -6,6 +6,8 @@ All jobs read the landing lines as (path, line_no, value) and the archive as
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,20 +94,14 @@ def reload_bronze_overwrite(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def load_inferred(lake: Lakehouse, lines: DataFrame, table: str, infer_rows: int = INFER_ROWS,
-                  stamp: int | None = None) -> DataFrame:
+                  stamp: int | None = None, write_mode: str = "append") -> DataFrame:
     """Load lines with a schema inferred from their first ``infer_rows`` lines.
 
-    Fields first seen after the prefix are dropped and a later value that
-    doesn't fit the inferred type fails the load, as with any prefix-inferred
-    schema. Prefer the declared-schema loads for the catalogue datasets.
+    Later lines with other fields, or with values of another type, go to the
+    table's quarantine. Prefer the declared schemas for the catalogue datasets.
     """
-    schema = landing.infer_schema(lake.spark, lines, infer_rows, f"{lake.root}/_prefix-{table}")
-    stamp = clock_stamp() if stamp is None else stamp
-    rows = landing.parse_accepted(lines.where(F.trim(F.col("value")) != F.lit("")), schema, stamp)
-    lake.ensure_namespace(BRONZE)
-    if not lake.exists(BRONZE, table):
-        lake.declare(BRONZE, table, rows.schema)
-    lake.append(BRONZE, table, rows)
+    schema = landing.infer_schema(lake.spark, lines, infer_rows, f"{lake.root}/_prefix-{table}-{uuid.uuid4().hex[:12]}")
+    load_bronze(lake, lines, table, schema, write_mode=write_mode, stamp=stamp, closed=True)
     return lake.read(BRONZE, table)
 
 
@@ -176,14 +172,3 @@ def ingest_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
     lake = _lake(spark, "ingest-archive")
     counts = ingest(lake, read_input(spark, sf_dir, "archive_members"))
     return spark.createDataFrame(counts, "dataset string, rows_loaded bigint, ingest_ts bigint")
-
-
-# -- reference SQL -------------------------------------------------------------------
-
-COMPACT_SELECTED_MEMBERS_SQL = """
-SELECT CASE WHEN regexp_full_match(member, 'movies/movies/[^/]+\\.json') THEN 'movies' ELSE 'series' END AS dataset,
-       member
-FROM archive_members
-WHERE content IS NOT NULL
-  AND (regexp_full_match(member, 'movies/movies/[^/]+\\.json') OR regexp_full_match(member, 'series/series/[^/]+\\.json'))
-"""

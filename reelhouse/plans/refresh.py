@@ -201,6 +201,11 @@ def user_queries(sql_dir: str | None, layer: str) -> list[tuple[str, str]]:
     return out
 
 
+#: Tables that the refresh or the loads write themselves.
+BUILT_IN = {"movies", "series", "movies_curated", "movies_genres", "series_curated", "series_genres", "series_seasons",
+            "movies_details", "series_details"}
+
+
 def run_user_queries(lake: Lakehouse, layer: str, sql_dir: str | None, after_write) -> list[str]:
     """Run each user SELECT of a layer and save it as its own table of that layer.
 
@@ -210,7 +215,11 @@ def run_user_queries(lake: Lakehouse, layer: str, sql_dir: str | None, after_wri
     names = {k: f"`{lake.namespace(k)}`" for k in (BRONZE, SILVER, GOLD)}
     made = []
     for table, text in user_queries(sql_dir, layer):
-        lake.rebuild(layer, table, lake.spark.sql(text.format(**names)))
+        if table in BUILT_IN:
+            raise ValueError(f"{table}.sql would overwrite a built-in table; give the file another name")
+        for k, v in names.items():
+            text = text.replace(f"{{{k}}}", v)
+        lake.rebuild(layer, table, lake.spark.sql(text))
         after_write(table)
         made.append(table)
     return made

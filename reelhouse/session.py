@@ -62,6 +62,12 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return d
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on the storage that ``path`` names."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def run_prefix(run_dir: str) -> str:
     """A catalog-name prefix unique to one run folder."""
     return "r" + run_dir.rstrip("/").rsplit("-", 1)[-1] + "_"

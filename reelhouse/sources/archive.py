@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.json_lines import json_values
+from reelhouse.session import path_exists
 
 DATASETS = ("movies", "series")
 MEMBER_PATTERN = r"^{d}/{d}/[^/]+\.json$"
@@ -50,36 +51,30 @@ def landing_path(root: str, dataset: str) -> str:
 
 
 def write_landing(lines: DataFrame, root: str, dataset: str) -> str:
-    """Publish NDJSON lines as a new complete version of ``landing/<dataset>.ndjson``.
+    """Publish NDJSON lines as ``landing/<dataset>.ndjson``, a folder that any text reader takes.
 
-    Lines are written in (member, seq) order. Readers take the newest version
-    holding Spark's _SUCCESS marker, so a failed write replaces nothing.
+    Lines are written in (member, seq) order beside the target and moved there
+    once complete, so a failed write replaces nothing. What was there is kept
+    under a hidden name.
     """
-    target = f"{landing_path(root, dataset)}/v{time.time_ns() // 1000:020d}-{uuid.uuid4().hex[:8]}"
-    lines.repartitionByRange("member", "seq").sortWithinPartitions("member", "seq").select("value").write.text(target)
+    spark, target = lines.sparkSession, landing_path(root, dataset)
+    folder, name = target.rsplit("/", 1)
+    version = f"{time.time_ns() // 1000:020d}-{uuid.uuid4().hex[:8]}"
+    lines.repartitionByRange("member", "seq").sortWithinPartitions("member", "seq").select("value").write.text(f"{folder}/.new-{version}")
+    to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = to_path(target).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(to_path(target)):
+        fs.rename(to_path(target), to_path(f"{folder}/.{name}-until-{version}"))
+    if not fs.rename(to_path(f"{folder}/.new-{version}"), to_path(target)):
+        raise OSError(f"could not publish {target}")
     return target
 
 
-def newest_landing(spark: SparkSession, root: str, dataset: str) -> str | None:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    base = jvm.org.apache.hadoop.fs.Path(landing_path(root, dataset))
-    fs = base.getFileSystem(conf)
-    if not fs.exists(base):
-        return None
-    done = [
-        st.getPath().toString() for st in fs.listStatus(base)
-        if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-    ]
-    return sorted(done, key=lambda s: s.rsplit("/", 1)[-1])[-1] if done else None
-
-
 def read_landing(spark: SparkSession, root: str, dataset: str) -> DataFrame:
-    """The newest landing version as (path, line_no, value); line numbers keep file order, with gaps."""
-    where = newest_landing(spark, root, dataset)
-    if where is None:
+    """The landing lines as (path, line_no, value); line numbers keep file order, with gaps."""
+    if not path_exists(spark, landing_path(root, dataset)):
         return spark.createDataFrame([], "path string, line_no bigint, value string")
-    return spark.read.text(where).select(
+    return spark.read.text(landing_path(root, dataset)).select(
         F.lit(f"landing/{dataset}.ndjson").alias("path"),
         F.monotonically_increasing_id().alias("line_no"),
         "value",

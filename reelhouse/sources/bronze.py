@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelhouse import schemas as S
-from reelhouse.functions.json_lines import line_problem
+from reelhouse.functions.json_lines import line_problem, trimmed
 from reelhouse.sources.landing import parse_accepted
 from reelhouse.sources.tables import BRONZE, Lakehouse, conform
 
@@ -53,20 +53,24 @@ def load_bronze(
     write_mode: str = "append",
     stamp: int | None = None,
     strict: bool = False,
+    closed: bool = False,
 ) -> LoadResult:
     """Load landing lines (path, line_no, value) into ``bronze.<table_name>``.
 
     Blank lines are skipped. With ``strict`` any rejected line fails the load
     before anything is written; otherwise rejected lines are appended to
     ``bronze.<table_name>_quarantine``. ``write_mode`` is ``append`` or
-    ``overwrite`` (all rows replaced, the table definition kept).
+    ``overwrite`` (all rows replaced, the table definition kept). ``closed``
+    rejects lines with fields that ``schema`` lacks instead of ignoring those.
     """
     if write_mode not in WRITE_MODES:
         raise ValueError(f"write_mode must be one of {WRITE_MODES}, not {write_mode!r}")
     stamp = clock_stamp() if stamp is None else int(stamp)
+    extra = F.array_except(F.json_object_keys(trimmed("value")), F.array(*[F.lit(f) for f in schema.fieldNames()]))
+    unknown = F.when(F.lit(closed) & (F.size(extra) > 0), "unknown_field")
     checked = (
-        lines.where(F.trim(F.col("value")) != F.lit(""))
-        .withColumn("reason", line_problem(schema)(F.col("value")))
+        lines.where(trimmed("value") != F.lit(""))
+        .withColumn("reason", F.coalesce(line_problem(schema)(F.col("value")), unknown))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     bad = checked.where(F.col("reason").isNotNull())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelhouse import schemas as S
-from reelhouse.functions.json_lines import BLANK, line_problem
+from reelhouse.functions.json_lines import BLANK, line_problem, trimmed
 
 LANDING_PATHS = {"movies": "landing/movies.ndjson", "series": "landing/series.ndjson"}
 PATH_DATASET = {v: k for k, v in LANDING_PATHS.items()}
@@ -44,7 +44,7 @@ def unknown_fields(lines: DataFrame) -> DataFrame:
         F.col("reason").isNull() | (F.col("reason") == F.lit("type_mismatch"))
     )
     keys = checked.select(
-        "path", "line_no", F.explode(F.array_distinct(F.json_object_keys(F.trim(F.col("value"))))).alias("field")
+        "path", "line_no", F.explode(F.array_distinct(F.json_object_keys(trimmed("value")))).alias("field")
     )
     known = F.when(
         F.col("path") == F.lit(LANDING_PATHS["movies"]), F.lit(S.MOVIE_DOC.fieldNames())
@@ -68,14 +68,14 @@ def scan_ndjson(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
 
 def parse_accepted(lines: DataFrame, schema: T.StructType, stamp: int) -> DataFrame:
     """Accepted lines read by field name into ``schema`` plus ``_ingest_ts``."""
-    doc = F.from_json(F.trim(F.col("value")), schema, {"mode": "FAILFAST"})
+    doc = F.from_json(trimmed("value"), schema, {"mode": "FAILFAST"})
     parsed = lines.select(doc.alias("_doc")).select(*[F.col("_doc").getField(f.name).alias(f.name) for f in schema.fields])
     return stamp_ingest(parsed, stamp)
 
 
 def first_lines(lines: DataFrame, n: int) -> DataFrame:
     """The first ``n`` non-blank lines in line order (a top-n, not a sort of everything)."""
-    return lines.where(F.trim(F.col("value")) != F.lit("")).orderBy("line_no").limit(n)
+    return lines.where(trimmed("value") != F.lit("")).orderBy("line_no").limit(n)
 
 
 def infer_schema(spark: SparkSession, lines: DataFrame, n: int, scratch: str) -> T.StructType:

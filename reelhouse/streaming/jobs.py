@@ -1,13 +1,13 @@
 """Streaming jobs: bronze read as a stream, kept current micro-batch by micro-batch.
 
 Sources are Parquet folders read with Structured Streaming. Each job keeps
-its progress in a checkpoint folder and writes through an exactly-once sink,
-so a restart after a stop neither loses nor repeats input. The registered
+its progress in a checkpoint folder and stores micro-batches so that one that
+runs again replaces itself: a restart neither loses nor repeats input. The registered
 queries run each stream to the end of the available input
 (``availableNow``) and return the result table.
 
-Inside a micro-batch the load groups (rows sharing one ``_ingest_ts``) are
-applied in ascending stamp order, as separate merges would apply them, using
+Loads (rows sharing one ``_ingest_ts``) are gathered whole and applied in
+ascending stamp order, as separate merges would apply them, using
 the one-pass forms from reelhouse.operators.replay.
 """
 
@@ -19,17 +19,17 @@ from pyspark.sql import types as T
 
 from reelhouse import schemas as S
 from reelhouse.functions import micros_to_instant
-from reelhouse.functions.json_lines import line_problem
+from reelhouse.functions.json_lines import line_problem, trimmed
 from reelhouse.operators.dedup import MOVIE_FINGERPRINT, MOVIE_TIE_BREAK, SERIES_FINGERPRINT, SERIES_TIE_BREAK
 from reelhouse.operators.merge import merge_insert_only, merge_upsert
 from reelhouse.operators.replay import EPOCH, epoch_winners, insert_only_end_state, upsert_end_state
 from reelhouse.operators.unnest import unnest_structs
 from reelhouse.plans.movies import curated_movie_rows
 from reelhouse.plans.replay_jobs import season_candidates
-from reelhouse.session import new_run_dir, read_input, run_prefix
+from reelhouse.session import new_run_dir, path_exists, read_input, run_prefix
 from reelhouse.sources.landing import LANDING_PATHS, parse_accepted
 from reelhouse.sources.tables import SILVER, Lakehouse
-from reelhouse.streaming.sinks import BatchFolders, clock_micros
+from reelhouse.streaming.sinks import clock_micros, read_batches, write_batch
 
 LANDING_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()), T.StructField("line_no", T.LongType()),
@@ -71,24 +71,22 @@ def landing_to_bronze(lines: DataFrame, root: str, checkpoint: str) -> None:
 
     Accepted lines go to ``<root>/bronze`` and rejected ones (with path,
     line_no and reason) to ``<root>/quarantine``. Each micro-batch gets one
-    stamp, never below the previous batch's, and commits as one folder.
+    stamp, above all earlier ones.
     """
-    bronze, quarantine = BatchFolders(lines.sparkSession, f"{root}/bronze"), BatchFolders(
-        lines.sparkSession, f"{root}/quarantine")
-    problem = line_problem(S.MOVIE_DOC)
+    spark, problem = lines.sparkSession, line_problem(S.MOVIE_DOC)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if bronze.committed(batch_id) and quarantine.committed(batch_id):
-            return
-        stamp = max(clock_micros(), bronze.last_stamp() + 1)
+        last = read_batches(spark, f"{root}/bronze", S.MOVIE_BRONZE).agg(F.max(S.INGEST_TS)).first()[0] or 0
+        stamp = max(clock_micros(), last + 1)
         checked = (
-            batch.where((F.col("path") == F.lit(LANDING_PATHS["movies"])) & (F.trim("value") != F.lit("")))
-            .withColumn("reason", problem(F.col("value")))
+            batch.where(F.col("path") == F.lit(LANDING_PATHS["movies"])).withColumn("value", trimmed("value"))
+            .where(F.col("value") != F.lit("")).withColumn("reason", problem(F.col("value")))
             .persist()
         )
-        quarantine.write(checked.where(F.col("reason").isNotNull()).select(
-            "path", "line_no", "reason", "value", F.lit(stamp).cast("bigint").alias(S.INGEST_TS)), batch_id, stamp)
-        bronze.write(parse_accepted(checked.where(F.col("reason").isNull()), S.MOVIE_DOC, stamp), batch_id, stamp)
+        write_batch(checked.where(F.col("reason").isNotNull()).select(
+            "path", "line_no", "reason", "value", F.lit(stamp).cast("bigint").alias(S.INGEST_TS)),
+            f"{root}/quarantine", checkpoint, batch_id)
+        write_batch(parse_accepted(checked.where(F.col("reason").isNull()), S.MOVIE_DOC, stamp), f"{root}/bronze", checkpoint, batch_id)
         checked.unpersist()
 
     run_available(lines.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint))
@@ -98,7 +96,30 @@ def stream_landing_to_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Landing lines ingested continuously into bronze movies, one stamp per micro-batch."""
     run = new_run_dir(spark, "stream-landing")
     landing_to_bronze(stream_input(spark, sf_dir, "landing_lines", LANDING_SCHEMA), run, f"{run}/_checkpoint")
-    return BatchFolders(spark, f"{run}/bronze").read(S.MOVIE_BRONZE)
+    return read_batches(spark, f"{run}/bronze", S.MOVIE_BRONZE)
+
+
+# -- loads gathered from a stream ----------------------------------------------------------
+
+def gather(source: DataFrame, root: str, checkpoint: str) -> DataFrame:
+    """Store all rows that the stream has ready; returns every row ever gathered under ``root``.
+
+    A load may arrive in several micro-batches, or after a newer one. Tables
+    are therefore derived from all gathered rows once the stream has caught up,
+    and come out the same whatever the order of arrival. Rows delivered again
+    by a new checkpoint change nothing in a merge.
+    """
+    run_available(source.writeStream.foreachBatch(lambda batch, batch_id: write_batch(batch, root, checkpoint, batch_id))
+                  .option("checkpointLocation", checkpoint))
+    return read_batches(source.sparkSession, root, source.schema)
+
+
+def _starting_rows(table: DataFrame, path: str) -> DataFrame:
+    """The table as it was before the stream's first run, kept at ``path``."""
+    spark = table.sparkSession
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        table.write.mode("overwrite").parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
 
 
 # -- curated upsert per load group ---------------------------------------------------------
@@ -116,17 +137,11 @@ def group_upserts(batch: DataFrame) -> DataFrame:
 
 
 def curated_upsert_stream(bronze: DataFrame, lake: Lakehouse, checkpoint: str) -> None:
-    """Keep silver.movies_curated current: one guarded upsert per load group, atomic per micro-batch."""
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        done = lake.snapshot_tag(SILVER, "movies_curated")
-        if done.startswith("b") and done[1:].lstrip("-").isdigit() and int(done[1:]) >= batch_id:
-            return
-        state = lake.read(SILVER, "movies_curated")
-        new_state = merge_upsert(state, group_upserts(batch), "movie_id", "as_of", S.MOVIES_UPDATED)
-        lake.replace(SILVER, "movies_curated", new_state, tag=f"b{batch_id}")
-
-    run_available(bronze.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint))
+    """Keep silver.movies_curated current: one guarded upsert per load, all in one atomic replacement."""
+    own = f"{lake.root}/_streams/movies_curated"
+    start = _starting_rows(lake.read(SILVER, "movies_curated"), f"{own}/start")
+    rows = gather(bronze, f"{own}/rows", checkpoint)
+    lake.replace(SILVER, "movies_curated", merge_upsert(start, group_upserts(rows), "movie_id", "as_of", S.MOVIES_UPDATED))
 
 
 def stream_movies_curated_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -140,16 +155,10 @@ def stream_movies_curated_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # -- insert-only links per load group -----------------------------------------------------
 
-def _insert_only_stream(source: DataFrame, links: BatchFolders, schema: T.StructType, keys: list[str],
-                        candidates, checkpoint: str) -> None:
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if links.committed(batch_id):
-            return
-        added = insert_only_end_state(candidates(batch), keys).select(*schema.fieldNames())
-        new = merge_insert_only(links.read(schema), added, keys)
-        links.write(new, batch_id)
-
-    run_available(source.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint))
+def insert_only_stream(source: DataFrame, start: DataFrame, keys: list[str], candidates, root: str, checkpoint: str) -> DataFrame:
+    """``start`` and, per new key, the row of the first load that has it."""
+    added = insert_only_end_state(candidates(gather(source, f"{root}/rows", checkpoint)), keys).select(*start.columns)
+    return start.unionByName(merge_insert_only(start, added, keys))
 
 
 def genre_candidates(batch: DataFrame) -> DataFrame:
@@ -163,11 +172,9 @@ def genre_candidates(batch: DataFrame) -> DataFrame:
 def stream_genre_links_insert_only(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Movie genre links accumulated from bronze read as a stream."""
     run = new_run_dir(spark, "stream-genres")
-    links = BatchFolders(spark, f"{run}/movies_genres")
-    links.write(read_input(spark, sf_dir, "movie_genre_links").select(*S.MOVIES_GENRES.fieldNames()), -1)
-    _insert_only_stream(stream_input(spark, sf_dir, "movie_records", S.MOVIE_BRONZE), links, S.MOVIES_GENRES,
-                        ["movie_id", "genre_id"], genre_candidates, f"{run}/_checkpoint")
-    return links.read(S.MOVIES_GENRES)
+    stored = read_input(spark, sf_dir, "movie_genre_links").select(*S.MOVIES_GENRES.fieldNames())
+    return insert_only_stream(stream_input(spark, sf_dir, "movie_records", S.MOVIE_BRONZE), stored, ["movie_id", "genre_id"],
+                              genre_candidates, run, f"{run}/_checkpoint")
 
 
 def seasons_per_group(batch: DataFrame) -> DataFrame:
@@ -179,27 +186,16 @@ def seasons_per_group(batch: DataFrame) -> DataFrame:
 def stream_series_seasons_insert_only(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The season table accumulated from bronze series read as a stream."""
     run = new_run_dir(spark, "stream-seasons")
-    seasons = BatchFolders(spark, f"{run}/series_seasons")
-    _insert_only_stream(stream_input(spark, sf_dir, "series_records", S.SERIES_BRONZE), seasons, S.SERIES_SEASONS,
-                        ["series_id", "season_id"], seasons_per_group, f"{run}/_checkpoint")
-    return seasons.read(S.SERIES_SEASONS)
+    return insert_only_stream(stream_input(spark, sf_dir, "series_records", S.SERIES_BRONZE), spark.createDataFrame([], S.SERIES_SEASONS),
+                              ["series_id", "season_id"], seasons_per_group, run, f"{run}/_checkpoint")
 
 
 # -- stateless and aggregating streams ------------------------------------------------------
 
-def dedup_stream(bronze: DataFrame, out: str, checkpoint: str, state_ttl: str = "1 day") -> None:
-    """Drop exact repeats; state of a stamp is released once the watermark passes it."""
-    cols = [f"`{c}`" for c in bronze.columns]
-    timed = bronze.withColumn("_stamp_time", micros_to_instant(S.INGEST_TS)).withWatermark("_stamp_time", state_ttl)
-    unique = timed.dropDuplicates([*bronze.columns, "_stamp_time"]).select(*cols)
-    run_available(unique.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint))
-
-
 def stream_dedup_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Bronze movie rows streamed with exact repeats dropped."""
+    """Bronze movie rows streamed with exact repeats dropped, however late they arrive."""
     run = new_run_dir(spark, "stream-dedup")
-    dedup_stream(stream_input(spark, sf_dir, "movie_records", S.MOVIE_BRONZE), f"{run}/rows", f"{run}/_checkpoint")
-    return spark.read.schema(S.MOVIE_BRONZE).parquet(f"{run}/rows")
+    return gather(stream_input(spark, sf_dir, "movie_records", S.MOVIE_BRONZE), f"{run}/rows", f"{run}/_checkpoint").distinct()
 
 
 def _both_streams(spark: SparkSession, sf_dir: str, cols: list[str]) -> DataFrame:
@@ -208,12 +204,10 @@ def _both_streams(spark: SparkSession, sf_dir: str, cols: list[str]) -> DataFram
     return m.unionByName(s)
 
 
-def _complete_to(result: DataFrame, sink: BatchFolders, finish, checkpoint: str) -> None:
-    """Run an aggregation in complete mode, storing ``finish`` of each full result per batch."""
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        sink.write(finish(batch), batch_id)
-
-    run_available(result.writeStream.outputMode("complete").foreachBatch(apply).option("checkpointLocation", checkpoint))
+def _complete_to(result: DataFrame, path: str, finish, checkpoint: str) -> None:
+    """Run an aggregation in complete mode; ``path`` holds ``finish`` of the newest full result."""
+    run_available(result.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, batch_id: finish(batch).write.mode("overwrite").parquet(path)))
 
 
 LOAD_VOLUME_SCHEMA = T.StructType([
@@ -234,15 +228,15 @@ def stream_load_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
     per_id = rows.groupBy("dataset", F.window(micros_to_instant(S.INGEST_TS), "1 hour").alias("w"), "id").agg(
         F.count(F.lit(1)).alias("n")
     )
-    sink = BatchFolders(spark, f"{run}/volume")
+    path = f"{run}/volume"
 
     def per_hour(batch: DataFrame) -> DataFrame:
         return batch.groupBy("dataset", F.col("w.start").alias("window_start")).agg(
             F.sum("n").alias("row_count"), F.count("id").alias("distinct_ids")
         )
 
-    _complete_to(per_id, sink, per_hour, f"{run}/_checkpoint")
-    return sink.latest(LOAD_VOLUME_SCHEMA)
+    _complete_to(per_id, path, per_hour, f"{run}/_checkpoint")
+    return spark.read.schema(LOAD_VOLUME_SCHEMA).parquet(path)
 
 
 TRENDING_SCHEMA = T.StructType([
@@ -269,9 +263,9 @@ def stream_trending_movies(spark: SparkSession, sf_dir: str) -> DataFrame:
     bronze = stream_input(spark, sf_dir, "movie_records", S.MOVIE_BRONZE).where(F.col("id").isNotNull())
     # Largest stamp first, then the largest popularity at that stamp (NULL sorts lowest).
     latest = bronze.groupBy("id").agg(F.max(F.struct(S.INGEST_TS, "popularity")).alias("newest"))
-    sink = BatchFolders(spark, f"{run}/trending")
-    _complete_to(latest, sink, top_trending, f"{run}/_checkpoint")
-    return sink.latest(TRENDING_SCHEMA)
+    path = f"{run}/trending"
+    _complete_to(latest, path, top_trending, f"{run}/_checkpoint")
+    return spark.read.schema(TRENDING_SCHEMA).parquet(path)
 
 
 GAP_SCHEMA = T.StructType([
@@ -295,9 +289,9 @@ def stream_freshness_monitor(spark: SparkSession, sf_dir: str, max_gap_hours: fl
     """Gaps of more than ``max_gap_hours`` between consecutive bronze loads, per dataset."""
     run = new_run_dir(spark, "stream-freshness")
     stamps = _both_streams(spark, sf_dir, [S.INGEST_TS]).groupBy("dataset", S.INGEST_TS).count()
-    sink = BatchFolders(spark, f"{run}/gaps")
-    _complete_to(stamps, sink, lambda b: load_gaps(b, max_gap_hours), f"{run}/_checkpoint")
-    return sink.latest(GAP_SCHEMA)
+    path = f"{run}/gaps"
+    _complete_to(stamps, path, lambda b: load_gaps(b, max_gap_hours), f"{run}/_checkpoint")
+    return spark.read.schema(GAP_SCHEMA).parquet(path)
 
 
 # -- reference SQL ------------------------------------------------------------------------

@@ -1,73 +1,34 @@
-"""Exactly-once outputs for foreachBatch writers.
+"""Micro-batches stored as partitions, so that running one again replaces it.
 
-A streaming query may run a micro-batch again after a failure. These sinks
-record the batch id in the folder each batch writes, so a batch that already
-committed is skipped, and readers only see folders that Spark finished
-(those holding a _SUCCESS marker).
+Each partition belongs to one stream, told by its checkpoint folder, and one
+batch of it. A stream with a new checkpoint therefore adds its rows instead of
+being taken for batches that another one has written.
 """
 
 from __future__ import annotations
 
-import re
+import hashlib
 import time
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_BATCH = re.compile(r"^b(-?\d+)-s(\d+)-")
+from reelhouse.session import path_exists
 
 
-class BatchFolders:
-    """An append-only dataset stored as one folder per committed micro-batch."""
+def write_batch(batch: DataFrame, root: str, checkpoint: str, batch_id: int) -> None:
+    """Store a micro-batch under ``root``, in place of an earlier attempt at it."""
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
+    (batch.withColumns({"_stream": F.lit(stream), "_batch": F.lit(batch_id)})
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_stream", "_batch").parquet(root))
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
 
-    def _complete(self) -> list[tuple[int, int, str]]:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        base = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = base.getFileSystem(conf)
-        if not fs.exists(base):
-            return []
-        out = []
-        for st in fs.listStatus(base):
-            m = _BATCH.match(st.getPath().getName())
-            if st.isDirectory() and m and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append((int(m.group(1)), int(m.group(2)), st.getPath().toString()))
-        return sorted(out)
-
-    def committed(self, batch_id: int) -> bool:
-        return any(b == batch_id for b, _, _ in self._complete())
-
-    def last_stamp(self) -> int:
-        """The largest stamp any committed batch recorded (0 when none)."""
-        return max((s for _, s, _ in self._complete()), default=0)
-
-    def write(self, df: DataFrame, batch_id: int, stamp: int = 0) -> bool:
-        """Write one batch unless it already committed; True when written."""
-        if self.committed(batch_id):
-            return False
-        df.write.parquet(f"{self.root}/b{batch_id}-s{stamp}-{uuid.uuid4().hex[:8]}")
-        return True
-
-    def read(self, schema: T.StructType) -> DataFrame:
-        """Every committed batch (one copy per batch id)."""
-        newest: dict[int, str] = {}
-        for b, _, path in self._complete():
-            newest[b] = path
-        if not newest:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*newest.values())
-
-    def latest(self, schema: T.StructType) -> DataFrame:
-        """Only the newest committed batch (for queries that emit their complete result each batch)."""
-        done = self._complete()
-        if not done:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(done[-1][2])
+def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """All rows stored under ``root`` by any stream."""
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(root).select(*schema.fieldNames())
 
 
 def clock_micros() -> int:

@@ -95,6 +95,19 @@ def test_sample_is_reproducible_and_stratified(spark, medium):
     assert a == b and a
 
 
+def test_sample_takes_the_same_share_of_every_language(spark, medium):
+    counts = lambda df: {r[0]: r[1] for r in df.groupBy("movie_original_language").count().collect()}
+    taken = counts(analytics.stratified_movie_sample(spark, medium))
+    assert taken == {k: -(-n // 10) for k, n in counts(read_input(spark, medium, "movie_catalog")).items()}
+
+
+def test_long_chains_are_one_component(spark):
+    from reelhouse.operators.graph import linked_components
+
+    chain = spark.createDataFrame([(i, i + 1) for i in range(300)], "a int, b int")
+    assert {r["component"] for r in linked_components(chain).collect()} == {0}
+
+
 def test_revenue_model_quality(spark, medium):
     bronze = read_input(spark, medium, "movie_records")
     predictions = learning.revenue_model(spark, medium)

@@ -1,4 +1,4 @@
-"""Restart behaviour of the streaming jobs: nothing lost, nothing applied twice."""
+"""Streaming jobs: late, split and repeated deliveries give the table that one delivery gives."""
 
 import os
 
@@ -6,46 +6,50 @@ from reelhouse import schemas as S
 from reelhouse.session import run_prefix
 from reelhouse.sources.tables import SILVER, Lakehouse
 from reelhouse.streaming import jobs
-from reelhouse.streaming.sinks import BatchFolders
+from reelhouse.streaming.sinks import read_batches
 from tests.helpers import STAMP_A, STAMP_B, movies
 
 
-def test_batch_folders_skip_a_replayed_batch(spark, scratch):
-    sink = BatchFolders(spark, os.path.join(scratch, "out"))
-    df = spark.createDataFrame([(1, "a")], "movie_id bigint, genre_name string")
-    assert sink.write(df, 0, stamp=5)
-    assert not sink.write(df, 0, stamp=6)
-    assert sink.read(df.schema).count() == 1 and sink.last_stamp() == 5
-
-
 def test_landing_stream_restarts_without_repeats(spark, scratch):
     # Made-up landing lines: two accepted, one truncated.
     src = os.path.join(scratch, "in")
-    spark.createDataFrame(
-        [("landing/movies.ndjson", 1, '{"id": 1}'), ("landing/movies.ndjson", 2, '{"id": 2'),
-         ("landing/movies.ndjson", 3, '{"id": 3}')], jobs.LANDING_SCHEMA,
-    ).write.parquet(os.path.join(src, "landing_lines.parquet"))
+    lines = [("landing/movies.ndjson", 1, '{"id": 1}'), ("landing/movies.ndjson", 2, '{"id": 2'), ("landing/movies.ndjson", 3, '{"id": 3}')]
+    spark.createDataFrame(lines, jobs.LANDING_SCHEMA).write.parquet(os.path.join(src, "landing_lines.parquet"))
     out, ckpt = os.path.join(scratch, "lake"), os.path.join(scratch, "ckpt")
     for _ in range(2):
         jobs.landing_to_bronze(jobs.stream_input(spark, src, "landing_lines", jobs.LANDING_SCHEMA), out, ckpt)
-    bronze = BatchFolders(spark, f"{out}/bronze").read(S.MOVIE_BRONZE)
-    assert sorted(r["id"] for r in bronze.collect()) == [1, 3]
-    assert len({r[S.INGEST_TS] for r in bronze.collect()}) == 1
-    assert [r["reason"] for r in BatchFolders(spark, f"{out}/quarantine").read(S.QUARANTINE).collect()] == ["not_json"]
+    bronze = read_batches(spark, f"{out}/bronze", S.MOVIE_BRONZE).collect()
+    assert sorted(r["id"] for r in bronze) == [1, 3]
+    assert len({r[S.INGEST_TS] for r in bronze}) == 1
+    assert [r["reason"] for r in read_batches(spark, f"{out}/quarantine", S.QUARANTINE).collect()] == ["not_json"]
 
 
-def test_curated_stream_applies_each_batch_once(spark, scratch):
+def _curated(spark, scratch, deliveries):
+    """Run the curated stream after each delivery; a delivery is a checkpoint name and rows."""
     src = os.path.join(scratch, "in")
-    movies(spark, {"id": 1, "revenue": 10, "_ingest_ts": STAMP_A}, {"id": None, "_ingest_ts": STAMP_A},
-           {"id": 1, "revenue": 20, "_ingest_ts": STAMP_B}).write.parquet(os.path.join(src, "movie_records.parquet"))
     lake = Lakehouse(spark, os.path.join(scratch, "lake"), run_prefix(scratch) + "s")
     lake.declare(SILVER, "movies_curated", S.MOVIES_CURATED)
+    for checkpoint, rows in deliveries:
+        if rows:
+            movies(spark, *rows).coalesce(1).write.mode("append").parquet(os.path.join(src, "movie_records.parquet"))
+        jobs.curated_upsert_stream(jobs.stream_input(spark, src, "movie_records", S.MOVIE_BRONZE, files_per_batch=1), lake,
+                                   os.path.join(scratch, checkpoint))
+    return sorted((r["movie_id"] or 0, r["movie_revenue"] or 0) for r in lake.read(SILVER, "movies_curated").collect())
+
+
+FIRST = [{"id": 1, "revenue": 10, "_ingest_ts": STAMP_A}, {"id": None, "_ingest_ts": STAMP_A}]
+SECOND = [{"id": 1, "revenue": 20, "_ingest_ts": STAMP_B}, {"id": 2, "revenue": 5, "_ingest_ts": STAMP_B}]
+EXPECTED = [(0, 0), (1, 20), (2, 5)]
+
+
+def test_a_late_older_load_changes_nothing(spark, scratch):
+    assert _curated(spark, scratch, [("c", SECOND), ("c", FIRST)]) == EXPECTED
+
+
+def test_a_load_may_arrive_in_parts(spark, scratch):
+    again = [{"id": None, "_ingest_ts": STAMP_A}]
+    assert _curated(spark, scratch, [("c", FIRST), ("c", again), ("c", SECOND[:1]), ("c", SECOND[1:])]) == EXPECTED
 
-    def run(checkpoint):
-        jobs.curated_upsert_stream(jobs.stream_input(spark, src, "movie_records", S.MOVIE_BRONZE), lake, checkpoint)
-        return sorted((r["movie_id"] or 0, r["movie_revenue"] or 0) for r in lake.read(SILVER, "movies_curated").collect())
 
-    first = run(os.path.join(scratch, "ckpt"))
-    assert first == [(0, 0), (1, 20)]
-    # A fresh checkpoint replays batch 0; the table already holds it and is left alone.
-    assert run(os.path.join(scratch, "ckpt2")) == first
+def test_a_new_checkpoint_adds_new_rows_only(spark, scratch):
+    assert _curated(spark, scratch, [("c", FIRST), ("other", SECOND), ("third", [])]) == EXPECTED

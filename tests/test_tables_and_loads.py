@@ -108,16 +108,57 @@ def test_gate_skips_a_stale_refresh(spark, scratch):
     assert counts["movies_curated"] == 1
 
 
-def test_prefix_inference_drops_late_fields_and_rejects_late_types(spark, scratch):
+def test_prefix_inference_quarantines_late_fields_and_types(spark, scratch):
     from reelhouse.plans.ingest import load_inferred
 
     # Made-up landing lines.
+    lake, lines = _lake(spark, scratch), _lines(spark, '{"x": 1}', '{"x": 2, "y": "late"}', '{"x": 1.5}')
+    for mode, rows in (("append", 1), ("append", 2), ("overwrite", 1)):
+        assert load_inferred(lake, lines, "things", infer_rows=1, stamp=1, write_mode=mode).count() == rows
+    reasons = {r["reason"] for r in lake.read("bronze", "things_quarantine").collect()}
+    assert reasons == {"unknown_field", "type_mismatch"}
+
+
+def test_any_white_space_around_a_line_is_trimmed(spark, scratch):
+    # Made-up landing lines: a tab alone, and one wrapped in non-breaking spaces.
+    lines = _lines(spark, "\t", '\u00a0{"id": 7}\u00a0')
+    result = load_bronze(_lake(spark, scratch), lines, "movies", S.MOVIE_DOC, strict=True)
+    assert (result.rows, result.rejected) == (1, 0)
+
+
+def test_landing_is_read_as_text_and_replaced_whole(spark, scratch):
+    from reelhouse.sources.archive import write_landing
+
+    for value in ("old", "new"):
+        write_landing(spark.createDataFrame([("m", 1, value)], "member string, seq long, value string"), scratch, "movies")
+    assert [r[0] for r in spark.read.text(f"{scratch}/landing/movies.ndjson").collect()] == ["new"]
+
+
+def test_archives_are_expanded_into_their_files(spark, scratch):
+    import zipfile
+
+    from reelhouse.sources.archive import expand_archives
+
+    with zipfile.ZipFile(f"{scratch}/a.zip", "w") as z:
+        z.writestr("movies/movies/1.json", '{"id": 1}')
+        z.writestr("series/series/2.json", '{"id": 2}')
+    assert {r["member"] for r in expand_archives(spark, scratch).collect()} == {"movies/movies/1.json", "series/series/2.json"}
+
+
+def test_user_queries_keep_braces_and_built_in_tables(spark, scratch):
+    import os
+
+    from reelhouse.plans.refresh import run_user_queries
+
     lake = _lake(spark, scratch)
-    table = load_inferred(lake, _lines(spark, '{"x": 1}', '{"x": 2, "y": "late"}'), "things", infer_rows=1, stamp=1)
-    assert "y" not in table.columns and table.count() == 2
-    with pytest.raises(Exception):
-        load_inferred(_lake(spark, scratch, "v"), _lines(spark, '{"x": 1}', '{"x": 1.5}'), "things", infer_rows=1,
-                      stamp=1)
+    os.makedirs(f"{scratch}/sql/silver")
+    with open(f"{scratch}/sql/silver/years.sql", "w") as f:
+        f.write("SELECT regexp_like('1999', '^[0-9]{4}$') AS year")
+    run_user_queries(lake, "silver", f"{scratch}/sql", lambda t: None)
+    assert lake.read("silver", "years").first()["year"]
+    os.rename(f"{scratch}/sql/silver/years.sql", f"{scratch}/sql/silver/movies_curated.sql")
+    with pytest.raises(ValueError, match="built-in"):
+        run_user_queries(lake, "silver", f"{scratch}/sql", lambda t: None)
 
 
 def test_command_line_load_and_refresh(spark, scratch):
