@@ -26,7 +26,7 @@ TERMS = 2048
 LATENT = 48
 NEIGHBOURS = 25
 #: Labelled texts that the model keeps, picked by a hash of their id. Bounds the model and its broadcast.
-MAX_LABELLED = 8192
+MAX_LABELLED = 4096
 #: Lowest score of a text that counts as good.
 GOOD = 0.3
 
