@@ -13,7 +13,7 @@ CASES = [
     ("refresh", "series_genres_first_refresh"), ("refresh", "series_seasons_first_refresh"),
     ("refresh", "refresh_merge_counts"), ("refresh", "movies_details_rebuild"),
     ("refresh", "series_details_rebuild"), ("refresh", "refresh_rerun_after_stop"),
-    ("refresh", "genre_revenue_after_refresh"),
+    ("refresh", "genre_revenue_after_refresh"), ("dashboards", "gold_movies_dashboard"),
     ("bronze_reports", "bronze_duplicate_report"), ("bronze_reports", "conflicting_ties"),
     ("bronze_reports", "hot_key_report"), ("bronze_reports", "genre_name_variants"),
     ("bronze_reports", "stamp_calendar"), ("bronze_reports", "bronze_invalid_dates"),
