@@ -10,15 +10,20 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator, Sequence
-from itertools import batched
+from itertools import islice
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Words whose ids a worker keeps, about 200 bytes each. Words met later are encoded anew each time.
 KEPT_WORDS = 2_000_000
 #: The space before a word. Other white space stays with the piece before it.
 BETWEEN_WORDS = re.compile(r" (?=\S)")
+#: A space that no word follows.
+STRAY_SPACE = re.compile(r" (?!\S)")
 
 _loaded: dict[str, WordTokenizer] = {}
 
@@ -33,34 +38,61 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.kept_words = kept_words
-        self.marks = {m: np.array(self.tokenizer.encode(m, add_special_tokens=False).ids, "<u4").tobytes() for m in ".,"}
+        self.marks = {m: self._whole([m])[0] for m in ".,"}
         self.first: dict[str, bytes] = {}  # pieces that open a text
         self.later: dict[str, bytes] = {}  # pieces that follow a space
-
-    def _learn(self, known: dict[str, bytes], pieces: set[str], lead: str) -> list[str]:
-        """Encode the pieces that aren't known; returns those that won't be kept."""
-        new = [p for p in pieces if p not in known]
+        # How the model sees Latin letters, and what stands for the space before a word of them.
+        normal = self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer else str
+        split = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.letters = {c: split(normal(chr(c)))[0][0] for c in range(256) if chr(c).isalpha()}
+        self.lead = split(normal(" x"))[-1][0][:-1]
+
+    def _whole(self, pieces: Sequence[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
+    def _word(self, word: str) -> bytes:
+        """The ids of Latin letters behind a space, which need no splitting."""
+        tokens = self.tokenizer.model.tokenize(self.lead + word.translate(self.letters))
+        return array("I", [t.id for t in tokens]).tobytes()
+
+    def _ids(self, pieces: Sequence[str], known: dict[str, bytes], space: str) -> list[bytes]:
+        """The ids of each piece; new ones are kept while there is room."""
+        found = list(map(known.get, pieces))
+        new = dict.fromkeys(p for p, ids in zip(pieces, found) if ids is None)
+        if not new:
+            return found
         # A stop or comma behind a letter is always encoded apart, so "word." needs only "word".
         marked = [p for p in new if p[-1:] in self.marks and p[-2:-1].isascii() and p[-2:-1].isalpha()]
-        whole = set(new).difference(marked)
-        whole.update(p[:-1] for p in marked if p[:-1] not in known)
-        room = max(0, self.kept_words - len(known))
-        for part in batched(whole, 50_000):
-            encoded = self.tokenizer.encode_batch_fast([lead + p for p in part], add_special_tokens=False)
-            known.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(part, encoded))
-        known.update((p, known[p[:-1]] + self.marks[p[-1]]) for p in marked)
-        return [*whole, *marked][room:]
+        cores = {p[:-1]: known.get(p[:-1]) for p in marked}
+        whole = [*new.keys() - marked, *(c for c, ids in cores.items() if ids is None and c not in new)]
+        plain = [p for p in whole if space and p.isalpha() and max(p) <= "\xff"]
+        other = list(set(whole).difference(plain))
+        learned = dict(zip(plain, map(self._word, plain))) | dict(zip(other, self._whole([space + p for p in other])))
+        learned.update([(p, (cores[p[:-1]] or learned[p[:-1]]) + self.marks[p[-1]]) for p in marked])
+        known.update(islice(learned.items(), max(0, self.kept_words - len(known))))
+        return [learned[p] if ids is None else ids for p, ids in zip(pieces, found)]
 
     def encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
         """The ids of each text as unsigned 32-bit integers; a null text counts as empty."""
-        split = [BETWEEN_WORDS.split(t or "") for t in texts]
-        first, later = self.first, self.later
-        passing = (self._learn(first, {s[0] for s in split}, ""), self._learn(later, set().union(*(s[1:] for s in split)), " "))
-        ids = [np.frombuffer(first[s[0]] + b"".join(map(later.__getitem__, s[1:])), "<u4") for s in split]
-        for known, pieces in zip((first, later), passing):
-            for p in pieces:
-                del known[p]
-        return ids
+        if not len(texts):
+            return []
+        texts = [t or "" for t in texts]
+        if any(map(STRAY_SPACE.search, texts)):
+            split = pa.array(map(BETWEEN_WORDS.split, texts), pa.list_(pa.large_string()))
+        else:
+            split = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        bounds, words = split.offsets.to_numpy(), split.values.dictionary_encode()
+        pieces, which = words.dictionary.to_numpy(zero_copy_only=False).tolist(), words.indices.to_numpy().copy()
+        opening = [pieces[i] for i in which[bounds[:-1]]]
+        which[bounds[:-1]] = len(pieces) + np.arange(len(texts))
+        table = self._ids(pieces, self.later, " ") + self._ids(opening, self.first, "")
+
+        # Lay the pieces' ids out in text order.
+        size = np.fromiter(map(len, table), np.int64, len(table)) // 4
+        start, n = np.cumsum(size) - size, size[which]
+        ends = np.cumsum(n)
+        at = np.repeat(start[which] - ends + n, n) + np.arange(ends[-1])
+        return np.split(np.frombuffer(b"".join(table), "<u4")[at], ends[bounds[1:-1] - 1])
 
 
 def tokenizer(path: str) -> WordTokenizer:
