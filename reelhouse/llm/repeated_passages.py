@@ -22,6 +22,8 @@ from reelhouse.session import read_input
 
 #: Words in a row that must be repeated before they are removed.
 PASSAGE = 25
+#: Words that a unit is known by at least. Shorter ones recur by chance, so the words before them count too.
+KNOWN_BY = 5
 BREAK = re.compile(r"(?<=[.!?])\s+|\s*\n\s*")
 
 
@@ -35,12 +37,25 @@ def version(text: str) -> int:
     return zlib.crc32(text.encode("utf-8", "surrogatepass"))
 
 
-def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def digests(text: str) -> list[bytes]:
+    """A hash per unit of its normalised words, led by those before it if it has fewer than KNOWN_BY."""
+    out, before = [], []
+    for a, b in units(text):
+        words = text[a:b].lower().split()
+        if len(words) < KNOWN_BY:
+            words = before = (before + words)[-KNOWN_BY:]
+        else:
+            before = words[-KNOWN_BY:]
+        out.append(xxhash.xxh3_128_digest(" ".join(words)))
+    return out
+
+
+def _unit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for ids, texts in in_chunks(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             digest, doc, text_version, number = [], [], [], []
             for i, t in zip(ids, texts):
-                found = [xxhash.xxh3_128_digest(" ".join(t[a:b].lower().split())) for a, b in units(t)]
+                found = digests(t)
                 digest += found
                 doc += [i] * len(found)
                 text_version += [version(t)] * len(found)
@@ -80,7 +95,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     result; different texts with one id are told apart by their checksum.
     """
     rows = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    found = rows.mapInArrow(_digests, "digest binary, doc_id long, version long, unit int")
+    found = rows.mapInArrow(_unit_rows, "digest binary, doc_id long, version long, unit int")
     first = found.groupBy("digest").agg(F.min(F.struct("doc_id", "version", "unit")).alias("first"),
                                         F.count(F.lit(1)).alias("n")).where("n > 1")
     later = (found.join(first, "digest").where(F.struct("doc_id", "version", "unit") != F.col("first"))

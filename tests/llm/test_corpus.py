@@ -196,6 +196,13 @@ def test_shared_passages_go_but_for_the_first(spark):
     assert texts[1][span["start"]:span["end"]].strip() == passage
 
 
+def test_single_words_that_recur_are_no_passage(spark):
+    # Made-up shouting, where every word looks like a sentence.
+    texts = ["!! ".join(random.Random(i).choices(WORDS[:20], k=300)) for i in range(20)]
+    rows = repeated_passages.remove_repeated_passages(spark.createDataFrame(enumerate(texts), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in rows} == dict(enumerate(texts))
+
+
 def test_similar_lines_match_all_pairs(spark):
     r, texts = random.Random(5), []
     for i in range(12):
