@@ -21,13 +21,6 @@ from reelhouse.session import build_session
 from reelhouse.sources.bronze import WRITE_MODES, load_bronze
 from reelhouse.sources.tables import BRONZE, GOLD, SILVER, Lakehouse
 
-ALL_TABLES = {
-    BRONZE: ["movies", "series"],
-    SILVER: ["movies_curated", "movies_genres", "series_curated", "series_genres", "series_seasons"],
-    GOLD: ["movies_details", "series_details"],
-}
-
-
 def _lake(spark, warehouse: str) -> Lakehouse:
     """The warehouse's tables, re-attached at their newest complete versions.
 
@@ -37,11 +30,13 @@ def _lake(spark, warehouse: str) -> Lakehouse:
     """
     lake = Lakehouse(spark, warehouse)
     root = lake.root.split(":", 1)[-1] if "://" not in lake.root else lake.root
-    for layer, tables in ALL_TABLES.items():
-        for t in tables:
-            if lake.exists(layer, t) and root not in lake.location(layer, t):
-                spark.sql(f"DROP TABLE {lake.name(layer, t)}")
-            lake.attach(layer, t)
+    for layer in (BRONZE, SILVER, GOLD):
+        if spark.catalog.databaseExists(lake.namespace(layer)):
+            for t in spark.catalog.listTables(lake.namespace(layer)):
+                if not t.isTemporary and root not in lake.location(layer, t.name):
+                    spark.sql(f"DROP TABLE {lake.name(layer, t.name)}")
+        for name in lake.stored_tables(layer):
+            lake.attach(layer, name)
     return lake
 
 
@@ -79,7 +74,8 @@ def main(argv: list[str] | None = None) -> dict:
         else:
             from reelhouse.plans.ingest import load_inferred
 
-            report = {"table": args.table_name, "rows": load_inferred(lake, lines, args.table_name, args.infer_rows).count()}
+            report = {"table": args.table_name, "rows": load_inferred(
+                lake, lines, args.table_name, args.infer_rows, write_mode=args.write_mode).count()}
     elif args.command == "ingest":
         from reelhouse.plans.ingest import ingest as run_ingest
         from reelhouse.sources.archive import expand_archives

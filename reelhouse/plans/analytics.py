@@ -37,24 +37,19 @@ def newest_stamp_popularity(bronze: DataFrame) -> DataFrame:
     return per_stamp.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
 
 
-def genres_at_newest_stamp(bronze: DataFrame, newest: DataFrame) -> DataFrame:
-    """(id, genre_id): distinct non-NULL genre ids in any row of the id's newest stamp.
+def popularity_quantiles(bronze: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """p50, p90 and p99 of movie popularity per genre id (rank error at most n / accuracy).
 
-    The distinct runs on exploded (id, stamp, genre) triples, so an id re-sent
-    many times within one load is reduced before the shuffle instead of being
-    gathered into one list.
+    A movie counts with its largest popularity at its newest stamp, in every
+    genre that any row there lists. Rows are reduced to one per (id, stamp,
+    genre) before the shuffle, and only an id's newest stamp goes further.
     """
-    triples = bronze.where(F.col("id").isNotNull()).select(
-        "id", S.INGEST_TS,
-        F.explode(F.filter(F.transform(F.col("genres"), lambda g: g["id"]), lambda v: v.isNotNull())).alias("genre_id"),
-    ).distinct()
-    return triples.join(newest.select("id", S.INGEST_TS), ["id", S.INGEST_TS]).select("id", "genre_id")
-
-
-def popularity_quantiles(bronze: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """p50, p90 and p99 of movie popularity per genre id (rank error at most n / accuracy)."""
-    movies = newest_stamp_popularity(bronze).where(F.col("popularity").isNotNull())
-    per_genre = genres_at_newest_stamp(bronze, movies).join(movies.select("id", "popularity"), "id")
+    listed = F.array_distinct(F.filter(F.transform("genres", lambda g: g["id"]), lambda v: v.isNotNull()))
+    per_stamp = (bronze.where(F.col("id").isNotNull()).select("id", S.INGEST_TS, "popularity", F.explode_outer(listed).alias("genre_id"))
+                 .groupBy("id", S.INGEST_TS, "genre_id").agg(F.max("popularity").alias("popularity")))
+    newest = per_stamp.withColumn("_r", F.rank().over(Window.partitionBy("id").orderBy(F.col(S.INGEST_TS).desc()))).where("_r = 1")
+    per_genre = (newest.withColumn("popularity", F.max("popularity").over(Window.partitionBy("id")))
+                 .where("genre_id IS NOT NULL AND popularity IS NOT NULL"))
     q = F.percentile_approx("popularity", [0.5, 0.9, 0.99], accuracy)
     return per_genre.groupBy("genre_id").agg(F.count(F.lit(1)).alias("movies"), q.alias("q")).select(
         "genre_id", "movies", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")

@@ -5,9 +5,10 @@ is visible to a refresh started at t when its stamp belongs to a successful
 load of its dataset that ended by t (a missing end counts from the start), or,
 for a stamp no load attempt used, when the stamp itself is at or before t.
 Each refresh merged the newest visible row per id; reelhouse.operators.replay
-turns that sequence into one pass. With ``checkpoint`` the schedule, the
-per-stamp table and the per-epoch winners are checkpointed to the shared
-folder, which keeps lineage short and lets a stopped replay resume from them.
+turns that sequence into one pass. Its steps (the schedule, the per-stamp table
+and the source rows of all merges) are written to a folder that the caller
+names. A stopped replay that is run again on that folder goes on behind its last
+finished step; use a new folder once bronze or the run log has changed.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from reelhouse.operators.unnest import unnest_structs
 from reelhouse.plans.movies import curated_movie_rows
 from reelhouse.plans.runs import LOAD, REFRESH, SUCCESS, last_load_before_refresh
 from reelhouse.plans.series import curated_series_rows
-from reelhouse.session import read_input
+from reelhouse.session import FinishedSteps, new_run_dir, read_input
 
 
 def refresh_schedule(runs: DataFrame, gated: bool = False, max_age_hours: float = 1.0) -> DataFrame:
@@ -95,27 +96,24 @@ def visible_rows(bronze: DataFrame, epochs: DataFrame) -> DataFrame:
     return bronze.join(side, bronze[S.INGEST_TS] == side["stamp"]).drop("stamp")
 
 
-def _replay_inputs(runs: DataFrame, bronze: DataFrame, task: str, gated: bool, checkpoint: bool):
-    schedule = refresh_schedule(runs, gated)
-    if checkpoint:
-        schedule = schedule.checkpoint(eager=True)
-    total = schedule.count()
-    epochs = stamp_epochs(runs, bronze, task, schedule)
-    if checkpoint:
-        epochs = epochs.checkpoint(eager=True)
-    return visible_rows(bronze, epochs), total
+def _merge_sources(runs: DataFrame, bronze: DataFrame, dataset: str, folder: str, gated: bool = False) -> DataFrame:
+    """The source row of every merge of the replay, one per id and first refresh that saw it."""
+    steps = FinishedSteps(runs.sparkSession, folder)
+    tie, keep = (MOVIE_TIE_BREAK, MOVIE_FINGERPRINT) if dataset == "movies" else (SERIES_TIE_BREAK, SERIES_FINGERPRINT)
 
+    def winners() -> DataFrame:
+        schedule = steps.keep("schedule", lambda: refresh_schedule(runs, gated))
+        epochs = steps.keep("stamps", lambda: stamp_epochs(runs, bronze, dataset, schedule))
+        return epoch_winners(visible_rows(bronze, epochs).select(*keep, EPOCH), "id", tie, schedule.count(), cumulative=True,
+                             fingerprint=keep)
 
-def replay_curated(runs: DataFrame, bronze: DataFrame, dataset: str, gated: bool = False,
-                   checkpoint: bool = True) -> DataFrame:
-    """The curated table of ``dataset`` after replaying every logged refresh from empty."""
+    return steps.keep("sources", winners)
+
+
+def replay_curated(runs: DataFrame, bronze: DataFrame, dataset: str, folder: str, gated: bool = False) -> DataFrame:
+    """The curated table of ``dataset`` after replaying every logged refresh from empty; finished steps stay in ``folder``."""
     movies = dataset == "movies"
-    rows, total = _replay_inputs(runs, bronze, dataset, gated, checkpoint)
-    tie = MOVIE_TIE_BREAK if movies else SERIES_TIE_BREAK
-    keep = MOVIE_FINGERPRINT if movies else SERIES_FINGERPRINT
-    winners = epoch_winners(rows.select(*keep, EPOCH), "id", tie, total, cumulative=True, fingerprint=keep)
-    if checkpoint:
-        winners = winners.checkpoint(eager=True)
+    winners = _merge_sources(runs, bronze, dataset, folder, gated)
     project = curated_movie_rows if movies else curated_series_rows
     projected = project(winners, keep=(EPOCH, SPAN))
     key = "movie_id" if movies else "series_id"
@@ -124,10 +122,8 @@ def replay_curated(runs: DataFrame, bronze: DataFrame, dataset: str, gated: bool
     return upsert_end_state(projected, key, updated).select(*cols)
 
 
-def replay_movie_genres(runs: DataFrame, bronze: DataFrame, checkpoint: bool = True) -> DataFrame:
-    rows, total = _replay_inputs(runs, bronze, "movies", False, checkpoint)
-    winners = epoch_winners(rows.select(*MOVIE_FINGERPRINT, EPOCH), "id", MOVIE_TIE_BREAK, total, cumulative=True,
-                            fingerprint=MOVIE_FINGERPRINT)
+def replay_movie_genres(runs: DataFrame, bronze: DataFrame, folder: str) -> DataFrame:
+    winners = _merge_sources(runs, bronze, "movies", folder)
     cand = unnest_structs(
         winners, {"movie_id": "id", EPOCH: EPOCH, SPAN: SPAN}, "genres", {"genre_id": "id", "genre_name": "name"}
     ).distinct()
@@ -150,10 +146,8 @@ def season_candidates(winners: DataFrame) -> DataFrame:
     )
 
 
-def replay_seasons(runs: DataFrame, bronze: DataFrame, checkpoint: bool = True) -> DataFrame:
-    rows, total = _replay_inputs(runs, bronze, "series", False, checkpoint)
-    winners = epoch_winners(rows.select(*SERIES_FINGERPRINT, EPOCH), "id", SERIES_TIE_BREAK, total, cumulative=True,
-                            fingerprint=SERIES_FINGERPRINT)
+def replay_seasons(runs: DataFrame, bronze: DataFrame, folder: str) -> DataFrame:
+    winners = _merge_sources(runs, bronze, "series", folder)
     return insert_only_end_state(season_candidates(winners), ["series_id", "season_id"]).select(
         *S.SERIES_SEASONS.fieldNames()
     )
@@ -162,26 +156,28 @@ def replay_seasons(runs: DataFrame, bronze: DataFrame, checkpoint: bool = True)
 def replay_movies_curated_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The curated movie table as the logged refreshes built it."""
     return replay_curated(read_input(spark, sf_dir, "workflow_runs"), read_input(spark, sf_dir, "movie_records"),
-                          "movies")
+                          "movies", new_run_dir(spark, "replay"))
 
 
 def replay_movies_genres_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The movie genre links as the logged refreshes built them."""
-    return replay_movie_genres(read_input(spark, sf_dir, "workflow_runs"), read_input(spark, sf_dir, "movie_records"))
+    return replay_movie_genres(read_input(spark, sf_dir, "workflow_runs"), read_input(spark, sf_dir, "movie_records"),
+                          new_run_dir(spark, "replay"))
 
 
 def replay_series_curated_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The curated series table as the logged refreshes built it."""
     return replay_curated(read_input(spark, sf_dir, "workflow_runs"), read_input(spark, sf_dir, "series_records"),
-                          "series")
+                          "series", new_run_dir(spark, "replay"))
 
 
 def replay_series_seasons_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The season table as the logged refreshes built it."""
-    return replay_seasons(read_input(spark, sf_dir, "workflow_runs"), read_input(spark, sf_dir, "series_records"))
+    return replay_seasons(read_input(spark, sf_dir, "workflow_runs"), read_input(spark, sf_dir, "series_records"),
+                          new_run_dir(spark, "replay"))
 
 
 def gated_replay_movies_curated(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The curated movie table if refreshes had run only after a load in the previous hour."""
     return replay_curated(read_input(spark, sf_dir, "workflow_runs"), read_input(spark, sf_dir, "movie_records"),
-                          "movies", gated=True)
+                          "movies", new_run_dir(spark, "replay"), gated=True)

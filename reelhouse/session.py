@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -91,3 +92,20 @@ class IterationStore:
         path = f"{self.root}/step-{self.step:05d}"
         df.write.parquet(path)
         return self.spark.read.parquet(path)
+
+
+class FinishedSteps:
+    """Named steps of a job in a folder: a step that an earlier run has finished is read, not computed again."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+
+    def keep(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        # Each attempt writes a folder of its own; only finished ones hold the marker.
+        pattern = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}-*/_SUCCESS")
+        done = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+        path = done[0].getPath().getParent().toString() if done else f"{self.folder}/{name}-{uuid.uuid4().hex[:12]}"
+        if not done:
+            compute().write.parquet(path)
+        return self.spark.read.parquet(path)

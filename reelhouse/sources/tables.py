@@ -128,6 +128,11 @@ class Lakehouse:
                     out.append(st.getPath().toString())
         return sorted(out, key=lambda s: s.rsplit("/", 1)[-1])
 
+    def stored_tables(self, layer: str) -> list[str]:
+        """Names of the tables that have a folder in the layer, whichever session made them."""
+        fs, p = self._fs(f"{self.root}/{layer}")
+        return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()) if fs.exists(p) else []
+
     # catalog -----------------------------------------------------------
     def ensure_namespace(self, layer: str) -> None:
         self.spark.sql(

@@ -37,6 +37,12 @@ def test_top_per_genre_is_limited_before_the_shuffle(spark, small):
     assert "WindowGroupLimit" in plan
 
 
+def test_popularity_quantiles_scan_bronze_once(spark, small):
+    from reelhouse.plans.analytics import popularity_quantiles
+
+    assert _plan(popularity_quantiles(read_input(spark, small, "movie_records"))).count("FileScan") == 1
+
+
 def test_replay_joins_loads_without_a_shuffle_on_the_stamp(spark, small):
     from reelhouse.plans.replay_jobs import visible_rows
 

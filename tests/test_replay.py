@@ -5,6 +5,7 @@ import os
 import pytest
 
 from reelhouse.plans import replay_jobs
+from reelhouse.session import read_input
 from reelhouse.streaming import jobs as streams
 from tests import replay_reference as ref
 from tests.oracle import spark_rows
@@ -33,3 +34,18 @@ def test_one_pass_equals_merge_by_merge_on_dirty_rows(spark, data_root, job, bru
     if not os.path.isdir(folder):
         pytest.skip("no dirty table set")
     assert spark_rows(job(spark, folder)) == brute(folder)
+
+
+def test_a_stopped_replay_goes_on_behind_its_finished_steps(spark, small, scratch, monkeypatch):
+    runs, bronze = (read_input(spark, small, t) for t in ("workflow_runs", "movie_records"))
+
+    def fail(*_, **__):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(replay_jobs, "upsert_end_state", fail)
+        with pytest.raises(RuntimeError, match="stopped"):
+            replay_jobs.replay_curated(runs, bronze, "movies", scratch)
+    for step in ("refresh_schedule", "stamp_epochs", "epoch_winners"):
+        monkeypatch.setattr(replay_jobs, step, fail)
+    assert spark_rows(replay_jobs.replay_curated(runs, bronze, "movies", scratch)) == ref.replay_curated(small, "movies")

@@ -175,6 +175,13 @@ def test_command_line_load_and_refresh(spark, scratch):
     assert report["rows"] == 2 and report["rejected"] == 0
     counts = cli.main(["refresh", "--warehouse", warehouse])
     assert counts["movies_curated"] == 2 and counts["movies_genres"] == 1 and counts["movies_details"] == 2
+    # Another dataset, loaded in both modes, is there for the queries of a later session.
+    other = ["load", "--warehouse", warehouse, "--filepath", landing, "--table_name", "people", "--write_mode"]
+    assert [cli.main([*other, mode])["rows"] for mode in ("append", "append", "overwrite")] == [2, 4, 2]
+    (name,) = {t.database + "." + t.name for d in spark.catalog.listDatabases() for t in spark.catalog.listTables(d.name) if t.name == "people"}
+    spark.sql(f"DROP TABLE {name}")
+    cli.main(["refresh", "--warehouse", warehouse])
+    assert spark.table(name).count() == 2
     with pytest.raises(SystemExit):
         cli.main(["load", "--warehouse", warehouse, "--filepath", landing, "--table_name", "movies",
                   "--write_mode", "upsert"])
