@@ -20,8 +20,10 @@ SIMILARITY = 0.8
 CLASSES = 4096
 
 
-def _words(line: Column) -> Column:
-    return F.filter(F.split(F.lower(line), r"\s"), lambda w: w != "")
+def word_hashes(line: Column) -> Column:
+    """The line's distinct words, lower-cased, as 64-bit hashes."""
+    words = F.array_remove(F.split(F.lower(line), r"\s"), "")
+    return F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
 
 
 def _class(hashed: Column) -> Column:
@@ -29,9 +31,8 @@ def _class(hashed: Column) -> Column:
 
 
 def rarity_ranks(lines: DataFrame) -> Column:
-    """An array with the rank of each class of words, 0 for the rarest, counted over all ``lines``."""
-    seen = dict(lines.select(F.explode(_words(F.col("line"))).alias("w")).groupBy(_class(F.xxhash64("w")).alias("c"))
-                .agg(F.count(F.lit(1))).collect())
+    """An array with the rank of each class of words, 0 for the rarest, counted over the ``hashes`` of all ``lines``."""
+    seen = dict(lines.select(F.explode("hashes").alias("h")).groupBy(_class(F.col("h")).alias("c")).agg(F.count(F.lit(1))).collect())
     order = sorted(range(CLASSES), key=lambda c: (seen.get(c, 0), c))
     rank = [0] * CLASSES
     for r, c in enumerate(order):
@@ -39,13 +40,19 @@ def rarity_ranks(lines: DataFrame) -> Column:
     return F.split(F.lit(",".join(map(str, rank))), ",").cast("array<bigint>")
 
 
-def word_set(line: Column, ranks: Column) -> Column:
-    """The line's distinct words as 64-bit numbers, rarest first: a word's hash with its class replaced by the class's rank."""
-    def number(w: Column) -> Column:
-        h = F.xxhash64(w)
-        return F.shiftleft(F.get(ranks, _class(h)) - CLASSES // 2, 52).bitwiseOR(h.bitwiseAND(F.lit((1 << 52) - 1)))
+def rarest_first(hashes: Column, ranks: Column) -> Column:
+    """A line's words as 64-bit numbers, rarest first: a word's hash with its class replaced by the class's rank."""
+    def number(h: Column) -> Column:
+        ranked = F.shiftleft(F.get(ranks, _class(h)) - CLASSES // 2, 52).bitwiseOR(h.bitwiseAND(F.lit((1 << 52) - 1)))
+        return F.coalesce(ranked, F.lit(0).cast("bigint"))  # never null, which lets Spark sort plain numbers
 
-    return F.sort_array(F.array_distinct(F.transform(_words(line), number)))
+    return F.sort_array(F.transform(hashes, number))
+
+
+def _checksum(words: str, part: int) -> Column:
+    """64 of 256 bits, of which each word flips one: checksums differ in no more bits than their sets differ in words."""
+    return F.expr(f"""aggregate({words}, 0L, (bits, w) ->
+        if((w & 3L) = {part}L, bits ^ shiftleft(1L, cast(shiftright(w, 2) & 63L as int)), bits))""")
 
 
 def _prefixes(sets: DataFrame) -> DataFrame:
@@ -76,21 +83,18 @@ def similar_lines(documents: DataFrame) -> DataFrame:
     key = [F.xxhash64(F.lit(s), "line").alias(f"h{s}") for s in (1, 2)]
     place = F.struct("doc_id", "line_no")
     distinct = store.keep(lines.groupBy(*key).agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"), F.first("line").alias("line"))
-                          .withColumn("id", F.monotonically_increasing_id()))
-    ranks = rarity_ranks(distinct)
-    sets = distinct.select("id", word_set(F.col("line"), ranks).alias("words")).where(F.size("words") > 0)
-
-    # Each word flips one of 256 bits, so two checksums differ in no more bits than the sets differ in words.
-    bits = F.expr("""aggregate(words, array(0L, 0L, 0L, 0L), (x, w) ->
-        transform(x, (b, i) -> if(i = pmod(w, 4), b ^ shiftleft(1L, cast(pmod(shiftright(w, 2), 64) as int)), b)))""")
-    index = store.keep(_prefixes(sets.withColumn("bits", bits)).select("word", "id", "n", "at", *[F.get("bits", F.lit(i)).alias(f"b{i}") for i in range(4)]))
+                          .select("h1", "h2", "first", "copies", F.monotonically_increasing_id().alias("id"), word_hashes(F.col("line")).alias("hashes")))
+    words = rarest_first(F.col("hashes"), rarity_ranks(distinct)).alias("words")
+
+    sets = distinct.select("id", words).select("*", *[_checksum("words", i).alias(f"b{i}") for i in range(4)])
+    index = store.keep(_prefixes(sets).drop("words"))
     differ = sum((F.bit_count(F.col(f"a.b{i}").bitwiseXOR(F.col(f"b.b{i}"))) for i in range(4)), F.lit(0))
     near = (index.alias("a").join(index.alias("b"), (F.col("a.word") == F.col("b.word")) & (F.col("a.id") != F.col("b.id")) & _may_match("a", "b")
                                   & (differ <= (F.col("a.n") + F.col("b.n")) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-6), "left_semi")
             .select("id").distinct())
 
     # The few that may have a partner are compared in full, each until an earlier match turns up.
-    whole = store.keep(_prefixes(distinct.join(near, "id").select("id", "first", word_set(F.col("line"), ranks).alias("words"))))
+    whole = store.keep(_prefixes(distinct.join(near, "id").select("id", "first", words)))
     shared = F.size(F.array_intersect("a.words", "b.words"))
     similar = (whole.alias("a").join(whole.alias("b"), (F.col("a.word") == F.col("b.word")) & (F.col("b.first") < F.col("a.first")) & _may_match("a", "b")
                                      & (shared >= (F.col("a.n") + F.col("b.n") - shared) * SIMILARITY - 1e-6), "left_semi")
