@@ -10,6 +10,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Spark's setting that deletes the shuffle files of a query at its end.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def build_session(app: str = "reelhouse", master: str | None = None, partitions: int | None = None) -> SparkSession:
     """A session with adaptive execution on and the UI off."""
     b = SparkSession.builder.appName(app)
@@ -80,6 +84,8 @@ class IterationStore:
     Reading the state back cuts the lineage (a lost executor recomputes one
     step, not the whole history) and resets the plan's size estimates, which
     would otherwise compound from step to step.
+    Nothing needs a step's shuffle files once its table is written, so Spark
+    deletes them then.
     """
 
     def __init__(self, spark: SparkSession, label: str):
@@ -87,10 +93,16 @@ class IterationStore:
         self.root = new_run_dir(spark, label)
         self.step = 0
 
-    def keep(self, df: DataFrame) -> DataFrame:
+    def keep(self, df: DataFrame, **options: str) -> DataFrame:
+        """Write ``df`` with the given options of the Parquet writer and read it back."""
         self.step += 1
         path = f"{self.root}/step-{self.step:05d}"
-        df.write.parquet(path)
+        before = self.spark.conf.get(SHUFFLE_CLEANUP)
+        self.spark.conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            df.write.options(**options).parquet(path)
+        finally:
+            self.spark.conf.set(SHUFFLE_CLEANUP, before)
         return self.spark.read.parquet(path)
 
 
