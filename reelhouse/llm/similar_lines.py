@@ -10,6 +10,8 @@ that is like an earlier one goes.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,10 @@ from reelhouse.session import IterationStore, read_input
 SIMILARITY = 0.8
 #: Words fall into so many classes by hash; classes are ranked by how often their words occur.
 CLASSES = 4096
+#: Sets of up to so many words have a checksum of 64 bits, larger ones of 256.
+SHORT = 80
+#: Room for a dictionary of about a million words in Parquet files, where a line's words then take 20 bits each.
+WORD_DICTIONARY = {"parquet.dictionary.page.size": str(8 << 20)}
 
 
 def word_hashes(line: Column) -> Column:
@@ -49,10 +55,19 @@ def rarest_first(hashes: Column, ranks: Column) -> Column:
     return F.sort_array(F.transform(hashes, number))
 
 
-def _checksum(words: str, part: int) -> Column:
-    """64 of 256 bits, of which each word flips one: checksums differ in no more bits than their sets differ in words."""
-    return F.expr(f"""aggregate({words}, 0L, (bits, w) ->
-        if((w & 3L) = {part}L, bits ^ shiftleft(1L, cast(shiftright(w, 2) & 63L as int)), bits))""")
+def _checksum(sets: DataFrame) -> DataFrame:
+    """Add bits b0 to b3, of which each word flips one, so that checksums differ in no more bits than their sets differ in words."""
+    flip = "shiftleft(1L, cast(shiftright(w, 2) & 63L as int))"
+    one = f"aggregate(words, 0L, (bits, w) -> bits ^ {flip})"
+    parts = [f"aggregate(words, 0L, (bits, w) -> if((w & 3L) = {i}L, bits ^ {flip}, bits))" for i in range(4)]
+    return sets.select("*", *[F.expr(f"if(size(words) > {SHORT}, {part}, {'0L' if i else one})").alias(f"b{i}") for i, part in enumerate(parts)])
+
+
+def _differing_bits(a: str, b: str) -> Column:
+    """Bits in which two checksums differ; next to a short one, the four parts of a long one count as laid over each other."""
+    parts = [F.col(f"{a}.b{i}").bitwiseXOR(F.col(f"{b}.b{i}")) for i in range(4)]
+    both_long = (F.col(f"{a}.n") > SHORT) & (F.col(f"{b}.n") > SHORT)
+    return F.when(both_long, sum(map(F.bit_count, parts[1:]), F.bit_count(parts[0]))).otherwise(F.bit_count(reduce(Column.bitwiseXOR, parts)))
 
 
 def _prefixes(sets: DataFrame) -> DataFrame:
@@ -83,25 +98,22 @@ def similar_lines(documents: DataFrame) -> DataFrame:
     key = [F.xxhash64(F.lit(s), "line").alias(f"h{s}") for s in (1, 2)]
     place = F.struct("doc_id", "line_no")
     distinct = store.keep(lines.groupBy(*key).agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"), F.first("line").alias("line"))
-                          .select("h1", "h2", "first", "copies", F.monotonically_increasing_id().alias("id"), word_hashes(F.col("line")).alias("hashes")))
+                          .select("h1", "h2", "first", "copies", F.monotonically_increasing_id().alias("id"), word_hashes(F.col("line")).alias("hashes")), **WORD_DICTIONARY)
     words = rarest_first(F.col("hashes"), rarity_ranks(distinct)).alias("words")
 
-    sets = distinct.select("id", words).select("*", *[_checksum("words", i).alias(f"b{i}") for i in range(4)])
-    index = store.keep(_prefixes(sets).drop("words"))
-    differ = sum((F.bit_count(F.col(f"a.b{i}").bitwiseXOR(F.col(f"b.b{i}"))) for i in range(4)), F.lit(0))
+    index = store.keep(_prefixes(_checksum(distinct.select("id", words))).drop("words"))
     near = (index.alias("a").join(index.alias("b"), (F.col("a.word") == F.col("b.word")) & (F.col("a.id") != F.col("b.id")) & _may_match("a", "b")
-                                  & (differ <= (F.col("a.n") + F.col("b.n")) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-6), "left_semi")
+                                  & (_differing_bits("a", "b") <= (F.col("a.n") + F.col("b.n")) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-6), "left_semi")
             .select("id").distinct())
 
     # The few that may have a partner are compared in full, each until an earlier match turns up.
-    whole = store.keep(_prefixes(distinct.join(near, "id").select("id", "first", words)))
+    whole = store.keep(_prefixes(distinct.join(near, "id").select("id", "first", words)), **WORD_DICTIONARY)
     shared = F.size(F.array_intersect("a.words", "b.words"))
     similar = (whole.alias("a").join(whole.alias("b"), (F.col("a.word") == F.col("b.word")) & (F.col("b.first") < F.col("a.first")) & _may_match("a", "b")
                                      & (shared >= (F.col("a.n") + F.col("b.n") - shared) * SIMILARITY - 1e-6), "left_semi")
                .select("id").distinct())
-    gone = distinct.select("h1", "h2", "first", "copies", "id").join(similar.withColumn("similar", F.lit(True)), "id", "left")
-    first_goes = gone.where("similar").select("first.doc_id", "first.line_no", F.lit("similar").alias("like"))
-    copies = (lines.select("doc_id", "line_no", *key).join(gone.where("copies > 1").select("h1", "h2", "first"), ["h1", "h2"])
+    first_goes = distinct.join(similar, "id").select("first.doc_id", "first.line_no", F.lit("similar").alias("like"))
+    copies = (lines.select("doc_id", "line_no", *key).join(distinct.where("copies > 1").select("h1", "h2", "first"), ["h1", "h2"])
               .where(place != F.col("first")).select("doc_id", "line_no", F.lit("same").alias("like")))
     return first_goes.unionByName(copies)
 
