@@ -105,6 +105,7 @@ def similar_lines(documents: DataFrame) -> DataFrame:
     near = (index.alias("a").join(index.alias("b"), (F.col("a.word") == F.col("b.word")) & (F.col("a.id") != F.col("b.id")) & _may_match("a", "b")
                                   & (_differing_bits("a", "b") <= (F.col("a.n") + F.col("b.n")) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-6), "left_semi")
             .select("id").distinct())
+    near = store.keep(near)  # its size is known then, and a short list spares the word tables a shuffle
 
     # The few that may have a partner are compared in full, each until an earlier match turns up.
     whole = store.keep(_prefixes(distinct.join(near, "id").select("id", "first", words)), **WORD_DICTIONARY)
