@@ -140,12 +140,42 @@ def expand_archives(spark: SparkSession, location: str, partitions: int | None =
     return entries.repartition(n, "zip_path", "member").mapInPandas(_make_reader(), FILE_SCHEMA)
 
 
+def _make_folder_lister(glob: str):
+    from fnmatch import fnmatchcase
+
+    from pyarrow import fs as pafs
+
+    def files(batches):
+        for pdf in batches:
+            for folder in pdf["folder"]:
+                filesystem, inner = pafs.FileSystem.from_uri(folder)
+                found = filesystem.get_file_info(pafs.FileSelector(inner))
+                yield pd.DataFrame({
+                    "folder": folder,
+                    "member": [f.path for f in found if f.is_file and fnmatchcase(f.base_name, glob)],
+                })
+
+    return files
+
+
+def _read_files(batches):
+    from pyarrow import fs as pafs
+
+    for pdf in batches:
+        for folder, member in zip(pdf["folder"], pdf["member"]):
+            filesystem, _ = pafs.FileSystem.from_uri(folder)
+            with filesystem.open_input_stream(member, compression=None) as f:
+                yield pd.DataFrame({"member": [member], "content": [f.read().decode("utf-8")]})
+
+
 def scan_json_files(spark: SparkSession, folder: str, glob: str = "*.json") -> DataFrame:
     """(member, content) of the files matching ``glob`` directly in ``folder`` (subfolders are not read).
 
     Each file is one row of whole text, ready for compact_members-style
-    splitting with reelhouse.functions.json_lines.json_values.
+    splitting with reelhouse.functions.json_lines.json_values. Names with a
+    leading underscore count too, which Spark's own readers hide: one task
+    lists the names, then the files are read in parallel.
     """
-    return spark.read.option("wholetext", True).option("pathGlobFilter", glob).text(folder).select(
-        F.input_file_name().alias("member"), F.col("value").alias("content")
-    )
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    names = spark.createDataFrame([(folder,)], "folder string").mapInPandas(_make_folder_lister(glob), "folder string, member string")
+    return names.repartition(n, "member").mapInPandas(_read_files, "member string, content string")

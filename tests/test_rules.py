@@ -186,11 +186,11 @@ def test_json_folder_scan_reads_one_level(spark, scratch):
 
     os.makedirs(os.path.join(scratch, "docs", "sub"))
     # Made-up documents.
-    for path, text in (("docs/a.json", '{"id": 1}'), ("docs/b.txt", "note"), ("docs/sub/c.json", '{"id": 3}')):
+    for path, text in (("docs/a.json", '{"id": 1}'), ("docs/_b.json", '{"id": 2}'), ("docs/b.txt", "note"), ("docs/sub/c.json", '{"id": 3}')):
         with open(os.path.join(scratch, path), "w") as f:
             f.write(text)
     rows = scan_json_files(spark, os.path.join(scratch, "docs")).collect()
-    assert [r["content"] for r in rows] == ['{"id": 1}']
+    assert sorted(r["content"] for r in rows) == ['{"id": 1}', '{"id": 2}']
 
 
 def test_gold_summary_groups_filters_and_limits(spark):
