@@ -150,6 +150,16 @@ def test_mix_meets_all_targets(spark):
     assert mixed.probability.max() == pytest.approx(1)
 
 
+def test_tiny_cells_do_not_shrink_the_mix(spark):
+    rows = [(i, s, k, 1000) for i, (s, k) in enumerate((s, k) for s, n in (("a", 300), ("b", 100)) for k in "xy" for _ in range(n))]
+    docs = spark.createDataFrame([*rows, (5000, "new", "x", 7), (5001, None, None, 3)], "doc_id long, source string, lang string, tokens long")
+    mixed = mixing.mix_documents(docs, ["source", "lang"], "tokens").toPandas()
+    weight = mixed.tokens * mixed.probability
+    assert weight.sum() / mixed.tokens.sum() == pytest.approx(mixing.SHARE, abs=1e-5)
+    assert mixed[mixed.doc_id >= 5000].sampled.all()
+    assert weight[mixed.source == "b"].sum() / weight[mixed.source == "a"].sum() == pytest.approx((1 / 3) ** mixing.LEANING, abs=1e-4)
+
+
 def test_only_maximal_conversations_are_rendered(spark):
     # Made-up chat turns: 1 and 2 are snapshots of 3, 4 equals 3, 5 differs in its first turn, 6 has nulls.
     talk = [("user", "hi"), ("assistant", "hello"), ("user", "bye")]
