@@ -1,9 +1,11 @@
-"""Removal of passages that many documents share, by hashing their sentences and lines.
-
-Texts are cut into units at line ends and after sentences. Units are
-normalised and their digests grouped over the whole corpus. The earliest
-occurrence of a unit stays. Elsewhere a run of repeated units goes once it has
-PASSAGE words, so that short phrases which recur by chance stay.
+"""Removal of passages that many documents share, by hashing short runs of their words.
+
+Texts are cut into units at line ends, after sentences and after words that
+their own hash selects, so that a passage is cut alike wherever it begins.
+Units are normalised and their digests grouped over the whole corpus. The
+earliest occurrence of a unit stays. Elsewhere a run of repeated units goes once
+it has PASSAGE words, so that short phrases which recur by chance stay. A line
+that recurs as a whole goes from LINE words on.
 """
 
 from __future__ import annotations
@@ -11,7 +13,9 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -22,32 +26,73 @@ from reelhouse.session import read_input
 
 #: Words in a row that must be repeated before they are removed.
 PASSAGE = 25
-#: Words that a unit is known by at least. Shorter ones recur by chance, so the words before them count too.
-KNOWN_BY = 5
-BREAK = re.compile(r"(?<=[.!?])\s+|\s*\n\s*")
-
-
-def units(text: str) -> list[tuple[int, int]]:
-    """(start, end) of each sentence or line, in characters; the white space behind a unit belongs to it."""
-    starts = [0, *(m.end() for m in BREAK.finditer(text))]
-    return [(a, b) for a, b in zip(starts, [*starts[1:], len(text)]) if b > a]
+#: Words of a line that is removed by itself when all of it is repeated.
+LINE = 8
+#: Words that a unit is known by at least. Shorter runs recur by chance, so the words before a unit count too.
+KNOWN_BY = 12
+#: One in so many words ends a unit by its hash.
+SPACING = 8
+#: Numbers of lines start here, those of units at 0.
+LINES = 1 << 30
+WORD = re.compile(r"\S+")
+
+
+@lru_cache(1 << 17)
+def closes(word: str) -> bool:
+    """Whether a unit ends after ``word``, wherever it stands."""
+    return word[-1] in ".!?" or xxhash.xxh3_64_intdigest(word) % SPACING == 0
+
+
+def units(text: str) -> tuple[list[str], list[tuple[int, int]], list[tuple[int, int]]]:
+    """The normalised words, and (first word, word behind) of each unit and of each line with LINE words."""
+    words, ends, lines = [], [0], []
+    for line in text.lower().split("\n"):
+        start, new = len(words), line.split()
+        words += new
+        ends += [i for i, w in enumerate(new, start + 1) if closes(w)]
+        if ends[-1] < len(words):
+            ends.append(len(words))
+        if len(new) >= LINE:
+            lines.append((start, len(words)))
+    return words, list(zip(ends, ends[1:])), lines
 
 
 def version(text: str) -> int:
     return zlib.crc32(text.encode("utf-8", "surrogatepass"))
 
 
-def digests(text: str) -> list[bytes]:
-    """A hash per unit of its normalised words, led by those before it if it has fewer than KNOWN_BY."""
-    out, before = [], []
-    for a, b in units(text):
-        words = text[a:b].lower().split()
-        if len(words) < KNOWN_BY:
-            words = before = (before + words)[-KNOWN_BY:]
+def digests(text: str) -> list[tuple[int, int]]:
+    """Number and hash of each unit, led by the words before it if it has fewer than KNOWN_BY, and of each line."""
+    words, found, lines = units(text)
+    return [*((n, xxhash.xxh3_64_intdigest(" ".join(words[min(a, max(0, b - KNOWN_BY)):b]))) for n, (a, b) in enumerate(found)),
+            *((n, xxhash.xxh3_64_intdigest("\n" + " ".join(words[a:b]))) for n, (a, b) in enumerate(lines, LINES))]
+
+
+def repeated_spans(text: str, repeated: list[int]) -> list[tuple[int, int]]:
+    """(start, end) in characters of what goes, given the numbers of repeated units and lines; white space behind it goes too."""
+    words, found, lines = units(text)
+    runs: list[list[int]] = []
+    for n in sorted(n for n in repeated if n < LINES):
+        a, b = found[n]
+        if runs and runs[-1][1] == a:
+            runs[-1][1] = b
+            continue
+        known = min(a, max(0, b - KNOWN_BY))
+        # The words before a unit are repeated with it, unless the earlier occurrence is these words themselves.
+        if not any(words[known - p:b - p] == words[known:b] for p in range(1, min(known, b - known - 1) + 1)):
+            a = known
+        if runs and runs[-1][1] >= a:
+            runs[-1][1] = b
+        else:
+            runs.append([a, b])
+    gone: list[list[int]] = []
+    for a, b in sorted([*(r for r in runs if r[1] - r[0] >= PASSAGE), *(list(lines[n - LINES]) for n in repeated if n >= LINES)]):
+        if gone and gone[-1][1] >= a:
+            gone[-1][1] = max(gone[-1][1], b)
         else:
-            before = words[-KNOWN_BY:]
-        out.append(xxhash.xxh3_128_digest(" ".join(words)))
-    return out
+            gone.append([a, b])
+    starts = [m.start() for m in WORD.finditer(text)] if gone else []
+    return [(starts[a] if a else 0, starts[b] if b < len(starts) else len(text)) for a, b in gone]
 
 
 def _unit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,12 +101,12 @@ def _unit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             digest, doc, text_version, number = [], [], [], []
             for i, t in zip(ids, texts):
                 found = digests(t)
-                digest += found
+                digest += [d for _, d in found]
                 doc += [i] * len(found)
                 text_version += [version(t)] * len(found)
-                number += range(len(found))
+                number += [n for n, _ in found]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(digest, pa.binary()), pa.array(doc, pa.int64()), pa.array(text_version, pa.int64()), pa.array(number, pa.int32())],
+                [pa.array(np.array(digest, np.uint64).view(np.int64)), pa.array(doc, pa.int64()), pa.array(text_version, pa.int64()), pa.array(number, pa.int32())],
                 names=["digest", "doc_id", "version", "unit"])
 
 
@@ -70,15 +115,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, removed = [], []
         for t, repeated in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-            spans = units(t) if repeated else []
-            runs: list[list[int]] = []
-            for u in sorted(repeated or []):
-                if runs and runs[-1][1] == u:
-                    runs[-1][1] = u + 1
-                else:
-                    runs.append([u, u + 1])
-            gone = [(spans[a][0], spans[b - 1][1]) for a, b in runs]
-            gone = [(a, b) for a, b in gone if len(t[a:b].split()) >= PASSAGE]
+            gone = repeated_spans(t, repeated) if repeated else []
             edges = [0, *(x for s in gone for x in s), len(t)]
             texts.append("".join(t[a:b] for a, b in zip(edges[::2], edges[1::2])))
             removed.append([{"start": a, "end": b} for a, b in gone])
@@ -95,7 +132,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     result; different texts with one id are told apart by their checksum.
     """
     rows = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    found = rows.mapInArrow(_unit_rows, "digest binary, doc_id long, version long, unit int")
+    found = rows.mapInArrow(_unit_rows, "digest long, doc_id long, version long, unit int")
     first = found.groupBy("digest").agg(F.min(F.struct("doc_id", "version", "unit")).alias("first"),
                                         F.count(F.lit(1)).alias("n")).where("n > 1")
     later = (found.join(first, "digest").where(F.struct("doc_id", "version", "unit") != F.col("first"))

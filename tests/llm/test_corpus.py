@@ -206,6 +206,32 @@ def test_shared_passages_go_but_for_the_first(spark):
     assert texts[1][span["start"]:span["end"]].strip() == passage
 
 
+def test_passages_cut_inside_sentences_go(spark):
+    sentences = [" ".join(prose(100 + i, 20).replace(".", "").split()) + "." for i in range(200)]
+    passages = [" ".join(sentences[i:i + 5]).split()[7:67] for i in range(0, 200, 5)]
+    texts = [f"{prose(1000 + i, 30)} {' '.join(p)} {prose(2000 + i, 30)}" for i, p in enumerate(passages * 2)]
+    rows = repeated_passages.remove_repeated_passages(spark.createDataFrame(enumerate(texts), "doc_id long, text string")).collect()
+    out = {r["doc_id"]: r for r in rows}
+    assert all(out[i]["text"] == texts[i] for i in range(40))
+    assert sum(bool(out[i]["removed"]) for i in range(40, 80)) >= 36
+
+
+def test_whole_lines_that_recur_go(spark):
+    line, short = "All rights to this made up notice are reserved.", "Read more here."
+    texts = [f"{prose(i, 30)}\n{line}\n{short}\n{prose(50 + i, 30)}" for i in range(4)]
+    rows = repeated_passages.remove_repeated_passages(spark.createDataFrame(enumerate(texts), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in rows} == {i: t.replace(line + "\n", "") if i else t for i, t in enumerate(texts)}
+
+
+def test_a_word_said_over_and_over_is_kept_once():
+    for word in WORDS:
+        text = " ".join([word] * 60)
+        found, seen = repeated_passages.digests(text), set()
+        later = [n for n, d in found if d in seen or seen.add(d)]
+        left = sum(b - a for a, b in repeated_passages.repeated_spans(text, later))
+        assert left <= len(text) - len(word) * repeated_passages.KNOWN_BY
+
+
 def test_single_words_that_recur_are_no_passage(spark):
     # Made-up shouting, where every word looks like a sentence.
     texts = ["!! ".join(random.Random(i).choices(WORDS[:20], k=300)) for i in range(20)]
