@@ -9,56 +9,70 @@ passages lower the likeness, unlike with plain MinHash.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import lru_cache
 
+import numpy as np
+import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from reelhouse.session import read_input
 
 SKETCHES = 64
-#: Distinct k-mers, the least by hash, whose occurrences the sketches choose from.
-KMERS = 64
-#: Bits of a rank that hold an occurrence's place.
-PLACES = (1 << 24) - 1
+#: Hashes that the sketches rank at a time, so that they stay in the processor's cache and long texts in memory.
+BLOCK = 1 << 15
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once, however often it is used."""
-    return F.transform(F.array(value), use)[0]
+@lru_cache(1 << 17)
+def _word_hash(word: str) -> int:
+    return xxhash.xxh3_64_intdigest(word)
+
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    """Well-spread 64-bit hashes of 64-bit numbers (the finalizer of SplitMix64)."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+SEEDS = _mixed(np.arange(1, SKETCHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+
+
+def text_fingerprint(text: str) -> str:
+    """SKETCHES numbers of eight hexadecimal digits in one string."""
+    words = text.split(" ")
+    n = len(words)
+    # The last k-mers are shorter, so any text has at least one.
+    hashes = np.zeros(n + 2, np.uint64)
+    hashes[:n] = np.fromiter(map(_word_hash, words), np.uint64, n)
+    kmers = _mixed(hashes[:n] + _mixed(hashes[1:n + 1] + _mixed(hashes[2:] + np.uint64(1))))
+    # Sorted by k-mer and place: an occurrence's number is its distance from the k-mer's first.
+    order = np.argsort(kmers, kind="stable")
+    ranked, at = kmers[order], np.arange(n)
+    first = np.maximum.accumulate(np.where(np.append(True, ranked[1:] != ranked[:-1]), at, 0))
+    numbered = np.empty(n, np.uint64)
+    numbered[order] = _mixed(ranked + _mixed((at - first).astype(np.uint64)))
+    one, two = np.empty(SKETCHES, np.int64), np.empty(SKETCHES, np.int64)
+    step = max(1, BLOCK // n)
+    for s in range(0, SKETCHES, step):
+        ranks = _mixed(numbered ^ SEEDS[s:s + step, None])
+        one[s:s + step] = least = ranks.argmin(axis=1)
+        ranks[np.arange(len(ranks)), least] = np.iinfo(np.uint64).max
+        two[s:s + step] = ranks.argmin(axis=1)
+    pairs = _mixed(kmers[np.minimum(one, two)] + _mixed(kmers[np.maximum(one, two)]))
+    return pairs.astype(">u4").tobytes().hex().upper()
+
+
+@F.pandas_udf(StringType())
+def _fingerprints(texts: pd.Series) -> pd.Series:
+    return texts.map(text_fingerprint)
 
 
 def fingerprint(text: Column) -> Column:
-    """SKETCHES numbers of eight hexadecimal digits in one string. Null counts as empty; equal texts agree."""
-    def of_words(words: Column) -> Column:
-        # The last k-mers are shorter, so any text has at least one.
-        return _let(F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2))), of_kmers)
-
-    def of_kmers(kmers: Column) -> Column:
-        return _let(F.array_max(F.slice(F.sort_array(F.array_distinct(kmers)), 1, KMERS)), lambda most: _let(
-            F.sort_array(F.filter(F.transform(kmers, lambda k, i: F.struct(k.alias("k"), i.alias("at"))), lambda x: x["k"] <= most)),
-            of_least))
-
-    def of_least(least: Column) -> Column:
-        # Sorted by k-mer and place: an occurrence's number is its distance from the k-mer's first.
-        return _let(F.transform(least, lambda x: x["k"]), lambda kmers: _let(
-            F.transform(least, lambda x, i: F.struct(x["k"].alias("k"), x["at"].alias("at"), (i - F.array_position(kmers, x["k"])).alias("nth"))),
-            lambda numbered: F.array_join(F.transform(F.sequence(F.lit(1), F.lit(SKETCHES)), lambda s: sketch(numbered, s)), "")))
-
-    def sketch(numbered: Column, seed: Column) -> Column:
-        # A rank's low bits tell which occurrence it belongs to.
-        ranks = F.transform(numbered, lambda x, i: F.xxhash64(seed, x["k"], x["nth"]).bitwiseAND(~PLACES).bitwiseOR(i.cast("bigint")))
-        return _let(ranks, lambda r: _let(F.array_min(r), lambda one: _let(
-            F.array_min(F.filter(r, lambda x: x > one)), lambda two: in_order(occurrence(numbered, one), occurrence(numbered, two)))))
-
-    def occurrence(numbered: Column, rank: Column) -> Column:
-        return F.get(numbered, rank.bitwiseAND(PLACES).cast("int"))
-
-    def in_order(one: Column, two: Column) -> Column:
-        pair = F.when(two["at"] < one["at"], F.xxhash64(two["k"], one["k"])).otherwise(F.xxhash64(one["k"], two["k"]))
-        return F.right(F.lpad(F.hex(pair), 8, "0"), F.lit(8))
-
-    return _let(F.split(F.coalesce(text, F.lit("")), " "), of_words)
+    """Each text's text_fingerprint. Null counts as empty; equal texts agree."""
+    return _fingerprints(F.coalesce(text, F.lit("")))
 
 
 def likeness(one: Column, other: Column) -> Column:

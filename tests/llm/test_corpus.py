@@ -196,6 +196,21 @@ def test_fingerprints_follow_the_order_of_text(spark):
         assert edited[i]["edited_sha256"] == hashlib.sha256(changed.encode()).hexdigest()
 
 
+def test_fingerprints_weigh_all_of_a_long_text(spark):
+    rows = []
+    for i in range(60):
+        words, r = prose(i, 3000).split(), random.Random(i)
+        changed = list(words)
+        for j in r.sample(range(3000), 60):
+            changed[j] = "changed"
+        rows.append((" ".join(words), " ".join(changed)))
+    both = spark.createDataFrame(rows, "a string, b string").select(*[order_minhash.fingerprint(order_minhash.F.col(c)).alias(c) for c in "ab"])
+    near = [r[0] for r in both.select(order_minhash.likeness(both["a"], both["b"])).collect()]
+    # Each changed word changes three k-mers, and both minima of a sketch must be shared.
+    assert np.mean(near) == pytest.approx(((1 - 0.06) / (1 + 0.06)) ** 2, abs=0.03)
+    assert np.std(near) < 0.07
+
+
 def test_shared_passages_go_but_for_the_first(spark):
     passage = " ".join(f"Sentence {i} has a few words." for i in range(10))
     texts = [f"Own start here. {passage} Own end.", f"Other start. {passage} Other end. Sentence 1 has a few words.", "Clean. Short."]
