@@ -44,26 +44,32 @@ def _with_earlier(rows: DataFrame, **totals: tuple[Column, callable]) -> DataFra
         0, list(totals))
 
 
-def turn_paths(turns: DataFrame, conversations: DataFrame, section: int = SECTION) -> DataFrame:
+def turn_digests(turns: DataFrame, section: int = SECTION) -> DataFrame:
+    """(conv_id, turn, section, bytes, content): what the trie needs of each turn, without its text."""
+    role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
+    return turns.where("conv_id is not null").select(
+        F.col("conv_id").cast("long"), "turn", F.floor(F.col("turn") / section).alias("section"),
+        F.octet_length(text).alias("bytes"), F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256)).alias("content"))
+
+
+def turn_paths(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     """One row for each node on each conversation's path: conv_id, depth, a, b, parent_a, parent_b, bytes.
 
-    a and b are 120 bits that tell the first ``depth`` turns: a hash of each turn and its position, combined by
-    exclusive or. The root (depth 0) is on every path. ``bytes`` is the length of the last turn's text.
+    ``turns`` comes from turn_digests. a and b are 120 bits that tell the first ``depth`` turns: a hash of each
+    turn and its position, combined by exclusive or. The root (depth 0) is on every path. ``bytes`` is the
+    length of the last turn's text.
     """
-    rows = turns.where("conv_id is not null").select(
-        F.col("conv_id").cast("long"), "turn", F.coalesce("role", F.lit("")).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text"), F.floor(F.col("turn") / section).alias("section"))
-    by_turn = Window.partitionBy("conv_id", "section").orderBy("turn", "role", "text")
-    rows = _with_earlier(rows.withColumn("place", F.row_number().over(by_turn)), n=(F.count(F.lit(1)), F.sum))
+    by_turn = Window.partitionBy("conv_id", "section").orderBy("turn", "content")
+    rows = _with_earlier(turns.withColumn("place", F.row_number().over(by_turn)), n=(F.count(F.lit(1)), F.sum))
     depth = (F.col("place") + F.col("n")).cast("int")
-    digest = F.sha2(F.concat_ws(":", depth, F.length("role"), "role", "text"), 256)
-    rows = rows.select("conv_id", "section", "place", depth.alias("depth"), F.octet_length("text").alias("bytes"), *[
+    digest = F.sha2(F.concat(depth.cast("string").cast("binary"), F.lit(b":"), "content"), 256)
+    rows = rows.select("conv_id", "section", "place", depth.alias("depth"), "bytes", *[
         F.conv(F.substring(digest, start, 15), 16, 10).cast("long").alias(name) for name, start in (("last_a", 1), ("last_b", 16))])
     rows = _with_earlier(rows, a=(F.bit_xor("last_a"), F.bit_xor), b=(F.bit_xor("last_b"), F.bit_xor))
     so_far = Window.partitionBy("conv_id", "section").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     rows = rows.withColumns({h: F.col(h).bitwiseXOR(F.bit_xor(f"last_{h}").over(so_far)) for h in ("a", "b")})
     paths = rows.select("conv_id", *KEY, *[F.col(h).bitwiseXOR(F.col(f"last_{h}")).alias(f"parent_{h}") for h in ("a", "b")], "bytes")
-    ids = conversations.select(F.col("conv_id").cast("long")).where("conv_id is not null").union(turns.select("conv_id")).dropna().distinct()
+    ids = conversations.select(F.col("conv_id").cast("long")).dropna().union(turns.select("conv_id")).distinct()
     return paths.unionByName(ids.selectExpr("conv_id", "0 depth", "0L a", "0L b", "0L parent_a", "0L parent_b", "0 bytes"))
 
 
@@ -137,12 +143,13 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None,
     save: over the subtree, the bytes of each node's last text times the conversations but one.
     ends_sha256 tells which conversations end here, as a digest of their ids in order.
 
-    ``turns`` holds conv_id, turn, role, text. Turns go by number (null first), then by role and text; a null
-    role or text counts as empty, and repeated rows are turns of their own. ``conversations`` (conv_id) may
+    ``turns`` holds conv_id, turn, role, text. Turns go by number (null first), and those of equal
+    number by a hash of role and text; a null role or text counts as empty, and repeated rows are turns of their own. ``conversations`` (conv_id) may
     add some without turns. Rows without a conv_id are left out; further columns are ignored.
     """
     store = IterationStore(turns.sparkSession, "trie")
-    paths = store.keep(turn_paths(turns, turns if conversations is None else conversations, section))
+    digests = store.keep(turn_digests(turns, section))
+    paths = store.keep(turn_paths(digests, digests if conversations is None else conversations))
     nodes = store.keep(paths.groupBy(*KEY).agg(
         F.min("conv_id").alias("conv_id"), F.count(F.lit(1)).alias("n_convs"), F.first("parent_a").alias("parent_a"),
         F.first("parent_b").alias("parent_b"), F.first("bytes").alias("bytes")))

@@ -135,8 +135,10 @@ def test_trie_matches_brute_force(spark, height, section):
 
 
 def test_trie_of_odd_turns(spark):
-    """Turns without a number come first, equal numbers go by role and text, and repeated rows stay."""
+    """Turns without a number come first, those of equal number in one order everywhere, and repeated rows stay."""
     rows = [(1, None, "u", "b"), (1, 3, "u", "z"), (1, 3, "a", "z"), (1, 3, "a", "z"), (2, 1, "u", "b" * 100_000)]
-    found = conversation_trie(spark.createDataFrame([(*r, *"xxxxxx") for r in rows], TURNS))
-    assert {tuple(n) for n in found.collect()} == trie({1: (("u", "b"), ("a", "z"), ("a", "z"), ("u", "z")), 2: (("u", "b" * 100_000),)})
+    same = [(i, *r[1:]) for i in (3, 4) for r in reversed(rows[:4])]
+    found = {tuple(n) for n in conversation_trie(spark.createDataFrame([(*r, *"xxxxxx") for r in rows + same], TURNS)).collect()}
+    orders = [(("a", "z"), ("a", "z"), ("u", "z")), (("u", "z"), ("a", "z"), ("a", "z"))]
+    assert found in [trie({c: (("u", "b"), *order) for c in (1, 3, 4)} | {2: (("u", "b" * 100_000),)}) for order in orders]
     assert conversation_trie(spark.createDataFrame([], TURNS)).collect() == []
