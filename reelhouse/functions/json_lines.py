@@ -66,7 +66,7 @@ def _make_checker(spec):
             return "blank"
         try:
             value = json.loads(text.strip(), parse_constant=no_constants)
-        except ValueError:
+        except (ValueError, RecursionError):  # nesting of many thousand levels can't be read
             return "not_json"
         if type(value) is not dict:
             return "not_object"
@@ -95,8 +95,15 @@ def line_problem(schema: T.StructType):
 
 def _make_splitter():
     import json
+    import re
 
     ws = " \t\n\r"
+    half = re.compile("[\ud800-\udfff]")
+
+    def line(value) -> str:
+        text = json.dumps(value, ensure_ascii=False, separators=(",", ":"), allow_nan=False)
+        # Half a surrogate pair is valid JSON only as an escape.
+        return half.sub(lambda m: f"\\u{ord(m.group()):04x}", text)
 
     def no_constants(name):
         raise ValueError(f"not JSON: {name}")
@@ -113,7 +120,7 @@ def _make_splitter():
             if i >= n:
                 break
             value, i = strict.raw_decode(text, i)
-            out.append(json.dumps(value, ensure_ascii=False, separators=(",", ":"), allow_nan=False))
+            out.append(line(value))
         if not out:
             raise ValueError("member holds no JSON value")
         return out
@@ -135,8 +142,29 @@ def json_values(label: Column | str) -> Column:
         for text, name in zip(texts, names):
             try:
                 out.append(split(text))
-            except ValueError as e:
+            except (ValueError, RecursionError) as e:
                 raise ValueError(f"unparsable JSON in {name}: {e}") from None
         return pd.Series(out)
 
     return lambda text: _split(text, F.col(label) if isinstance(label, str) else label)
+
+
+def json_documents(schema: T.StructType):
+    """A column function: the documents of a text as compact one-line JSON, or NULL if it isn't one or more of them.
+
+    A document is a JSON object whose fields fit ``schema``.
+    """
+    split, problem = _make_splitter(), _make_checker(type_spec(schema))
+
+    @F.pandas_udf(T.ArrayType(T.StringType()))
+    def _documents(texts: pd.Series) -> pd.Series:
+        out = []
+        for text in texts:
+            try:
+                values = split(text)
+            except (ValueError, RecursionError):
+                values = None
+            out.append(values if values and not any(map(problem, values)) else None)
+        return pd.Series(out, dtype=object)
+
+    return _documents

@@ -6,18 +6,23 @@ All jobs read the landing lines as (path, line_no, value) and the archive as
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelhouse import schemas as S
 from reelhouse.sources import archive, landing
-from reelhouse.sources.bronze import clock_stamp, load_bronze
+from reelhouse.functions.json_lines import line_problem
+from reelhouse.sources.bronze import LoadRejected, LoadResult, load_bronze
 from reelhouse.sources.tables import BRONZE, Lakehouse
 from reelhouse.session import new_run_dir, read_input, run_prefix
 
+log = logging.getLogger(__name__)
+
 INFER_ROWS = 10_000
 BRONZE_TABLES = {"movies": "movies", "series": "series"}
 
@@ -79,9 +84,21 @@ def load_bronze_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _load(spark, sf_dir, "series", "load-series")
 
 
+def load_all_or_valid(lake: Lakehouse, lines: DataFrame, table: str, schema: T.StructType) -> LoadResult:
+    """Load all lines, or else only the valid ones. The first load then fails as a whole, which is logged."""
+    try:
+        return load_bronze(lake, lines, table, schema, strict=True)
+    except LoadRejected as failure:
+        log.warning("load of %s failed, nothing was written: %s", table, failure)
+    valid = lines.where(line_problem(schema)(F.col("value")).isNull())
+    return load_bronze(lake, valid, table, schema, strict=True)
+
+
 def load_bronze_strict(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Movies landing to bronze where any bad line fails the whole load and writes nothing."""
-    return _load(spark, sf_dir, "movies", "load-strict", strict=True)
+    """Movies landing to bronze where any bad line fails the whole load; it is then loaded again without those lines."""
+    lake, lines = _lake(spark, "load-strict"), _landing(spark, sf_dir, "movies")
+    load_all_or_valid(lake, lines, "movies", S.MOVIE_DOC)
+    return lake.read(BRONZE, "movies")
 
 
 def reload_bronze_overwrite(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -135,8 +152,6 @@ def compact_archive_to_landing(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def scan_archive_movies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Movie documents directly in the archive's movie folder, read as typed rows."""
-    from reelhouse.functions.json_lines import line_problem
-
     values = archive.compact_members(read_input(spark, sf_dir, "archive_members"), "movies")
     problem = line_problem(S.MOVIE_DOC)(F.col("value"))
     checked = values.withColumn("_problem", problem)
@@ -146,7 +161,7 @@ def scan_archive_movies(spark: SparkSession, sf_dir: str) -> DataFrame:
             F.raise_error(F.concat(F.lit("document does not fit the movie schema: "), F.col("member")))
         ),
     )
-    doc = F.from_json(F.col("value"), S.MOVIE_DOC, {"mode": "FAILFAST"})
+    doc = F.from_json(F.col("value"), S.MOVIE_DOC, landing.READ_ALL)
     return guarded.select("member", "seq", doc.alias("d")).select(
         "member", "seq", F.col("d.id").alias("id"), F.col("d.title").alias("title"),
         F.col("d.release_date").alias("release_date"), F.size(F.col("d.genres")).alias("genre_count"),

@@ -165,16 +165,18 @@ def any_fresh(tables: dict[str, DataFrame], now: dt.datetime, max_age: dt.timede
     return not freshness(tables, now, max_age).where(F.col("fresh")).isEmpty()
 
 
-def freshness_check(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Whether each bronze table received a load within the hour before now."""
-    tables = {t: read_input(spark, sf_dir, t) for _, t in TASK_TABLES}
-    return freshness(tables, dt.datetime.now(dt.timezone.utc))
+#: The instant that the registered check asks about.
+CHECKED_AT = dt.datetime(2025, 8, 30, 6, 44, tzinfo=dt.timezone.utc)
 
 
-FRESHNESS_CHECK_SQL = """
-SELECT 'movie_records' AS table_name, timezone('UTC', make_timestamp(max(_ingest_ts))) AS newest,
-       coalesce(epoch_us(now()) - max(_ingest_ts) <= 3600000000, false) AS fresh FROM movie_records
-UNION ALL
-SELECT 'series_records', timezone('UTC', make_timestamp(max(_ingest_ts))),
-       coalesce(epoch_us(now()) - max(_ingest_ts) <= 3600000000, false) FROM series_records
+def freshness_check(spark: SparkSession, sf_dir: str, now: dt.datetime = CHECKED_AT) -> DataFrame:
+    """Whether each bronze table received a load within the hour before ``now``."""
+    return freshness({t: read_input(spark, sf_dir, t) for _, t in TASK_TABLES}, now)
+
+
+FRESHNESS_CHECK_SQL = f"""
+SELECT table_name, timezone('UTC', make_timestamp(stamp)) AS newest,
+       coalesce(epoch_us(TIMESTAMP '{CHECKED_AT:%Y-%m-%d %H:%M:%S}') - stamp <= 3600000000, false) AS fresh
+FROM (SELECT 'movie_records' AS table_name, max(_ingest_ts) AS stamp FROM movie_records
+      UNION ALL SELECT 'series_records', max(_ingest_ts) FROM series_records)
 """

@@ -17,6 +17,8 @@ from reelhouse.functions.json_lines import BLANK, line_problem, trimmed
 
 LANDING_PATHS = {"movies": "landing/movies.ndjson", "series": "landing/series.ndjson"}
 PATH_DATASET = {v: k for k, v in LANDING_PATHS.items()}
+#: Read every checked line: unknown fields may be nested more deeply, and numbers be longer, than Spark allows by default.
+READ_ALL = {"mode": "FAILFAST", "maxNestingDepth": "1000000", "maxNumLen": "1000000"}
 
 
 def with_problems(lines: DataFrame) -> DataFrame:
@@ -68,7 +70,7 @@ def scan_ndjson(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
 
 def parse_accepted(lines: DataFrame, schema: T.StructType, stamp: int) -> DataFrame:
     """Accepted lines read by field name into ``schema`` plus ``_ingest_ts``."""
-    doc = F.from_json(trimmed("value"), schema, {"mode": "FAILFAST"})
+    doc = F.from_json(trimmed("value"), schema, READ_ALL)
     parsed = lines.select(doc.alias("_doc")).select(*[F.col("_doc").getField(f.name).alias(f.name) for f in schema.fields])
     return stamp_ingest(parsed, stamp)
 
@@ -78,6 +80,15 @@ def first_lines(lines: DataFrame, n: int) -> DataFrame:
     return lines.where(trimmed("value") != F.lit("")).orderBy("line_no").limit(n)
 
 
+def storable(dt: T.DataType) -> T.DataType:
+    """An inferred type as bronze tables hold it: whole numbers beyond 64 bits, which Spark infers as decimals, become double."""
+    if isinstance(dt, T.StructType):
+        return T.StructType([T.StructField(f.name, storable(f.dataType)) for f in dt.fields])
+    if isinstance(dt, T.ArrayType):
+        return T.ArrayType(storable(dt.elementType))
+    return T.DoubleType() if isinstance(dt, T.DecimalType) else dt
+
+
 def infer_schema(spark: SparkSession, lines: DataFrame, n: int, scratch: str) -> T.StructType:
     """Infer a nested schema from the first ``n`` lines, as a prefix-based loader would.
 
@@ -85,7 +96,7 @@ def infer_schema(spark: SparkSession, lines: DataFrame, n: int, scratch: str) ->
     inference, so fields first seen later are absent from the result.
     """
     first_lines(lines, n).select("value").write.text(scratch)
-    return spark.read.option("mode", "DROPMALFORMED").json(scratch).schema
+    return storable(spark.read.option("mode", "DROPMALFORMED").json(scratch).schema)
 
 
 def schema_rows(path: str, schema: T.StructType, lines_used: int) -> list[tuple]:
@@ -94,5 +105,5 @@ def schema_rows(path: str, schema: T.StructType, lines_used: int) -> list[tuple]
 
 __all__ = [
     "BLANK", "LANDING_PATHS", "PATH_DATASET", "first_lines", "infer_schema", "parse_accepted",
-    "rejected_lines", "scan_ndjson", "schema_rows", "stamp_ingest", "unknown_fields", "with_problems",
+    "READ_ALL", "rejected_lines", "scan_ndjson", "schema_rows", "stamp_ingest", "storable", "unknown_fields", "with_problems",
 ]

@@ -217,3 +217,39 @@ def test_fields_bind_by_name_whatever_the_key_order(spark, scratch):
     load_bronze(lake, lines, "movies", S.MOVIE_DOC, stamp=5)
     rows = sorted(tuple(r) for r in movie_genre_rows(newest_movies(lake.read(BRONZE, "movies"))).collect())
     assert rows == [(1, 7, "Drama"), (2, 7, "Drama")]
+
+
+def test_lines_nested_without_end_go_to_quarantine(spark, scratch):
+    # Made-up landing lines: one nested more deeply than any reader takes, one deeply in a field that no column has.
+    deep = ['{"id": 1, "x": ' + "[" * n + "]" * n + "}" for n in (100_000, 1500)]
+    lake = _lake(spark, scratch)
+    result = load_bronze(lake, _lines(spark, *deep, '{"id": 2, "popularity": ' + "1" * 1500 + "}", '{"id": 3}'), "movies", S.MOVIE_DOC)
+    reasons = {r["line_no"]: r["reason"] for r in lake.read(BRONZE, "movies_quarantine").collect()}
+    assert result.rows + result.rejected == 4 and reasons[1] == "not_json" and 4 not in reasons
+
+
+def test_half_surrogate_pairs_stay_escapes(spark):
+    from reelhouse.functions.json_lines import json_values
+
+    # Made-up document with half an emoji.
+    df = spark.createDataFrame([("a.json", '{"t": "x\\ud83d", "u": "\\ud83d\\ude00é"}')], "member string, content string")
+    assert df.select(json_values("member")("content")).first()[0] == ['{"t":"x\\ud83d","u":"😀é"}']
+
+
+def test_numbers_beyond_64_bits_load_with_an_inferred_schema(spark, scratch):
+    from reelhouse.plans.ingest import load_inferred
+
+    # Made-up landing lines.
+    table = load_inferred(_lake(spark, scratch), _lines(spark, '{"n": 123456789012345678901234567890}', '{"n": 1}'), "big")
+    assert sorted(r["n"] for r in table.collect()) == [1.0, 1.2345678901234568e29]
+
+
+def test_strict_load_starts_again_without_invalid_lines(spark, scratch, caplog):
+    from reelhouse.plans.ingest import load_all_or_valid
+
+    # Made-up landing lines.
+    lake = _lake(spark, scratch)
+    result = load_all_or_valid(lake, _lines(spark, '{"id": 1}', '{"id": "x"}', " ", '{"id": 1}'), "movies", S.MOVIE_DOC)
+    table = lake.read(BRONZE, "movies")
+    assert result.rows == 2 and [(r["id"], r[S.INGEST_TS]) for r in table.collect()] == [(1, result.stamp)] * 2
+    assert "1 lines rejected" in caplog.text
