@@ -33,7 +33,7 @@ CASES = [
     ("runs", "load_run_outcomes"), ("runs", "orphan_stamps"), ("runs", "freshness_gate"),
     ("runs", "freshness_check"),
     ("analytics", "popularity_quantile_bands_exact"), ("analytics", "company_coproduction_components"),
-    ("analytics", "approx_top_companies"),
+    ("analytics", "approx_top_companies"), ("bronze_care", "prune_bronze_history"), ("bronze_care", "bronze_column_profile"),
 ]
 STREAM_CASES = ["stream_dedup_bronze", "stream_load_volume", "stream_trending_movies", "stream_freshness_monitor"]
 
