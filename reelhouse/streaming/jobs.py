@@ -6,13 +6,16 @@ runs again replaces itself: a restart neither loses nor repeats input. The regis
 queries run each stream to the end of the available input
 (``availableNow``) and return the result table.
 
-Loads (rows sharing one ``_ingest_ts``) are gathered whole and applied in
-ascending stamp order, as separate merges would apply them, using
-the one-pass forms from reelhouse.operators.replay.
+Loads (rows sharing one ``_ingest_ts``) count in ascending stamp order, as
+separate merges would apply them, whatever order they arrive in. Tables and
+stream state are split by key, and a micro-batch touches only the parts of
+its keys.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,15 +23,15 @@ from pyspark.sql import types as T
 from reelhouse import schemas as S
 from reelhouse.functions import micros_to_instant
 from reelhouse.functions.json_lines import line_problem, trimmed
-from reelhouse.operators.dedup import MOVIE_FINGERPRINT, MOVIE_TIE_BREAK, SERIES_FINGERPRINT, SERIES_TIE_BREAK
+from reelhouse.operators.dedup import MOVIE_FINGERPRINT, MOVIE_TIE_BREAK, SERIES_FINGERPRINT, SERIES_TIE_BREAK, one_per_stamp
 from reelhouse.operators.merge import merge_insert_only, merge_upsert
 from reelhouse.operators.replay import EPOCH, epoch_winners, insert_only_end_state, upsert_end_state
 from reelhouse.operators.unnest import unnest_structs
 from reelhouse.plans.movies import curated_movie_rows
 from reelhouse.plans.replay_jobs import season_candidates
-from reelhouse.session import new_run_dir, path_exists, read_input, run_prefix
+from reelhouse.session import new_run_dir, read_input
 from reelhouse.sources.landing import LANDING_PATHS, parse_accepted
-from reelhouse.sources.tables import SILVER, Lakehouse
+from reelhouse.sources.parts import KeyedParts
 from reelhouse.streaming.sinks import clock_micros, read_batches, write_batch
 
 LANDING_SCHEMA = T.StructType([
@@ -37,6 +40,10 @@ LANDING_SCHEMA = T.StructType([
 ])
 
 
+def columns_of(schema: T.StructType, names: list[str]) -> T.StructType:
+    return T.StructType([schema[n] for n in names])
+
+
 def stream_input(spark: SparkSession, folder: str, name: str, schema: T.StructType,
                  files_per_batch: int | None = None) -> DataFrame:
     """Stream the table ``<name>.parquet`` in ``folder``: a single file, or a folder of part files."""
@@ -74,10 +81,12 @@ def landing_to_bronze(lines: DataFrame, root: str, checkpoint: str) -> None:
     stamp, above all earlier ones.
     """
     spark, problem = lines.sparkSession, line_problem(S.MOVIE_DOC)
+    stamps = columns_of(S.MOVIE_BRONZE, [S.INGEST_TS])  # one row per micro-batch
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        last = read_batches(spark, f"{root}/bronze", S.MOVIE_BRONZE).agg(F.max(S.INGEST_TS)).first()[0] or 0
+        last = read_batches(spark, f"{root}/stamps", stamps).agg(F.max(S.INGEST_TS)).first()[0] or 0
         stamp = max(clock_micros(), last + 1)
+        write_batch(spark.createDataFrame([(stamp,)], stamps), f"{root}/stamps", checkpoint, batch_id)
         checked = (
             batch.where(F.col("path") == F.lit(LANDING_PATHS["movies"])).withColumn("value", trimmed("value"))
             .where(F.col("value") != F.lit("")).withColumn("reason", problem(F.col("value")))
@@ -99,33 +108,37 @@ def stream_landing_to_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_batches(spark, f"{run}/bronze", S.MOVIE_BRONZE)
 
 
-# -- loads gathered from a stream ----------------------------------------------------------
+# -- tables kept current from loads ------------------------------------------------------
 
-def gather(source: DataFrame, root: str, checkpoint: str) -> DataFrame:
-    """Store all rows that the stream has ready; returns every row ever gathered under ``root``.
+def keep_current(source: DataFrame, state: KeyedParts, reduce: Callable[[DataFrame], DataFrame], table: KeyedParts,
+                 derive: Callable[[DataFrame, DataFrame], DataFrame], checkpoint: str, mode: str = "append") -> None:
+    """Keep ``table`` current with the loads of a stream, in the parts that each micro-batch touches.
 
-    A load may arrive in several micro-batches, or after a newer one. Tables
-    are therefore derived from all gathered rows once the stream has caught up,
-    and come out the same whatever the order of arrival. Rows delivered again
-    by a new checkpoint change nothing in a merge.
+    A load may arrive in several micro-batches, after a newer one, or again. So ``state`` holds what each
+    load had to say on each key, ``reduce`` merges new rows into it whatever their order, and
+    ``derive(start, state)`` gives the table's rows from those it had before the stream and from the state.
+    A micro-batch that runs again after a stop changes nothing further.
     """
-    run_available(source.writeStream.foreachBatch(lambda batch, batch_id: write_batch(batch, root, checkpoint, batch_id))
-                  .option("checkpointLocation", checkpoint))
-    return read_batches(source.sparkSession, root, source.schema)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.select(*state.schema.fieldNames())
+        if not batch.isEmpty():
+            parts = state.fold(batch, reduce)
+            table.replace(derive(table.read(parts, first=True), state.read(parts)))
 
+    run_available(source.writeStream.outputMode(mode).foreachBatch(apply).option("checkpointLocation", checkpoint))
 
-def _starting_rows(table: DataFrame, path: str) -> DataFrame:
-    """The table as it was before the stream's first run, kept at ``path``."""
-    spark = table.sparkSession
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        table.write.mode("overwrite").parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+
+def started(table: KeyedParts, stored: DataFrame) -> KeyedParts:
+    """``table``, holding ``stored`` as its first change if it is new."""
+    if not table.versions():
+        table.replace(stored)
+    return table
 
 
 # -- curated upsert per load group ---------------------------------------------------------
 
 def group_upserts(batch: DataFrame) -> DataFrame:
-    """A micro-batch's load groups folded into one upsert source (movies).
+    """Load groups folded into one upsert source (movies).
 
     Per id: first-insert columns from its first group, updated columns from
     its last; NULL ids give one row per group.
@@ -136,28 +149,37 @@ def group_upserts(batch: DataFrame) -> DataFrame:
     return upsert_end_state(projected, "movie_id", S.MOVIES_UPDATED).select(*S.MOVIES_CURATED.fieldNames())
 
 
-def curated_upsert_stream(bronze: DataFrame, lake: Lakehouse, checkpoint: str) -> None:
-    """Keep silver.movies_curated current: one guarded upsert per load, all in one atomic replacement."""
-    own = f"{lake.root}/_streams/movies_curated"
-    start = _starting_rows(lake.read(SILVER, "movies_curated"), f"{own}/start")
-    rows = gather(bronze, f"{own}/rows", checkpoint)
-    lake.replace(SILVER, "movies_curated", merge_upsert(start, group_upserts(rows), "movie_id", "as_of", S.MOVIES_UPDATED))
+def first_and_last(rows: DataFrame) -> DataFrame:
+    """Each movie's best row in its first and in its last load; one row per load for NULL ids. All that upserts need."""
+    of_id = Window.partitionBy("id")
+    stamp = F.col(S.INGEST_TS)
+    return (one_per_stamp(rows, "id", MOVIE_TIE_BREAK, MOVIE_FINGERPRINT)
+            .withColumns({"_first": F.min(stamp).over(of_id), "_last": F.max(stamp).over(of_id)})
+            .where(F.col("id").isNull() | (stamp == F.col("_first")) | (stamp == F.col("_last"))).drop("_first", "_last"))
+
+
+def curated_upsert_stream(bronze: DataFrame, stored: DataFrame, root: str, checkpoint: str) -> KeyedParts:
+    """The curated movies under ``root``, at first ``stored``, after one guarded upsert per load of the stream."""
+    spark = bronze.sparkSession
+    table = started(KeyedParts(spark, f"{root}/movies_curated", S.MOVIES_CURATED, "movie_id"), stored)
+    state = KeyedParts(spark, f"{root}/movie_loads", columns_of(S.MOVIE_BRONZE, MOVIE_FINGERPRINT), "id")
+    keep_current(bronze, state, first_and_last, table,
+                 lambda start, loads: merge_upsert(start, group_upserts(loads), "movie_id", "as_of", S.MOVIES_UPDATED), checkpoint)
+    return table
 
 
 def stream_movies_curated_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The curated movie table kept current from bronze read as a stream."""
     run = new_run_dir(spark, "stream-curated")
-    lake = Lakehouse(spark, run, run_prefix(run))
-    lake.adopt(SILVER, "movies_curated", f"{sf_dir.rstrip('/')}/movie_catalog.parquet", S.MOVIES_CURATED)
-    curated_upsert_stream(stream_input(spark, sf_dir, "movie_records", S.MOVIE_BRONZE), lake, f"{run}/_checkpoint")
-    return lake.read(SILVER, "movies_curated")
+    return curated_upsert_stream(stream_input(spark, sf_dir, "movie_records", S.MOVIE_BRONZE),
+                                 read_input(spark, sf_dir, "movie_catalog"), run, f"{run}/_checkpoint").read()
 
 
 # -- insert-only links per load group -----------------------------------------------------
 
-def insert_only_stream(source: DataFrame, start: DataFrame, keys: list[str], candidates, root: str, checkpoint: str) -> DataFrame:
+def with_first_seen(start: DataFrame, candidates: DataFrame, keys: list[str]) -> DataFrame:
     """``start`` and, per new key, the row of the first load that has it."""
-    added = insert_only_end_state(candidates(gather(source, f"{root}/rows", checkpoint)), keys).select(*start.columns)
+    added = insert_only_end_state(candidates, keys).select(*start.columns)
     return start.unionByName(merge_insert_only(start, added, keys))
 
 
@@ -169,12 +191,21 @@ def genre_candidates(batch: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def genre_link_stream(bronze: DataFrame, stored: DataFrame, root: str, checkpoint: str) -> KeyedParts:
+    """The movie genre links under ``root``, at first ``stored``, after one insert-only merge per load of the stream."""
+    spark = bronze.sparkSession
+    table = started(KeyedParts(spark, f"{root}/movies_genres", S.MOVIES_GENRES, "movie_id"), stored)
+    state = KeyedParts(spark, f"{root}/movie_loads", columns_of(S.MOVIE_BRONZE, MOVIE_FINGERPRINT), "id")
+    keep_current(bronze, state, lambda rows: one_per_stamp(rows, "id", MOVIE_TIE_BREAK, MOVIE_FINGERPRINT), table,
+                 lambda start, loads: with_first_seen(start, genre_candidates(loads), ["movie_id", "genre_id"]), checkpoint)
+    return table
+
+
 def stream_genre_links_insert_only(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Movie genre links accumulated from bronze read as a stream."""
     run = new_run_dir(spark, "stream-genres")
-    stored = read_input(spark, sf_dir, "movie_genre_links").select(*S.MOVIES_GENRES.fieldNames())
-    return insert_only_stream(stream_input(spark, sf_dir, "movie_records", S.MOVIE_BRONZE), stored, ["movie_id", "genre_id"],
-                              genre_candidates, run, f"{run}/_checkpoint")
+    return genre_link_stream(stream_input(spark, sf_dir, "movie_records", S.MOVIE_BRONZE),
+                             read_input(spark, sf_dir, "movie_genre_links"), run, f"{run}/_checkpoint").read()
 
 
 def seasons_per_group(batch: DataFrame) -> DataFrame:
@@ -183,19 +214,42 @@ def seasons_per_group(batch: DataFrame) -> DataFrame:
     return season_candidates(winners)
 
 
+def season_stream(bronze: DataFrame, root: str, checkpoint: str) -> KeyedParts:
+    """The seasons under ``root`` after one insert-only merge per load of the stream."""
+    spark = bronze.sparkSession
+    table = KeyedParts(spark, f"{root}/series_seasons", S.SERIES_SEASONS, "series_id")
+    state = KeyedParts(spark, f"{root}/series_loads", columns_of(S.SERIES_BRONZE, SERIES_FINGERPRINT), "id")
+    # The table starts empty, so all of it comes from the state.
+    keep_current(bronze, state, lambda rows: one_per_stamp(rows, "id", SERIES_TIE_BREAK, SERIES_FINGERPRINT), table,
+                 lambda _, loads: with_first_seen(spark.createDataFrame([], S.SERIES_SEASONS), seasons_per_group(loads),
+                                                  ["series_id", "season_id"]), checkpoint)
+    return table
+
+
 def stream_series_seasons_insert_only(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The season table accumulated from bronze series read as a stream."""
     run = new_run_dir(spark, "stream-seasons")
-    return insert_only_stream(stream_input(spark, sf_dir, "series_records", S.SERIES_BRONZE), spark.createDataFrame([], S.SERIES_SEASONS),
-                              ["series_id", "season_id"], seasons_per_group, run, f"{run}/_checkpoint")
+    return season_stream(stream_input(spark, sf_dir, "series_records", S.SERIES_BRONZE), run, f"{run}/_checkpoint").read()
 
 
 # -- stateless and aggregating streams ------------------------------------------------------
 
+def distinct_rows_stream(bronze: DataFrame, root: str, checkpoint: str) -> KeyedParts:
+    """The distinct rows of a bronze stream under ``root``. Repeats share their stamp, so a load meets only the parts of its stamps."""
+    table = KeyedParts(bronze.sparkSession, f"{root}/distinct", bronze.schema, S.INGEST_TS)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if not batch.isEmpty():
+            table.fold(batch, DataFrame.distinct)
+
+    run_available(bronze.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint))
+    return table
+
+
 def stream_dedup_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bronze movie rows streamed with exact repeats dropped, however late they arrive."""
     run = new_run_dir(spark, "stream-dedup")
-    return gather(stream_input(spark, sf_dir, "movie_records", S.MOVIE_BRONZE), f"{run}/rows", f"{run}/_checkpoint").distinct()
+    return distinct_rows_stream(stream_input(spark, sf_dir, "movie_records", S.MOVIE_BRONZE), run, f"{run}/_checkpoint").read()
 
 
 def _both_streams(spark: SparkSession, sf_dir: str, cols: list[str]) -> DataFrame:
@@ -216,56 +270,61 @@ LOAD_VOLUME_SCHEMA = T.StructType([
 ])
 
 
-def stream_load_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Bronze rows and distinct ids per dataset and UTC hour of their load stamp.
+def load_volume_stream(rows: DataFrame, root: str, checkpoint: str) -> KeyedParts:
+    """Rows and distinct ids per dataset and UTC hour, from a stream of (dataset, id, _ingest_ts).
 
-    Stream state is kept per (dataset, hour, id), so one hour holding a whole
-    load spreads over partitions instead of growing one set; each batch then
-    rolls the state up per hour (row count and non-NULL ids).
+    The stream counts per (dataset, hour, id) and hands on only counts that changed, so one hour holding a
+    whole load spreads over tasks. They replace their predecessors, and their hours are summed up again.
     """
-    run = new_run_dir(spark, "stream-volume")
-    rows = _both_streams(spark, sf_dir, ["id", S.INGEST_TS])
-    per_id = rows.groupBy("dataset", F.window(micros_to_instant(S.INGEST_TS), "1 hour").alias("w"), "id").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    path = f"{run}/volume"
+    keys = ["dataset", "window_start", "id"]
+    counts = rows.groupBy("dataset", F.window(micros_to_instant(S.INGEST_TS), "1 hour").alias("w"), "id").agg(F.count(F.lit(1)).alias("n"))
+    table = KeyedParts(rows.sparkSession, f"{root}/volume", LOAD_VOLUME_SCHEMA, "window_start")
+    state = KeyedParts(rows.sparkSession, f"{root}/counts", T.StructType([
+        *LOAD_VOLUME_SCHEMA.fields[:2], T.StructField("id", T.LongType()), T.StructField("n", T.LongType())]), "window_start")
+    keep_current(counts.select("dataset", F.col("w.start").alias("window_start"), "id", "n"), state,
+                 lambda r: r.groupBy(*keys).agg(F.max("n").alias("n")), table,
+                 lambda _, r: r.groupBy("dataset", "window_start").agg(F.sum("n").alias("row_count"), F.count("id").alias("distinct_ids")),
+                 checkpoint, "update")
+    return table
 
-    def per_hour(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("dataset", F.col("w.start").alias("window_start")).agg(
-            F.sum("n").alias("row_count"), F.count("id").alias("distinct_ids")
-        )
 
-    _complete_to(per_id, path, per_hour, f"{run}/_checkpoint")
-    return spark.read.schema(LOAD_VOLUME_SCHEMA).parquet(path)
+def stream_load_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bronze rows and distinct ids per dataset and UTC hour of their load stamp."""
+    run = new_run_dir(spark, "stream-volume")
+    return load_volume_stream(_both_streams(spark, sf_dir, ["id", S.INGEST_TS]), run, f"{run}/_checkpoint").read()
 
 
-TRENDING_SCHEMA = T.StructType([
-    T.StructField("rank", T.IntegerType()), T.StructField("movie_id", T.LongType()),
-    T.StructField("popularity", T.DoubleType()), T.StructField("ingest_ts", T.LongType()),
-])
+NEWEST_SCHEMA = T.StructType([
+    T.StructField("movie_id", T.LongType()), T.StructField("ingest_ts", T.LongType()), T.StructField("popularity", T.DoubleType())])
 
 
 def top_trending(latest: DataFrame, top: int = 10) -> DataFrame:
-    """The ``top`` ids by popularity at their newest stamp (ties by id)."""
-    ranked = latest.where(F.col("newest.popularity").isNotNull()).select(
-        F.col("id").alias("movie_id"), F.col("newest.popularity").alias("popularity"),
-        F.col(f"newest.{S.INGEST_TS}").alias("ingest_ts"),
-    ).orderBy(F.col("popularity").desc(), F.col("movie_id").asc()).limit(top)
-    return ranked.select(
-        F.row_number().over(Window.orderBy(F.col("popularity").desc(), F.col("movie_id").asc())).cast("int").alias("rank"),
-        "movie_id", "popularity", "ingest_ts",
-    )
+    """The ``top`` movies by popularity at their newest stamp (ties by id), from (movie_id, ingest_ts, popularity)."""
+    order = [F.col("popularity").desc(), F.col("movie_id").asc()]
+    ranked = latest.where(F.col("popularity").isNotNull()).orderBy(*order).limit(top)
+    return ranked.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "movie_id", "popularity", "ingest_ts")
+
+
+def trending_stream(bronze: DataFrame, root: str, checkpoint: str, top: int = 10) -> KeyedParts:
+    """The ``top`` movies of each part of the ids by their newest load; the overall top is among them.
+
+    The stream hands on only movies with new rows. Their parts are ranked again, the others keep their rows.
+    """
+    # Largest stamp first, then the largest popularity at that stamp (NULL sorts lowest).
+    newest = F.max(F.struct(F.col(S.INGEST_TS).alias("ingest_ts"), "popularity"))
+    changed = bronze.where("id is not null").groupBy(F.col("id").alias("movie_id")).agg(newest.alias("n")).select("movie_id", "n.*")
+    state = KeyedParts(bronze.sparkSession, f"{root}/newest", NEWEST_SCHEMA, "movie_id")
+    table = KeyedParts(bronze.sparkSession, f"{root}/trending", NEWEST_SCHEMA, "movie_id")
+    in_part = Window.partitionBy(table.part()).orderBy(F.col("popularity").desc_nulls_last(), "movie_id")
+    keep_current(changed, state, lambda r: r.groupBy("movie_id").agg(F.max(F.struct("ingest_ts", "popularity")).alias("n")).select("movie_id", "n.*"),
+                 table, lambda _, r: r.withColumn("_rank", F.row_number().over(in_part)).where(F.col("_rank") <= top), checkpoint, "update")
+    return table
 
 
 def stream_trending_movies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten most popular movies by their newest load, maintained as bronze streams in."""
     run = new_run_dir(spark, "stream-trending")
-    bronze = stream_input(spark, sf_dir, "movie_records", S.MOVIE_BRONZE).where(F.col("id").isNotNull())
-    # Largest stamp first, then the largest popularity at that stamp (NULL sorts lowest).
-    latest = bronze.groupBy("id").agg(F.max(F.struct(S.INGEST_TS, "popularity")).alias("newest"))
-    path = f"{run}/trending"
-    _complete_to(latest, path, top_trending, f"{run}/_checkpoint")
-    return spark.read.schema(TRENDING_SCHEMA).parquet(path)
+    return top_trending(trending_stream(stream_input(spark, sf_dir, "movie_records", S.MOVIE_BRONZE), run, f"{run}/_checkpoint").read())
 
 
 GAP_SCHEMA = T.StructType([
