@@ -14,11 +14,10 @@ from __future__ import annotations
 import argparse
 import json
 
-from pyspark.sql import functions as F
-
 from reelhouse import schemas as S
 from reelhouse.session import build_session
 from reelhouse.sources.bronze import WRITE_MODES, load_bronze
+from reelhouse.sources.landing import landing_lines
 from reelhouse.sources.tables import BRONZE, GOLD, SILVER, Lakehouse
 
 def _lake(spark, warehouse: str) -> Lakehouse:
@@ -35,18 +34,10 @@ def _lake(spark, warehouse: str) -> Lakehouse:
             for t in spark.catalog.listTables(lake.namespace(layer)):
                 if not t.isTemporary and root not in lake.location(layer, t.name):
                     spark.sql(f"DROP TABLE {lake.name(layer, t.name)}")
-        for name in lake.stored_tables(layer):
-            lake.attach(layer, name)
+    lake.attach_all()
     return lake
 
 
-def landing_lines(spark, filepath: str):
-    """An NDJSON file or folder as (path, line_no, value) rows; line numbers follow file order, with gaps."""
-    return spark.read.text(filepath).select(
-        F.lit(filepath).alias("path"), F.monotonically_increasing_id().alias("line_no"), "value"
-    )
-
-
 def main(argv: list[str] | None = None) -> dict:
     parser = argparse.ArgumentParser(prog="reelhouse")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -54,7 +45,7 @@ def main(argv: list[str] | None = None) -> dict:
     load.add_argument("--warehouse", required=True)
     load.add_argument("--filepath", required=True, help="landing NDJSON file or folder")
     load.add_argument("--table_name", required=True, help="bronze table (movies or series use the declared schema)")
-    load.add_argument("--infer_rows", type=int, default=10_000, help="lines used to infer other tables' schemas")
+    load.add_argument("--infer_rows", type=int, default=10_000, help="lines used to infer other tables' schemas; 0: all")
     load.add_argument("--write_mode", default="append", choices=list(WRITE_MODES))
     ingest = sub.add_parser("ingest", help="archive to landing to bronze for both datasets")
     ingest.add_argument("--warehouse", required=True)
@@ -71,6 +62,11 @@ def main(argv: list[str] | None = None) -> dict:
         if args.table_name in S.DOC_SCHEMAS:
             result = load_bronze(lake, lines, args.table_name, S.DOC_SCHEMAS[args.table_name], args.write_mode)
             report = {"table": result.table, "rows": result.rows, "rejected": result.rejected, "stamp": result.stamp}
+        elif args.infer_rows == 0:
+            from reelhouse.plans.ingest import load_undeclared
+
+            result = load_undeclared(lake, args.filepath, args.table_name, args.write_mode)
+            report = {"table": result.table, "rows": result.rows, "rejected": result.rejected, "stamp": result.stamp}
         else:
             from reelhouse.plans.ingest import load_inferred
 

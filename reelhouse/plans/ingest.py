@@ -17,8 +17,8 @@ from pyspark.sql import types as T
 from reelhouse import schemas as S
 from reelhouse.sources import archive, landing
 from reelhouse.functions.json_lines import line_problem
-from reelhouse.sources.bronze import LoadRejected, LoadResult, load_bronze
-from reelhouse.sources.tables import BRONZE, Lakehouse
+from reelhouse.sources.bronze import WRITE_MODES, LoadRejected, LoadResult, load_bronze
+from reelhouse.sources.tables import BRONZE, Lakehouse, SchemaMismatch, widens
 from reelhouse.session import new_run_dir, read_input, run_prefix
 
 log = logging.getLogger(__name__)
@@ -122,6 +122,27 @@ def load_inferred(lake: Lakehouse, lines: DataFrame, table: str, infer_rows: int
     return lake.read(BRONZE, table)
 
 
+def load_undeclared(lake: Lakehouse, filepath: str, table: str, write_mode: str = "append", stamp: int | None = None) -> LoadResult:
+    """Load an NDJSON file or folder into ``bronze.<table>`` without a declared schema.
+
+    The first load creates the table with the schema of the whole file. Later ones keep the stored definition:
+    a file whose values don't fit it, or that fills fields the table lacks, raises SchemaMismatch and writes
+    nothing. Lines that mix types within a field go to the table's quarantine.
+    """
+    if write_mode not in WRITE_MODES:
+        raise ValueError(f"write_mode must be one of {WRITE_MODES}, not {write_mode!r}")
+    if lake.attach(BRONZE, table):
+        schema = T.StructType([f for f in lake.schema(BRONZE, table).fields if f.name != S.INGEST_TS])
+        found = landing.infer_whole_schema(lake.spark, filepath, filled_only=True)
+        if not widens(found, schema):
+            raise SchemaMismatch(f"{filepath} holds {found.simpleString()}, {table} {schema.simpleString()}")
+    else:
+        schema = landing.infer_whole_schema(lake.spark, filepath)
+    result = load_bronze(lake, landing.landing_lines(lake.spark, filepath), table, schema, write_mode, stamp)
+    log.info("loaded %d lines of %s into %s (%s)", result.rows, filepath, result.table, write_mode)
+    return result
+
+
 def load_bronze_inferred(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Movies landing to bronze with a schema inferred from the first 10,000 lines."""
     lake = _lake(spark, "load-inferred")

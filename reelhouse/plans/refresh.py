@@ -7,7 +7,7 @@ merge or rebuild, and returns the table as written.
 
 from __future__ import annotations
 
-import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelhouse import schemas as S
 from reelhouse.operators.dedup import MOVIE_FINGERPRINT, SERIES_FINGERPRINT, newest_movies, newest_series
 from reelhouse.plans import gold, movies, series
-from reelhouse.session import new_run_dir, read_input, run_prefix
+from reelhouse.session import new_run_dir, path_exists, read_input, run_prefix
 from reelhouse.sources.tables import BRONZE, GOLD, SILVER, Lakehouse
 
 MOVIES_CURATED_FIRST_REFRESH_SQL = (
@@ -186,19 +186,12 @@ class RefreshStopped(RuntimeError):
     """Raised by a stop hook to end a refresh part-way (used to exercise restarts)."""
 
 
-def user_queries(sql_dir: str | None, layer: str) -> list[tuple[str, str]]:
+def user_queries(spark: SparkSession, sql_dir: str | None, layer: str) -> list[tuple[str, str]]:
     """(table name, SQL text) of every ``<sql_dir>/<layer>/*.sql`` file, in name order."""
-    if not sql_dir:
+    if not sql_dir or not path_exists(spark, f"{sql_dir}/{layer}"):
         return []
-    folder = os.path.join(sql_dir, layer)
-    if not os.path.isdir(folder):
-        return []
-    out = []
-    for name in sorted(os.listdir(folder)):
-        if name.endswith(".sql"):
-            with open(os.path.join(folder, name), encoding="utf-8") as f:
-                out.append((name[: -len(".sql")], f.read()))
-    return out
+    files = spark.read.option("pathGlobFilter", "*.sql").text(f"{sql_dir}/{layer}", wholetext=True)
+    return sorted((name[: -len(".sql")], text) for name, text in files.select("_metadata.file_name", "value").collect())
 
 
 #: Tables that the refresh or the loads write themselves.
@@ -209,17 +202,17 @@ BUILT_IN = {"movies", "series", "movies_curated", "movies_genres", "series_curat
 def run_user_queries(lake: Lakehouse, layer: str, sql_dir: str | None, after_write) -> list[str]:
     """Run each user SELECT of a layer and save it as its own table of that layer.
 
-    A file holds one Spark SQL SELECT and may name the layers as ``{bronze}``,
-    ``{silver}`` and ``{gold}`` (for example ``FROM {silver}.movies_curated``).
+    A file holds one Spark SQL SELECT and names tables as ``{bronze}.table``, ``{silver}.table`` and
+    ``{gold}.table``. Braces that don't name an existing table stay as written.
     """
-    names = {k: f"`{lake.namespace(k)}`" for k in (BRONZE, SILVER, GOLD)}
+    def named(match: re.Match) -> str:
+        return lake.name(*match.groups()) if lake.exists(*match.groups()) else match[0]
+
     made = []
-    for table, text in user_queries(sql_dir, layer):
+    for table, text in user_queries(lake.spark, sql_dir, layer):
         if table in BUILT_IN:
             raise ValueError(f"{table}.sql would overwrite a built-in table; give the file another name")
-        for k, v in names.items():
-            text = text.replace(f"{{{k}}}", v)
-        lake.rebuild(layer, table, lake.spark.sql(text))
+        lake.rebuild(layer, table, lake.spark.sql(re.sub(r"\{(bronze|silver|gold)\}\.(\w+)", named, text)))
         after_write(table)
         made.append(table)
     return made

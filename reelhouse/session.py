@@ -73,6 +73,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file on the storage that ``path`` names."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    out = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
 def run_prefix(run_dir: str) -> str:
     """A catalog-name prefix unique to one run folder."""
     return "r" + run_dir.rstrip("/").rsplit("-", 1)[-1] + "_"

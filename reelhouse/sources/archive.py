@@ -15,8 +15,9 @@ import uuid
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from reelhouse.functions.json_lines import json_values
+from reelhouse.functions.json_lines import json_documents, json_values
 from reelhouse.session import path_exists
 
 DATASETS = ("movies", "series")
@@ -44,6 +45,15 @@ def compact_members(members: DataFrame, dataset: str) -> DataFrame:
     ).select("dataset", "member", (F.col("_pos") + 1).cast("bigint").alias("seq"), "value")
 
 
+def checked_members(members: DataFrame, dataset: str, schema: T.StructType) -> DataFrame:
+    """What compact_members gives, but a member that isn't one or more documents fitting ``schema`` stops the query."""
+    documents = json_documents(schema)(F.col("content"))
+    failure = F.raise_error(F.concat(F.lit("not documents of the declared schema: "), "member")).cast("array<string>")
+    chosen = select_members(members, dataset).select("member", documents.alias("docs")).select(
+        "member", F.posexplode(F.coalesce("docs", failure)).alias("at", "value"))
+    return chosen.select(F.lit(dataset).alias("dataset"), "member", (F.col("at") + 1).cast("bigint").alias("seq"), "value")
+
+
 # -- landing files ------------------------------------------------------------------
 
 def landing_path(root: str, dataset: str) -> str:

@@ -99,11 +99,27 @@ def infer_schema(spark: SparkSession, lines: DataFrame, n: int, scratch: str) ->
     return storable(spark.read.option("mode", "DROPMALFORMED").json(scratch).schema)
 
 
+def landing_lines(spark: SparkSession, filepath: str) -> DataFrame:
+    """An NDJSON file or folder as (path, line_no, value) rows; line numbers follow file order, with gaps."""
+    return spark.read.text(filepath).select(
+        F.lit(filepath).alias("path"), F.monotonically_increasing_id().alias("line_no"), "value"
+    )
+
+
+def infer_whole_schema(spark: SparkSession, filepath: str, filled_only: bool = False) -> T.StructType:
+    """The schema of all lines of an NDJSON file or folder, inferred in parallel.
+
+    Whole numbers are bigint and text is string. A field without any value is string too, or left out with ``filled_only``.
+    """
+    reader = spark.read.option("mode", "DROPMALFORMED").option("dropFieldIfAllNull", str(filled_only).lower())
+    return storable(reader.json(filepath).schema)
+
+
 def schema_rows(path: str, schema: T.StructType, lines_used: int) -> list[tuple]:
     return [(path, i + 1, f.name, f.dataType.simpleString(), lines_used) for i, f in enumerate(schema.fields)]
 
 
 __all__ = [
-    "BLANK", "LANDING_PATHS", "PATH_DATASET", "first_lines", "infer_schema", "parse_accepted",
+    "BLANK", "LANDING_PATHS", "PATH_DATASET", "first_lines", "infer_schema", "infer_whole_schema", "landing_lines", "parse_accepted",
     "READ_ALL", "rejected_lines", "scan_ndjson", "schema_rows", "stamp_ingest", "storable", "unknown_fields", "with_problems",
 ]

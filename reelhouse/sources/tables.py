@@ -27,7 +27,8 @@ class SchemaMismatch(ValueError):
     """A batch does not fit the declared columns of the table it is written to."""
 
 
-def _widening_ok(src: T.DataType, dst: T.DataType) -> bool:
+def widens(src: T.DataType, dst: T.DataType) -> bool:
+    """Whether every value of type ``src`` has its like in ``dst``; a struct may lack fields."""
     if src == dst or isinstance(src, T.NullType):
         return True
     ints = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
@@ -39,9 +40,9 @@ def _widening_ok(src: T.DataType, dst: T.DataType) -> bool:
         names = {f.name: f.dataType for f in src.fields}
         if set(names) - {f.name for f in dst.fields}:
             return False
-        return all(f.name not in names or _widening_ok(names[f.name], f.dataType) for f in dst.fields)
+        return all(f.name not in names or widens(names[f.name], f.dataType) for f in dst.fields)
     if isinstance(dst, T.ArrayType) and isinstance(src, T.ArrayType):
-        return _widening_ok(src.elementType, dst.elementType)
+        return widens(src.elementType, dst.elementType)
     return False
 
 
@@ -62,7 +63,7 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     bad = [
         f"{f.name}: {have[f.name].simpleString()} -> {f.dataType.simpleString()}"
         for f in schema.fields
-        if not _widening_ok(have[f.name], f.dataType)
+        if not widens(have[f.name], f.dataType)
     ]
     if bad:
         raise SchemaMismatch("incompatible column types: " + "; ".join(bad))
@@ -160,6 +161,12 @@ class Lakehouse:
         self.spark.sql(f"CREATE TABLE {self.name(layer, table)} USING parquet LOCATION '{snaps[-1]}'")
         return True
 
+    def attach_all(self) -> None:
+        """Register every stored table of every layer, as a later session needs them."""
+        for layer in (BRONZE, SILVER, GOLD):
+            for table in self.stored_tables(layer):
+                self.attach(layer, table)
+
     def declare(self, layer: str, table: str, schema: T.StructType) -> None:
         """Create the table with its declared columns unless it already exists."""
         if self.attach(layer, table):
