@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.operators.dedup import newest_movies
@@ -72,72 +74,77 @@ def revenue_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 # -- genre tagging ----------------------------------------------------------------------
 
 TOKEN_SPLIT = r"[^\p{L}\p{N}]+"
+#: Hashed words. Bounds the model's size, whatever the vocabulary.
+FEATURES = 1 << 16
+#: Movies that a word's share of a genre is mixed with, at the genre's usual share, before it counts as evidence.
+PRIOR = 2.0
+#: Least probability of a tag.
+LIKELY = 0.4
 
 
-def overview_tokens(text: Column) -> Column:
-    """Distinct lower-cased word tokens of a text."""
-    return F.array_distinct(F.filter(F.split(F.lower(text), TOKEN_SPLIT), lambda t: F.length(t) > 1))
+def word_features(text: Column) -> Column:
+    """The distinct words of a text, lower-cased and hashed."""
+    words = F.filter(F.split(F.lower(text), TOKEN_SPLIT), lambda t: t != "")
+    return F.array_distinct(F.transform(words, lambda t: F.pmod(F.xxhash64(t), F.lit(FEATURES)).cast("int")))
 
 
 def labelled_genres(bronze: DataFrame) -> DataFrame:
+    """(movie_id, features, labels) of the movies with an overview and a genre, from each one's newest row."""
     newest = newest_movies(bronze.where(F.col("id").isNotNull()))
     genre_ids = F.array_distinct(F.filter(F.transform("genres", lambda g: g["id"]), lambda v: v.isNotNull()))
-    docs = newest.select(
-        F.col("id").alias("movie_id"), overview_tokens(F.col("overview")).alias("tokens"), genre_ids.alias("labels")
-    )
-    return docs.where(
-        F.col("tokens").isNotNull() & (F.size("tokens") > 0) & F.col("labels").isNotNull() & (F.size("labels") > 0)
-    )
+    docs = newest.where("overview <> ''").select(
+        F.col("id").alias("movie_id"), word_features(F.col("overview")).alias("features"), genre_ids.alias("labels"))
+    return docs.where(F.size("labels") > 0)
 
 
-def train_genre_tagger(train: DataFrame, min_precision: float = 0.7, min_docs: int = 5) -> DataFrame:
-    """Indicator words per genre: (token, genre_id, precision, docs).
+def train_genre_tagger(train: DataFrame) -> DataFrame:
+    """A linear model per genre over all words: (feature, genre_id, weight).
 
-    A token indicates a genre when at least ``min_precision`` of the training
-    movies containing it carry that genre, over at least ``min_docs`` movies.
-    Training is two aggregations (token counts and token-genre counts); no
-    pairs of movies are formed.
+    A word speaks for a genre as far as it raises the genre's share among the movies that have the word. Rare
+    words are drawn towards the usual share instead of being dropped. The cube of the rise counts as the
+    chance that the word alone settles the genre, and a text has the genre unless all its words fail to.
+    So the weights, logarithms of a word's chance to fail, add up. Training counts words in one pass.
     """
-    pairs = train.select(F.explode("tokens").alias("token"), "labels")
-    token_docs = pairs.groupBy("token").agg(F.count(F.lit(1)).alias("docs")).where(F.col("docs") >= min_docs)
-    token_genre = pairs.select("token", F.explode("labels").alias("genre_id")).groupBy("token", "genre_id").agg(
-        F.count(F.lit(1)).alias("hits")
-    )
-    return token_genre.join(token_docs, "token").select(
-        "token", "genre_id", (F.col("hits") / F.col("docs")).alias("precision"), "docs"
-    ).where(F.col("precision") >= min_precision)
-
-
-def tag_genres(indicators: DataFrame, docs: DataFrame, min_hits: int = 2, fallback: DataFrame | None = None) -> DataFrame:
-    """(movie_id, genre_id) for every genre with at least ``min_hits`` indicator words in the text.
-
-    With ``fallback`` (a wider indicator table), a movie that gets no tag this
-    way takes the single genre with the most fallback indicator words (ties by
-    genre id), when it has any.
+    movies = train.count()
+    usual = train.select(F.explode("labels").alias("genre_id")).groupBy("genre_id").agg((F.count(F.lit(1)) / F.lit(movies)).alias("usual"))
+    # The genre None counts every movie with the word.
+    counts = (train.select("features", F.explode(F.concat("labels", F.array(F.lit(None).cast("long")))).alias("genre_id"))
+              .select(F.explode("features").alias("feature"), "genre_id").groupBy("feature", "genre_id").agg(F.count(F.lit(1)).alias("n")))
+    with_word = counts.where("genre_id is null").select("feature", F.col("n").alias("movies"))
+    share = (F.col("n") + PRIOR * F.col("usual")) / (F.col("movies") + PRIOR)
+    rise = F.least(F.greatest(share - F.col("usual"), F.lit(0.0)), F.lit(0.98))
+    return (counts.join(with_word, "feature").join(usual, "genre_id")
+            .select("feature", "genre_id", F.log(1 - F.pow(rise, F.lit(3.0))).alias("weight")).where("weight < 0"))
+
+
+def tag_genres(model: DataFrame, docs: DataFrame) -> DataFrame:
+    """(movie_id, genre_id) for every likely genre of a text, and for the likeliest one in any case (ties: smaller id).
+
+    The model has at most FEATURES weights a genre, so it is sent to all tasks.
     """
-    tokens = docs.select("movie_id", F.explode("tokens").alias("token"))
+    weights = model.toPandas()
+    if weights.empty:
+        return docs.sparkSession.createDataFrame([], "movie_id long, genre_id long")
+    genres, column = np.unique(weights["genre_id"], return_inverse=True)
+    table = np.zeros((FEATURES, len(genres)), np.float32)
+    table[weights["feature"], column] = weights["weight"]
+    shared = docs.sparkSession.sparkContext.broadcast((genres, table))
 
-    def hits(table: DataFrame) -> DataFrame:
-        return tokens.join(table.select("token", "genre_id"), "token").groupBy("movie_id", "genre_id").agg(
-            F.count(F.lit(1)).alias("hits"))
+    @F.pandas_udf("array<long>")
+    def tags(features: pd.Series) -> pd.Series:
+        genres, table = shared.value
+        chances = (1 - np.exp(table[f].sum(0)) for f in features)
+        return pd.Series([genres[(c >= LIKELY) | (np.arange(len(c)) == c.argmax())] for c in chances], dtype=object)
 
-    tags = hits(indicators).where(F.col("hits") >= min_hits).select("movie_id", "genre_id")
-    if fallback is None:
-        return tags
-    w = Window.partitionBy("movie_id").orderBy(F.col("hits").desc(), F.col("genre_id").asc())
-    best = hits(fallback).withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select("movie_id", "genre_id")
-    return tags.unionByName(best.join(tags.select("movie_id").distinct(), "movie_id", "left_anti"))
+    return docs.select("movie_id", F.explode(tags("features")).alias("genre_id"))
 
 
 def genre_tagger(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Learn genre indicator words from overviews, store them, and tag the held-out movies."""
+    """Learn from overviews which words speak for which genre, store the model, and tag the held-out movies."""
     docs = labelled_genres(read_input(spark, sf_dir, "movie_records"))
-    train = docs.where(~_held_out(F.col("movie_id")))
-    model = new_run_dir(spark, "genre-tagger")
-    train_genre_tagger(train).write.parquet(f"{model}/indicators")
-    train_genre_tagger(train, min_docs=2).write.parquet(f"{model}/fallback")
-    return tag_genres(spark.read.parquet(f"{model}/indicators"), docs.where(_held_out(F.col("movie_id"))),
-                      fallback=spark.read.parquet(f"{model}/fallback"))
+    model = f"{new_run_dir(spark, 'genre-tagger')}/model"
+    train_genre_tagger(docs.where(~_held_out(F.col("movie_id")))).write.parquet(model)
+    return tag_genres(spark.read.parquet(model), docs.where(_held_out(F.col("movie_id"))))
 
 
 def revenue_r2(predictions: DataFrame, bronze: DataFrame) -> float:
