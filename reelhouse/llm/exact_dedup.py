@@ -12,6 +12,7 @@ anything is called a copy.
 from __future__ import annotations
 
 import string
+import time
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -74,7 +75,8 @@ def find_copies(documents: DataFrame, folder: str, at: Column | None = None,
     all documents it has ever been given.
     """
     spark = documents.sparkSession
-    at = F.monotonically_increasing_id() if at is None else at
+    # Unique over runs, as long as their clocks go forward.
+    at = F.struct(F.lit(time.time_ns()).alias("run"), F.monotonically_increasing_id().alias("row")) if at is None else at
     text = normalised(F.col("text"))
     (documents.select(F.col("doc_id").cast("long"), at.alias("at"), digest(text).alias("digest"))
      .write.mode("append").parquet(f"{folder}/arrivals"))

@@ -39,6 +39,15 @@ DEPTH = 2
 #: Sampled agreement from which two sets are compared exactly: five standard errors below the similarity.
 LIKELY = 0.55
 
+#: Characters that a task describes at a time.
+CHARS = 500_000
+#: Let Spark drop rows by a Bloom filter of bounded size before it shuffles them for a join.
+PREFILTER = {
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1g",
+}
+
 _MULTIPLIERS = mix(np.arange(1, SAMPLED + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -66,7 +75,7 @@ def sample_tokens(sets: list[np.ndarray]) -> np.ndarray:
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for ids, texts in in_chunks(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+        for ids, texts in in_chunks(batch.column(0).to_pylist(), batch.column(1).to_pylist(), CHARS):
             sets = shingle_sets(texts)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array([set_id(s) for s in sets], pa.binary()),
@@ -184,6 +193,19 @@ def _exact_links(rows: list[tuple]) -> list[tuple]:
     return [(r[1], int(p), rows[h][1]) for r, p, h in zip(rows, partners, hang) if p or rows[h][1] != r[1]]
 
 
+def _prefiltered(store: IterationStore, df: DataFrame) -> DataFrame:
+    """Keep ``df``, computed with PREFILTER on."""
+    conf = store.spark.conf
+    before = {k: conf.get(k) for k in PREFILTER}
+    try:
+        for k, v in PREFILTER.items():
+            conf.set(k, v)
+        return store.keep(df)
+    finally:
+        for k, v in before.items():
+            conf.set(k, v)
+
+
 def near_duplicates(documents: DataFrame, runs: int = RUNS) -> DataFrame:
     """Per row of ``documents`` (doc_id, text): doc_id, class_id and n_links.
 
@@ -226,17 +248,17 @@ def near_duplicates(documents: DataFrame, runs: int = RUNS) -> DataFrame:
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for nodes, texts in in_chunks(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                # An id that several texts bear brings them all; only the one meant has this set.
-                own = [(n, s.tobytes()) for n, s in zip(nodes, shingle_sets(texts)) if set_id(s) == n]
-                yield pa.RecordBatch.from_arrays([pa.array([n for n, _ in own], pa.binary()), pa.array([s for _, s in own], pa.binary())],
+            for _, texts in in_chunks(range(batch.num_rows), batch.column(0).to_pylist(), CHARS):
+                sets = shingle_sets(texts)
+                yield pa.RecordBatch.from_arrays([pa.array([set_id(s) for s in sets], pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())],
                                                  names=["node", "shingles"])
 
-    texts = documents.join(members.select("doc_id", "node"), documents["doc_id"].eqNullSafe(members["doc_id"])).select("node", "text")
-    whole = texts.mapInArrow(shingles, "node binary, shingles binary").dropDuplicates(["node"])
+    # Few documents have a likely partner. Plain equality lets Spark drop the others before the shuffle; null ids equal nothing.
+    texts = documents.join(members.where("n > 1").select("doc_id"), "doc_id", "left_semi").unionByName(documents.where("doc_id is null"))
+    whole = texts.select("text").mapInArrow(shingles, "node binary, shingles binary").dropDuplicates(["node"])
     counted = pa.schema([("node", pa.binary()), ("links", pa.int64()), ("b", pa.binary())])
-    links = store.keep(
-        _in_blocks(members.select("component", "node", "copies", "n"), "component").join(whole, "node")
+    links = _prefiltered(
+        store, _in_blocks(members.select("component", "node", "copies", "n"), "component").join(whole, "node")
         .select("task", "node", "block", "copies", "shingles").repartition("task").sortWithinPartitions("task", "node")
         .mapInArrow(_per_task(_exact_links, counted), "node binary, links long, b binary"))
     classes = linked_components(links.select(F.col("node").alias("a"), "b"))

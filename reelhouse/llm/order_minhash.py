@@ -21,6 +21,8 @@ from pyspark.sql.types import StringType
 from reelhouse.session import read_input
 
 SKETCHES = 64
+#: Longer words are taken apart.
+LONG_WORD = 32
 #: Hashes that the sketches rank at a time, so that they stay in the processor's cache and long texts in memory.
 BLOCK = 1 << 15
 
@@ -42,7 +44,9 @@ SEEDS = _mixed(np.arange(1, SKETCHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B
 
 def text_fingerprint(text: str) -> str:
     """SKETCHES numbers of eight hexadecimal digits in one string."""
-    words = text.split(" ")
+    words = text.split() or [""]
+    if len(max(words, key=len)) > LONG_WORD:  # text without spaces: each character counts as a word
+        words = [u for w in words for u in (w if len(w) > LONG_WORD else (w,))]
     n = len(words)
     # The last k-mers are shorter, so any text has at least one.
     hashes = np.zeros(n + 2, np.uint64)
@@ -95,7 +99,8 @@ def with_next(rows: DataFrame) -> DataFrame:
     # One row per range: its smallest id, then that row's text.
     least = rows.groupBy("_range").agg(F.min(F.struct(F.col("doc_id").isNotNull(), "doc_id")).alias("least")).select(
         F.col("_range").alias("_of"), F.col("least.doc_id").alias("_least"))
-    heads = (rows.join(least, (F.col("_range") == F.col("_of")) & F.col("doc_id").eqNullSafe(F.col("_least")))
+    # ``least`` has one row per range, so it goes to the texts and not they to it.
+    heads = (rows.join(F.broadcast(least), (F.col("_range") == F.col("_of")) & F.col("doc_id").eqNullSafe(F.col("_least")))
              .groupBy("_range").agg(F.min("text").alias("text")).withColumn("fingerprint", fingerprint(F.col("text"))))
     passed, by_range = F.struct("text", "fingerprint"), Window.orderBy("_range")
     heads = heads.select("_range", F.coalesce(F.lead(passed).over(by_range), F.first(passed).over(

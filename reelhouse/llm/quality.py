@@ -1,7 +1,7 @@
 """Text quality by the votes of labelled neighbours in a latent-semantic space.
 
-Texts become counts of terms: short patterns of letters, digits and signs, and
-words that repeat the one before. Weighted by rarity over all documents and
+Texts become counts of terms: short patterns of letters, digits and signs,
+words, and words that repeat the one before. Weighted by rarity over all documents and
 reduced to a few latent dimensions, labelled texts are broadcast, and every
 document is compared with each of them in blocks of exact cosine products. The
 nearest ones vote for their label with their similarity as weight.
@@ -30,36 +30,53 @@ MAX_LABELLED = 4096
 #: Lowest score of a text that counts as good.
 GOOD = 0.3
 
+#: Terms that stand for patterns; term 0 counts repeated words, and the others are hashed words.
+PATTERNS = 1024
+#: Weight of a text's words beside its patterns.
+WORDS = 0.5
+#: Characters that a task scores at a time.
+CHARS = 500_000
+
 # Classes of bytes: letters of either case, digits, white space; a sign is its own class.
 _CLASS = np.arange(256, dtype=np.uint64)
 _CLASS[[*range(97, 123), *range(128, 256)]] = 1
 _CLASS[65:91] = 2
 _CLASS[48:58] = 3
 _CLASS[[9, 10, 11, 12, 13, 32]] = 4
+#: Marks either end of a text. No text in UTF-8 has this byte.
+_BORDER = 254
 
 
 def term_counts(texts: Sequence[str | None]) -> np.ndarray:
-    """Counts per text (rows) and term (columns). An empty text has the terms of its two borders."""
-    n = len(texts)
-    data = np.frombuffer(("\0" + "\0\0".join(t or "" for t in texts) + "\0").encode("utf-8", "surrogatepass"), np.uint8)
-    border = data == 0
+    """Counts per text (rows) and term (columns), each from its own text alone. An empty text has the terms of its two ends."""
+    n, end = len(texts), bytes([_BORDER])
+    whole = [end + (t or "").encode("utf-8", "surrogatepass") + end for t in texts]
+    data = np.frombuffer(b"".join(whole), np.uint8)
+    text = np.repeat(np.arange(n), list(map(len, whole)))
     kind = _CLASS[data]
+    kind[data == _BORDER] = _BORDER
     # A run of one class counts once, but for signs, whose number tells shouting from a sentence's end.
-    keep = np.concatenate([[True], (kind[1:] != kind[:-1]) | (kind[1:] > 4) | border[1:]])
-    text = (np.cumsum(border) - 1)[keep] // 2
-    kind = kind[keep]
-    pad = np.concatenate([kind, np.zeros(3, np.uint64)])
-    grams = sum(pad[j:j + len(kind)] << np.uint64(8 * j) for j in range(4))
-    term = (mix(grams + np.uint64(1)) % np.uint64(TERMS - 1)).astype(np.int64) + 1
-    inside = text < n
-    counts = np.bincount(text[inside] * TERMS + term[inside], minlength=n * TERMS).reshape(n, TERMS)
+    keep = np.concatenate([[True], (kind[1:] != kind[:-1]) | (kind[1:] > 4) | (text[1:] != text[:-1])])
+    text, kind = text[keep], kind[keep]
+    pad, owner = np.concatenate([kind, np.zeros(3, np.uint64)]), np.concatenate([text, np.full(3, -1)])
+    grams = sum(np.where(owner[j:j + len(kind)] == text, pad[j:j + len(kind)] << np.uint64(8 * j), np.uint64(0)) for j in range(4))
+    counts = np.bincount(text * TERMS + (mix(grams + np.uint64(1)) % np.uint64(PATTERNS - 1)).astype(np.int64) + 1, minlength=n * TERMS)
     words, per_text = shingle_hashes(texts, 1)
     owner = np.repeat(np.arange(n), per_text)
+    counts += np.bincount(owner * TERMS + PATTERNS + (words % np.uint64(TERMS - PATTERNS)).astype(np.int64), minlength=n * TERMS)
+    counts = counts.reshape(n, TERMS)
     again = (words[1:] == words[:-1]) & (owner[1:] == owner[:-1])
     counts[:, 0] = np.bincount(owner[1:][again], minlength=n)
     return counts
 
 
+def _in_parts(texts: Sequence[str | None]) -> Iterator[list[str | None]]:
+    """Texts in order, a bounded number of texts and characters at a time (a longer text comes alone)."""
+    for i in range(0, len(texts), 512):
+        part = texts[i:i + 512]
+        yield from (chunk for _, chunk in in_chunks(part, part, CHARS))
+
+
 @dataclass
 class NeighbourModel:
     rarity: np.ndarray
@@ -77,23 +94,26 @@ class NeighbourModel:
 
     @staticmethod
     def _weighted(counts: np.ndarray, rarity: np.ndarray) -> np.ndarray:
+        """Patterns with length one and words with length WORDS, whatever their numbers."""
         x = np.log1p(counts).astype(np.float32) * rarity
-        return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
+        for part, length in ((x[:, :PATTERNS], 1), (x[:, PATTERNS:], WORDS)):
+            part *= length / np.maximum(np.linalg.norm(part, axis=1, keepdims=True), 1e-9)
+        return x
 
     def latent(self, counts: np.ndarray) -> np.ndarray:
         x = self._weighted(counts, self.rarity) @ self.axes
         return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
 
     def score(self, texts: Sequence[str | None]) -> np.ndarray:
-        """Share of good labels among the nearest labelled texts, each weighted by its similarity."""
+        """Share of good labels among the nearest labelled texts, each weighted by its similarity. Ties at the last place all vote."""
         if not len(self.labels):
             return np.full(len(texts), 0.5)
         k, out = min(NEIGHBOURS, len(self.labels)), []
-        for i in range(0, len(texts), 512):
-            near = self.latent(term_counts(texts[i:i + 512])) @ self.vectors.T
-            top = np.argpartition(-near, k - 1, axis=1)[:, :k]
-            weight = np.maximum(np.take_along_axis(near, top, 1), 1e-6).astype(np.float64)
-            out.append((weight * self.labels[top]).sum(1) / weight.sum(1))
+        for part in _in_parts(texts):
+            near = np.round(self.latent(term_counts(part)) @ self.vectors.T, 5)
+            last = np.partition(near, -k, axis=1)[:, -k, None]
+            weight = np.where(near >= last, np.maximum(near, 1e-6), 0).astype(np.float64)
+            out.append(weight @ self.labels / weight.sum(1))
         return np.clip(np.concatenate(out), 0, 1) if out else np.zeros(0)
 
 
@@ -111,8 +131,8 @@ def fit_quality(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX
         seen, n = np.zeros(TERMS, np.int64), 0
         for batch in batches:
             texts = batch.column(0).to_pylist()
-            for i in range(0, len(texts), 512):
-                seen += (term_counts(texts[i:i + 512]) > 0).sum(0)
+            for part in _in_parts(texts):
+                seen += (term_counts(part) > 0).sum(0)
             n += len(texts)
         yield pa.RecordBatch.from_arrays([pa.array(range(-1, TERMS), pa.int32()), pa.array([n, *seen.tolist()])],
                                          names=["term", "n"])
@@ -127,7 +147,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for marks, texts in in_chunks(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for marks, texts in in_chunks(batch.column(0).to_pylist(), batch.column(1).to_pylist(), CHARS):
                 counts = np.minimum(term_counts(texts), 65535).astype("<u2")
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(marks, pa.int32()), pa.array([c.tobytes() for c in counts], pa.binary())],

@@ -94,7 +94,7 @@ def similar_lines(documents: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     store = IterationStore(spark, "similar-lines")
-    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(F.trim("line") != "")
+    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(F.col("line").rlike(r"\S"))
     key = [F.xxhash64(F.lit(s), "line").alias(f"h{s}") for s in (1, 2)]
     place = F.struct("doc_id", "line_no")
     distinct = store.keep(lines.groupBy(*key).agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"), F.first("line").alias("line"))

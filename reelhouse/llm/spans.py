@@ -1,8 +1,8 @@
 """Hashes of word runs, computed for many texts at once.
 
-Texts are lower-cased and split at white space. With prefix sums of
-byte * base^position, the hash of any run of words is one subtraction and one
-multiplication, so a shingle costs the same whatever its length.
+Texts are lower-cased and split at white space. Each word gets a hash of its
+bytes and their places in it, and a run of words the weighted sum of its words'
+hashes. All tables have a fixed size, whatever the length of a text.
 """
 
 from __future__ import annotations
@@ -11,21 +11,6 @@ from collections.abc import Sequence
 
 import numpy as np
 
-BASE = 0x9E3779B97F4A7C15 | 1
-INVERSE = pow(BASE, -1, 1 << 64)
-_powers: dict[int, np.ndarray] = {}
-
-
-def _power(base: int, n: int) -> np.ndarray:
-    """base^0 .. base^(n-1) modulo 2^64."""
-    known = _powers.get(base)
-    if known is None or len(known) < n:
-        size = 1 << max(16, (n - 1).bit_length())
-        known = np.full(size, base, np.uint64)
-        known[0] = 1
-        _powers[base] = known = np.multiply.accumulate(known)
-    return known[:n]
-
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values."""
@@ -34,6 +19,10 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
+#: Odd weights of the places in a word. Longer words use them again, shifted by the round.
+PLACES = mix(np.arange(1, 4097, dtype=np.uint64)) | np.uint64(1)
+
+
 def shingle_hashes(texts: Sequence[str | None], words: int) -> tuple[np.ndarray, np.ndarray]:
     """(hashes, counts): the hashes of every run of ``words`` words in text order, and how many each text has.
 
@@ -41,14 +30,22 @@ def shingle_hashes(texts: Sequence[str | None], words: int) -> tuple[np.ndarray,
     """
     plain = [" ".join((t or "").lower().split()) for t in texts]
     data = np.frombuffer(("\n".join(plain) + "\n").encode("utf-8", "surrogatepass"), np.uint8)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(data * _power(BASE, len(data)), dtype=np.uint64)])
     ends = np.flatnonzero((data == 32) | (data == 10))
     starts = np.concatenate([[0], ends[:-1] + 1])
+    place = np.arange(len(data)) - np.repeat(starts, ends + 1 - starts)
+    weight = PLACES[place & 4095]
+    if place.max() > 4095:
+        weight = weight + (place >> 12).astype(np.uint64) * np.uint64(2)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * weight, dtype=np.uint64)])
+    word = mix(sums[ends] - sums[starts])
     last = np.flatnonzero(data[ends] == 10)  # each text's last word
     first = np.concatenate([[0], last[:-1] + 1])
     n_words = np.where(ends[last] == starts[first], 0, last - first + 1)
     counts = np.where(n_words > 0, np.maximum(1, n_words - words + 1), 0)
     at = np.repeat(first - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
-    to = np.minimum(at + words - 1, np.repeat(last, counts))
-    begin = starts[at]
-    return mix((sums[ends[to]] - sums[begin]) * _power(INVERSE, len(data))[begin]), counts
+    behind = np.repeat(last, counts) + 1
+    total = np.zeros(len(at), np.uint64)
+    for j in range(words):
+        inside = at + j < behind
+        total += np.where(inside, word[np.where(inside, at + j, 0)] * PLACES[j % 4096], np.uint64(0))
+    return mix(total), counts

@@ -36,7 +36,9 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        #: Strings that stand for a token of their own wherever they occur; texts that hold one are encoded whole.
+        self.special = re.compile("|".join(map(re.escape, special))) if special else None
         self.kept_words = kept_words
         self.marks = {m: self._whole([m])[0] for m in ".,"}
         self.first: dict[str, bytes] = {}  # pieces that open a text
@@ -92,7 +94,11 @@ class WordTokenizer:
         start, n = np.cumsum(size) - size, size[which]
         ends = np.cumsum(n)
         at = np.repeat(start[which] - ends + n, n) + np.arange(ends[-1])
-        return np.split(np.frombuffer(b"".join(table), "<u4")[at], ends[bounds[1:-1] - 1])
+        out = np.split(np.frombuffer(b"".join(table), "<u4")[at], ends[bounds[1:-1] - 1])
+        for i, text in enumerate(texts) if self.special else ():
+            if self.special.search(text):
+                out[i] = np.frombuffer(self._whole([text])[0], "<u4")
+        return out
 
 
 def tokenizer(path: str) -> WordTokenizer:

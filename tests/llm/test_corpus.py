@@ -277,3 +277,68 @@ def test_similar_lines_match_all_pairs(spark):
                 expected[d, n] = "similar"
             seen.append((line, words))
     assert got == expected
+
+
+def test_a_text_is_scored_by_itself():
+    """Neighbours in a batch change nothing, not even with NUL characters; the vote equals one counted by hand."""
+    r = random.Random(1)
+    good, bad = [prose(i, 60) + "." for i in range(40)], ["".join(r.choice("xqzj wk!") for _ in range(300)) for _ in range(40)]
+    counts, labels = quality.term_counts(good + bad), np.repeat([1.0, 0.0], 40)
+    model = quality.NeighbourModel.fit(counts, labels, np.ones(quality.TERMS, np.float32))
+    texts = ["", None, "a\0b\0\0c\0", prose(77, 50), "\0", "WHY? " * 20, bad[3][::-1], prose(5, 20_000)]
+    alone = [model.score([t])[0] for t in texts]
+    assert np.allclose(model.score(texts), alone, atol=1e-6) and np.allclose(model.score(texts[::-1]), alone[::-1], atol=1e-6)
+    assert (quality.term_counts(texts) == np.concatenate([quality.term_counts([t]) for t in texts])).all()
+    for t, s in zip(texts, alone):
+        near = np.round(model.latent(quality.term_counts([t]))[0] @ model.vectors.T, 5)
+        votes = [(max(n, 1e-6), c) for n, c in zip(near, labels) if n >= sorted(near)[-quality.NEIGHBOURS]]
+        assert s == pytest.approx(sum(n * c for n, c in votes) / sum(n for n, _ in votes), abs=1e-4)
+
+
+def test_words_tell_texts_of_one_shape_apart():
+    shape = quality.term_counts(["the cat sat down", "xqz jkw vvq zzzz"])
+    assert (shape[0, :quality.PATTERNS] == shape[1, :quality.PATTERNS]).all() and (shape[0] != shape[1]).any()
+
+
+def test_fingerprints_of_texts_without_spaces():
+    r = random.Random(3)
+    text = "".join(chr(r.randrange(0x4E00, 0x9000)) for _ in range(3000))
+    lines = "\n".join(prose(4, 3000).split())
+    for whole, changed in ((text, text[:1500] + "x" + text[1501:]), (lines, lines.replace("\n", " ", 5))):
+        a, b = (order_minhash.text_fingerprint(t) for t in (whole, changed))
+        assert np.mean([a[i:i + 8] == b[i:i + 8] for i in range(0, len(a), 8)]) > 0.9
+
+
+def test_blank_lines_of_windows_texts_stay(spark):
+    rows = [(i, "one line of text\r\n\r\n\t\r\n\r\nend %d" % i) for i in range(3)]
+    gone = similar_lines.similar_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(g["doc_id"], g["line_no"]) for g in gone} == {(1, 0), (2, 0)}
+
+
+def test_one_of_equal_texts_stays_over_runs(spark, scratch):
+    for _ in range(2):
+        found = exact_dedup.find_copies(spark.createDataFrame([(1, "same")], "doc_id long, text string"), scratch)
+    assert sorted(r["kept"] for r in found.collect()) == [False, True]
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_special_strings_encode_as_the_library_does(name):
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_file(tokenizer_file(name))
+    texts = ["a<|endoftext|>b", "plain text", " <|endoftext|>", "<|startoftext|> x", "<|end"]
+    assert [t.tolist() for t in WordTokenizer(tokenizer_file(name)).encode(texts)] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_hashes_of_word_runs_depend_on_words_and_their_order():
+    from reelhouse.llm.spans import shingle_hashes
+
+    texts = ["a b c d", "b a c d", "A  b\tc", "", None, "x" * 9000, "x" * 8999 + "y", "c a b c"]
+    found = dict(zip(range(len(texts)), np.split(*(lambda h, n: (h, np.cumsum(n)[:-1]))(*shingle_hashes(texts, 3)))))
+    runs = set()
+    for i, t in enumerate(texts):
+        w = (t or "").lower().split()
+        expected = [" ".join(w[j:j + 3]) for j in range(max(1, len(w) - 2))] if w else []
+        assert len(found[i]) == len(expected)
+        runs |= {(e, int(h)) for e, h in zip(expected, found[i])}
+    assert len(runs) == len({e for e, _ in runs}) == len({h for _, h in runs})
