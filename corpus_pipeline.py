@@ -38,8 +38,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw documents so that sources, languages and topics level out."""
-    weighed = docs.withColumns({"_topic": mixing.text_topic(F.col("text")), "_tokens": mixing.token_estimate(F.col("text"))})
-    return mixing.mix_documents(weighed, ["source", "lang", "_topic"], "_tokens").where("sampled").select(docs.columns)
+    weighed = docs.select(F.struct(*docs.columns).alias("_row"), "doc_id", "source", "lang", mixing.text_topic(F.col("text")).alias("topic"),
+                          mixing.token_estimate(F.col("text")).alias("tokens"))
+    return mixing.mix_documents(weighed, ["source", "lang", "topic"], "tokens").where("sampled").select("_row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
