@@ -77,6 +77,15 @@ def _in_parts(texts: Sequence[str | None]) -> Iterator[list[str | None]]:
         yield from (chunk for _, chunk in in_chunks(part, part, CHARS))
 
 
+def leading_axes(products: np.ndarray, n: int) -> np.ndarray:
+    """About the first ``n`` eigenvectors of a symmetric matrix, by subspace iteration, which needs little memory beside it."""
+    axes = np.linalg.qr(np.random.default_rng(0).normal(size=(len(products), 2 * n)).astype(np.float32))[0]
+    for _ in range(40):
+        axes = np.linalg.qr(products @ axes)[0]
+    _, turned = np.linalg.eigh(axes.T @ products @ axes)
+    return np.ascontiguousarray((axes @ turned)[:, ::-1][:, :n])
+
+
 @dataclass
 class NeighbourModel:
     rarity: np.ndarray
@@ -85,11 +94,14 @@ class NeighbourModel:
     labels: np.ndarray
 
     @classmethod
-    def fit(cls, counts: np.ndarray, labels: np.ndarray, rarity: np.ndarray) -> NeighbourModel:
-        weighted = cls._weighted(counts, rarity)
-        _, axes = np.linalg.eigh(weighted.T @ weighted)
-        model = cls(rarity, np.ascontiguousarray(axes[:, ::-1][:, :LATENT]), np.zeros((0, LATENT)), labels)
-        model.vectors = model.latent(counts)
+    def fit(cls, counts: Sequence[np.ndarray], labels: np.ndarray, rarity: np.ndarray) -> NeighbourModel:
+        """Learn from the counts of labelled texts, given in parts so that few are unfolded at a time."""
+        products = np.zeros((TERMS, TERMS), np.float32)
+        for part in counts:
+            weighted = cls._weighted(part, rarity)
+            products += weighted.T @ weighted
+        model = cls(rarity, leading_axes(products, LATENT), np.zeros((0, LATENT), np.float32), labels)
+        model.vectors = np.concatenate([model.vectors, *map(model.latent, counts)])
         return model
 
     @staticmethod
@@ -156,7 +168,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX
     # At most max_labelled rows of two bytes a term.
     taught = (documents.join(F.broadcast(picked), "doc_id").select(F.col("quality").cast("int"), "text")
               .mapInArrow(learn, "quality int, counts binary").toArrow())
-    counts = np.frombuffer(b"".join(taught.column("counts").to_pylist()), "<u2").reshape(-1, TERMS)
+    counts = [np.frombuffer(b"".join(part.column("counts").to_pylist()), "<u2").reshape(-1, TERMS) for part in taught.to_batches(max_chunksize=512)]
     return NeighbourModel.fit(counts, np.array(taught.column("quality").to_pylist(), np.float64), rarity)
 
 

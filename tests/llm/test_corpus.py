@@ -284,7 +284,7 @@ def test_a_text_is_scored_by_itself():
     r = random.Random(1)
     good, bad = [prose(i, 60) + "." for i in range(40)], ["".join(r.choice("xqzj wk!") for _ in range(300)) for _ in range(40)]
     counts, labels = quality.term_counts(good + bad), np.repeat([1.0, 0.0], 40)
-    model = quality.NeighbourModel.fit(counts, labels, np.ones(quality.TERMS, np.float32))
+    model = quality.NeighbourModel.fit([counts[:30], counts[30:]], labels, np.ones(quality.TERMS, np.float32))
     texts = ["", None, "a\0b\0\0c\0", prose(77, 50), "\0", "WHY? " * 20, bad[3][::-1], prose(5, 20_000)]
     alone = [model.score([t])[0] for t in texts]
     assert np.allclose(model.score(texts), alone, atol=1e-6) and np.allclose(model.score(texts[::-1]), alone[::-1], atol=1e-6)
