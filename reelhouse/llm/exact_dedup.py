@@ -86,15 +86,13 @@ def find_copies(documents: DataFrame, folder: str, at: Column | None = None,
     found.write.mode("overwrite").parquet(f"{folder}/found")
     found = spark.read.parquet(f"{folder}/found")
 
-    # Compare the bytes of every hit with those of one text of its group.
+    # Compare the bytes of every hit.
     hits = found.where("group_size > 1").groupBy("digest").agg(F.count(F.lit(1)))
     (documents.select(F.col("doc_id").cast("long"), digest(text).alias("digest"), text.alias("whole"))
      .join(hits.select("digest"), "digest", "left_semi").write.mode("overwrite").parquet(f"{folder}/hits"))
     hits = spark.read.parquet(f"{folder}/hits")
-    one = (hits.join(found.where("kept and group_size > 1").select("digest", F.col("doc_id").alias("kept_id")), "digest")
-           .where(F.col("doc_id").eqNullSafe(F.col("kept_id"))).dropDuplicates(["digest"])
-           .select("digest", F.col("whole").alias("other")))
-    clashing = hits.join(one, "digest").where("whole != other").select("digest").distinct()
+    # All texts of a digest are equal exactly if the least and the greatest are. Map tasks compare their own first.
+    clashing = hits.groupBy("digest").agg(F.min("whole").alias("least"), F.max("whole").alias("greatest")).where("least != greatest").select("digest")
     if clashing.isEmpty():
         return found
     # Different texts with one digest: group these few by the text itself.
