@@ -143,6 +143,12 @@ def load_undeclared(lake: Lakehouse, filepath: str, table: str, write_mode: str
     return result
 
 
+def load_widened(lake: Lakehouse, lines: DataFrame, table: str, schema: T.StructType, stamp: int | None = None) -> LoadResult:
+    """Append lines after the source gained fields: the stored table first takes the wider ``schema``, older rows have NULL there."""
+    lake.widen(BRONZE, table, T.StructType([*schema.fields, T.StructField(S.INGEST_TS, T.LongType())]))
+    return load_bronze(lake, lines, table, schema, stamp=stamp)
+
+
 def load_bronze_inferred(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Movies landing to bronze with a schema inferred from the first 10,000 lines."""
     lake = _lake(spark, "load-inferred")

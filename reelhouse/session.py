@@ -81,6 +81,17 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     out.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small text file on the storage that ``path`` names, hidden ones included."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    stream = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(p)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def run_prefix(run_dir: str) -> str:
     """A catalog-name prefix unique to one run folder."""
     return "r" + run_dir.rstrip("/").rsplit("-", 1)[-1] + "_"

@@ -14,13 +14,18 @@ prefixed so that several independent lakehouses can share one session.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from reelhouse.session import path_exists, read_text, write_text
+
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
+#: Holds the columns of a widened table, in the folder of its files.
+WIDENED = "_widened.json"
 
 
 class SchemaMismatch(ValueError):
@@ -46,6 +51,16 @@ def widens(src: T.DataType, dst: T.DataType) -> bool:
     return False
 
 
+def extends(old: T.DataType, new: T.DataType) -> bool:
+    """Whether ``new`` is ``old`` with further fields at most, at any depth."""
+    if isinstance(old, T.StructType) and isinstance(new, T.StructType):
+        types = {f.name: f.dataType for f in new.fields}
+        return all(f.name in types and extends(f.dataType, types[f.name]) for f in old.fields)
+    if isinstance(old, T.ArrayType) and isinstance(new, T.ArrayType):
+        return extends(old.elementType, new.elementType)
+    return old == new
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select ``df`` in the declared column order, checking every type first.
 
@@ -158,7 +173,9 @@ class Lakehouse:
         if not snaps:
             return False
         self.ensure_namespace(layer)
-        self.spark.sql(f"CREATE TABLE {self.name(layer, table)} USING parquet LOCATION '{snaps[-1]}'")
+        widened = f"{snaps[-1]}/{WIDENED}"
+        columns = f"({_ddl(T.StructType.fromJson(json.loads(read_text(self.spark, widened))))}) " if path_exists(self.spark, widened) else ""
+        self.spark.sql(f"CREATE TABLE {self.name(layer, table)} {columns}USING parquet LOCATION '{snaps[-1]}'")
         return True
 
     def attach_all(self) -> None:
@@ -200,6 +217,20 @@ class Lakehouse:
     def schema(self, layer: str, table: str) -> T.StructType:
         return self.read(layer, table).schema
 
+    def widen(self, layer: str, table: str, schema: T.StructType) -> None:
+        """Give a stored table the further columns and nested fields of ``schema``, NULL in all rows so far.
+
+        No data is rewritten: files without a field read as NULL. The new columns are noted beside them for later
+        sessions. A schema that drops a column or changes its type raises SchemaMismatch and changes nothing.
+        """
+        stored = self.schema(layer, table)
+        if not extends(stored, schema):
+            raise SchemaMismatch(f"{schema.simpleString()} is no wider form of {stored.simpleString()}")
+        location = self.location(layer, table)
+        write_text(self.spark, f"{location}/{WIDENED}", schema.json())
+        self.spark.sql(f"DROP TABLE {self.name(layer, table)}")
+        self.spark.sql(f"CREATE TABLE {self.name(layer, table)} ({_ddl(schema)}) USING parquet LOCATION '{location}'")
+
     # writes ------------------------------------------------------------
     def append(self, layer: str, table: str, df: DataFrame) -> None:
         """Add rows; the table's columns and types never change."""

@@ -34,6 +34,7 @@ CASES = [
     ("runs", "freshness_check"),
     ("analytics", "popularity_quantile_bands_exact"), ("analytics", "company_coproduction_components"),
     ("analytics", "approx_top_companies"), ("bronze_care", "prune_bronze_history"), ("bronze_care", "bronze_column_profile"),
+    ("forecasting", "popularity_training_table"), ("silver_care", "repair_silver_movies"),
 ]
 STREAM_CASES = ["stream_dedup_bronze", "stream_load_volume", "stream_trending_movies", "stream_freshness_monitor"]
 
