@@ -18,8 +18,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Words whose ids a worker keeps, about 200 bytes each. Words met later are encoded anew each time.
-KEPT_WORDS = 2_000_000
+#: Words whose ids a worker keeps in all, about 200 bytes each. Words met later are encoded anew each time.
+KEPT_WORDS = 1_000_000
 #: The space before a word. Other white space stays with the piece before it.
 BETWEEN_WORDS = re.compile(r" (?=\S)")
 #: A space that no word follows.
@@ -71,7 +71,7 @@ class WordTokenizer:
         other = list(set(whole).difference(plain))
         learned = dict(zip(plain, map(self._word, plain))) | dict(zip(other, self._whole([space + p for p in other])))
         learned.update([(p, (cores[p[:-1]] or learned[p[:-1]]) + self.marks[p[-1]]) for p in marked])
-        known.update(islice(learned.items(), max(0, self.kept_words - len(known))))
+        known.update(islice(learned.items(), max(0, self.kept_words - len(self.first) - len(self.later))))
         return [learned[p] if ids is None else ids for p, ids in zip(pieces, found)]
 
     def encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
