@@ -6,7 +6,6 @@ from reelhouse.functions.dates import (
     micros_to_instant,
     micros_to_wall_time,
     strict_date,
-    wall_time_to_micros,
 )
 
 __all__ = [
@@ -15,5 +14,4 @@ __all__ = [
     "micros_to_instant",
     "micros_to_wall_time",
     "strict_date",
-    "wall_time_to_micros",
 ]

@@ -61,8 +61,3 @@ def micros_to_wall_time(c) -> Column:
 def micros_to_instant(c) -> Column:
     """Epoch microseconds to an instant (TIMESTAMP with local time zone semantics)."""
     return F.timestamp_micros(_col(c))
-
-
-def wall_time_to_micros(c) -> Column:
-    """Inverse of micros_to_wall_time."""
-    return F.timestamp_diff("MICROSECOND", _ntz_epoch(), _col(c))

@@ -253,3 +253,16 @@ def test_strict_load_starts_again_without_invalid_lines(spark, scratch, caplog):
     table = lake.read(BRONZE, "movies")
     assert result.rows == 2 and [(r["id"], r[S.INGEST_TS]) for r in table.collect()] == [(1, result.stamp)] * 2
     assert "1 lines rejected" in caplog.text
+
+
+def test_ndjson_files_scan_into_declared_rows(spark, scratch):
+    from reelhouse.session import write_text
+    from reelhouse.sources.landing import scan_ndjson
+
+    # Made-up landing files, the second one truncated.
+    write_text(spark, f"{scratch}/a.ndjson", '{"title": "x", "id": 1, "genres": [{"name": "g", "id": 2}], "more": 1}\n{"id": 2}\n')
+    write_text(spark, f"{scratch}/b.ndjson", '{"id": 1}\n{"id"')
+    rows = scan_ndjson(spark, f"{scratch}/a.ndjson", S.MOVIE_DOC)
+    assert rows.schema == S.MOVIE_DOC and sorted((r.id, r.title, r.genres) for r in rows.collect()) == [(1, "x", [(2, "g")]), (2, None, None)]
+    with pytest.raises(Exception, match="MALFORMED"):
+        scan_ndjson(spark, f"{scratch}/b.ndjson", S.MOVIE_DOC).collect()
