@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 
 from reelhouse.session import new_run_dir, read_input
 
-#: Keep the state on disk, and don't reserve disk space ahead: each partition has a store of its own, most of them small.
+#: Keep the state on disk. Each partition has a store of its own, most of them small, so reserve little disk and memory for one.
 STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "4",
 }
 
 
