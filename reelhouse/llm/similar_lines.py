@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from reelhouse.session import IterationStore, read_input
 
 SIMILARITY = 0.8
-#: Words fall into so many classes by hash; classes are ranked by how often their words occur.
-CLASSES = 4096
+#: Words fall into classes by so many bits of their hash; classes are ranked by how often their words occur.
+CLASS_BITS = 16
+CLASSES = 1 << CLASS_BITS
 #: Sets of up to so many words have a checksum of 64 bits, larger ones of 256.
 SHORT = 80
 #: Room for a dictionary of about a million words in Parquet files, where a line's words then take 20 bits each.
@@ -33,7 +34,7 @@ def word_hashes(line: Column) -> Column:
 
 
 def _class(hashed: Column) -> Column:
-    return F.shiftrightunsigned(hashed, 52).cast("int")
+    return F.shiftrightunsigned(hashed, 64 - CLASS_BITS).cast("int")
 
 
 def rarity_ranks(lines: DataFrame) -> Column:
@@ -49,7 +50,8 @@ def rarity_ranks(lines: DataFrame) -> Column:
 def rarest_first(hashes: Column, ranks: Column) -> Column:
     """A line's words as 64-bit numbers, rarest first: a word's hash with its class replaced by the class's rank."""
     def number(h: Column) -> Column:
-        ranked = F.shiftleft(F.get(ranks, _class(h)) - CLASSES // 2, 52).bitwiseOR(h.bitwiseAND(F.lit((1 << 52) - 1)))
+        rest = 64 - CLASS_BITS
+        ranked = F.shiftleft(F.get(ranks, _class(h)) - CLASSES // 2, rest).bitwiseOR(h.bitwiseAND(F.lit((1 << rest) - 1)))
         return F.coalesce(ranked, F.lit(0).cast("bigint"))  # never null, which lets Spark sort plain numbers
 
     return F.sort_array(F.transform(hashes, number))
@@ -111,6 +113,7 @@ def similar_lines(documents: DataFrame) -> DataFrame:
     whole = store.keep(_prefixes(distinct.join(near, "id").select("id", "first", words)), **WORD_DICTIONARY)
     shared = F.size(F.array_intersect("a.words", "b.words"))
     similar = (whole.alias("a").join(whole.alias("b"), (F.col("a.word") == F.col("b.word")) & (F.col("b.first") < F.col("a.first")) & _may_match("a", "b")
+                                     & (F.col("a.id") != F.col("b.id"))  # true anyway; with it both sides read the same columns and share one shuffle
                                      & (shared >= (F.col("a.n") + F.col("b.n") - shared) * SIMILARITY - 1e-6), "left_semi")
                .select("id").distinct())
     first_goes = distinct.join(similar, "id").select("first.doc_id", "first.line_no", F.lit("similar").alias("like"))
