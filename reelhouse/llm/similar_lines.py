@@ -80,10 +80,40 @@ def _prefixes(sets: DataFrame) -> DataFrame:
 
 
 def _may_match(a: str, b: str) -> Column:
-    """Length and positional bounds for rows of two sets that share a word."""
+    """For rows of two sets that share a word: bounds on length, on the words behind the shared one and on the checksums."""
     na, nb, pa, pb = (F.col(f"{s}.{c}") for c in ("n", "at") for s in (a, b))
-    return ((na >= nb * SIMILARITY) & (nb >= na * SIMILARITY)
-            & (F.least(pa, pb) + F.least(na - pa, nb - pb) >= (na + nb) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6))
+    return ((F.col(f"{a}.word") == F.col(f"{b}.word")) & (na >= nb * SIMILARITY) & (nb >= na * SIMILARITY)
+            & (F.least(pa, pb) + F.least(na - pa, nb - pb) >= (na + nb) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6)
+            & (_differing_bits(a, b) <= (na + nb) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-6))
+
+
+def _similar(a: str, b: str) -> Column:
+    """Whether two sets have a Jaccard similarity of at least SIMILARITY, word by word."""
+    x, y = F.col(f"{a}.words"), F.col(f"{b}.words")
+    shared = F.size(F.array_intersect(x, y))
+    return shared >= (F.size(x) + F.size(y) - shared) * SIMILARITY - 1e-6
+
+
+def _with_earlier_match(sets: DataFrame, store: IterationStore) -> DataFrame:
+    """Ids of the ``sets`` (id, first, words and checksum) that are similar to one with a lesser ``first``.
+
+    Most of them are similar to the earliest set with one of their rare words,
+    which takes no more pairs than words. For the others, all earlier sets that
+    may match are compared; only these sets travel with each of their words.
+    """
+    index = _prefixes(sets).drop("words")
+    earliest = index.groupBy("word").agg(F.min(F.struct("first", *[c for c in index.columns if c not in ("first", "word")])).alias("e")).select("word", "e.*")
+    later = _may_match("a", "b") & (F.col("b.first") < F.col("a.first"))
+    pairs = index.alias("a").join(earliest.alias("b"), later).select(F.col("a.id").alias("id"), F.col("b.id").alias("earlier")).distinct()
+    words = sets.select("id", "words")
+    found = store.keep(pairs.alias("p").join(words.alias("a"), F.col("p.id") == F.col("a.id")).join(words.alias("b"), F.col("p.earlier") == F.col("b.id"))
+                       .where(_similar("a", "b")).select("p.id").distinct())
+
+    late = store.keep(index.join(found, "id", "left_anti").alias("a").join(index.alias("b"), later, "left_semi").select("id").distinct())
+    early = store.keep(index.alias("b").join(index.join(late, "id").alias("a"), later, "left_semi").select("id").distinct())
+    others = (_prefixes(sets.join(late, "id")).alias("a").join(_prefixes(sets.join(early, "id")).alias("b"), later & _similar("a", "b"), "left_semi")
+              .select("id").distinct())
+    return store.keep(found.unionByName(others))
 
 
 def similar_lines(documents: DataFrame) -> DataFrame:
@@ -104,18 +134,9 @@ def similar_lines(documents: DataFrame) -> DataFrame:
     words = rarest_first(F.col("hashes"), rarity_ranks(distinct)).alias("words")
 
     index = store.keep(_prefixes(_checksum(distinct.select("id", words))).drop("words"))
-    near = (index.alias("a").join(index.alias("b"), (F.col("a.word") == F.col("b.word")) & (F.col("a.id") != F.col("b.id")) & _may_match("a", "b")
-                                  & (_differing_bits("a", "b") <= (F.col("a.n") + F.col("b.n")) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-6), "left_semi")
-            .select("id").distinct())
-    near = store.keep(near)  # its size is known then, and a short list spares the word tables a shuffle
-
-    # The few that may have a partner are compared in full, each until an earlier match turns up.
-    whole = store.keep(_prefixes(distinct.join(near, "id").select("id", "first", words)), **WORD_DICTIONARY)
-    shared = F.size(F.array_intersect("a.words", "b.words"))
-    similar = (whole.alias("a").join(whole.alias("b"), (F.col("a.word") == F.col("b.word")) & (F.col("b.first") < F.col("a.first")) & _may_match("a", "b")
-                                     & (F.col("a.id") != F.col("b.id"))  # true anyway; with it both sides read the same columns and share one shuffle
-                                     & (shared >= (F.col("a.n") + F.col("b.n") - shared) * SIMILARITY - 1e-6), "left_semi")
-               .select("id").distinct())
+    near = store.keep(index.alias("a").join(index.alias("b"), _may_match("a", "b") & (F.col("a.id") != F.col("b.id")), "left_semi").select("id").distinct())
+    # The few that may have a partner are compared in full.
+    similar = _with_earlier_match(store.keep(_checksum(distinct.join(near, "id").select("id", "first", words)), **WORD_DICTIONARY), store)
     first_goes = distinct.join(similar, "id").select("first.doc_id", "first.line_no", F.lit("similar").alias("like"))
     copies = (lines.select("doc_id", "line_no", *key).join(distinct.where("copies > 1").select("h1", "h2", "first"), ["h1", "h2"])
               .where(place != F.col("first")).select("doc_id", "line_no", F.lit("same").alias("like")))
