@@ -221,6 +221,23 @@ def test_shared_passages_go_but_for_the_first(spark):
     assert texts[1][span["start"]:span["end"]].strip() == passage
 
 
+def test_floors_of_one_remove_every_repeated_unit(spark):
+    texts = ["one two.\nthree four five.", "one two.\nsix seven.", None, "", "ONE  two.\nthree four five."]
+    docs = spark.createDataFrame(enumerate(texts), "doc_id long, text string")
+    out = {r["doc_id"]: r["text"] for r in repeated_passages.remove_repeated_passages(docs, 1, 1).collect()}
+    assert out == {0: texts[0], 1: "six seven.", 2: "", 3: "", 4: ""}
+    assert {r["text"] for r in repeated_passages.remove_repeated_passages(docs).collect()} == {t or "" for t in texts}
+
+
+def test_frequent_and_rare_passages_go_alike(spark, small, monkeypatch):
+    def removed():
+        return {(r["doc_id"], r["text"]) for r in repeated_passages.documents_without_repeats(spark, small).collect()}
+
+    by_default = removed()
+    monkeypatch.setattr(repeated_passages, "FREQUENT", 1)  # none is frequent
+    assert removed() == by_default
+
+
 def test_passages_cut_inside_sentences_go(spark):
     sentences = [" ".join(prose(100 + i, 20).replace(".", "").split()) + "." for i in range(200)]
     passages = [" ".join(sentences[i:i + 5]).split()[7:67] for i in range(0, 200, 5)]
