@@ -8,12 +8,13 @@ holds a value of that column's type; parsing of accepted lines stays with
 Spark's ``from_json``.
 
 The UDF bodies are closures built by factories, so executors receive them by
-value and need nothing but the Python standard library and pandas.
+value and need nothing but the Python standard library, pandas and PyArrow.
 """
 
 from __future__ import annotations
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -128,6 +129,21 @@ def _make_splitter():
     return split
 
 
+#: Texts that are Python strings at a time; the rest of a batch stays in Arrow's compact form.
+TEXTS = 100
+
+
+def _make_lister(values, size: int):
+    def lists(*columns):
+        """What ``values`` gives for each row of the Arrow columns, as an Arrow array of lists."""
+        kind, out = pa.list_(pa.string()), []
+        for i in range(0, len(columns[0]), size):
+            out.append(pa.array([values(*row) for row in zip(*(c.slice(i, size).to_pylist() for c in columns))], kind))
+        return pa.concat_arrays(out) if out else pa.array([], kind)
+
+    return lists
+
+
 def json_values(label: Column | str) -> Column:
     """Split a text column into its JSON values as compact one-line JSON (array of strings).
 
@@ -136,15 +152,17 @@ def json_values(label: Column | str) -> Column:
     """
     split = _make_splitter()
 
-    @F.pandas_udf(T.ArrayType(T.StringType()))
-    def _split(texts: pd.Series, names: pd.Series) -> pd.Series:
-        out = []
-        for text, name in zip(texts, names):
-            try:
-                out.append(split(text))
-            except (ValueError, RecursionError) as e:
-                raise ValueError(f"unparsable JSON in {name}: {e}") from None
-        return pd.Series(out)
+    def values(text, name):
+        try:
+            return split(text)
+        except (ValueError, RecursionError) as e:
+            raise ValueError(f"unparsable JSON in {name}: {e}") from None
+
+    lists = _make_lister(values, TEXTS)
+
+    @F.arrow_udf(T.ArrayType(T.StringType()))
+    def _split(texts: pa.Array, names: pa.Array) -> pa.Array:
+        return lists(texts, names)
 
     return lambda text: _split(text, F.col(label) if isinstance(label, str) else label)
 
@@ -156,15 +174,17 @@ def json_documents(schema: T.StructType):
     """
     split, problem = _make_splitter(), _make_checker(type_spec(schema))
 
-    @F.pandas_udf(T.ArrayType(T.StringType()))
-    def _documents(texts: pd.Series) -> pd.Series:
-        out = []
-        for text in texts:
-            try:
-                values = split(text)
-            except (ValueError, RecursionError):
-                values = None
-            out.append(values if values and not any(map(problem, values)) else None)
-        return pd.Series(out, dtype=object)
+    def documents(text):
+        try:
+            values = split(text)
+        except (ValueError, RecursionError):
+            return None
+        return None if any(map(problem, values)) else values
+
+    lists = _make_lister(documents, TEXTS)
+
+    @F.arrow_udf(T.ArrayType(T.StringType()))
+    def _documents(texts: pa.Array) -> pa.Array:
+        return lists(texts)
 
     return _documents

@@ -1,12 +1,14 @@
 """Semantic rules of the silver and gold jobs on small hand-made rows."""
 
 import datetime as dt
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from reelhouse import schemas as S
-from reelhouse.functions import strict_date
+from reelhouse.functions import json_lines, strict_date
 from reelhouse.functions.json_lines import json_values, line_problem
 from reelhouse.plans import gold, movies, series
 from reelhouse.plans.runs import freshness
@@ -156,6 +158,18 @@ def test_json_values_are_split_and_compacted(spark):
         bad.select(json_values("member")(F.col("content"))).collect()
 
 
+def test_few_texts_are_python_strings_at_a_time():
+    """A full batch of texts (made up, 20 MB) is split with little memory beside Arrow's own."""
+    texts = pa.array(['{"id": %d, "text": "%s"}' % (i, "x" * 2000) for i in range(10_000)])
+    lists = json_lines._make_lister(json_lines._make_splitter(), json_lines.TEXTS)
+    tracemalloc.start()
+    out = lists(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(out) == len(texts) and out[9999].as_py()[0].startswith('{"id":9999,')
+    assert peak < 4 << 20
+
+
 def test_line_reasons(spark):
     # Made-up landing lines covering each rejection reason.
     lines = spark.createDataFrame([
