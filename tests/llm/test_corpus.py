@@ -77,6 +77,23 @@ def test_words_encode_as_in_whole_texts(name):
     check()
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_words_next_to_signs_and_line_breaks_encode_as_in_whole_texts(name):
+    own = WordTokenizer(tokenizer_file(name))
+    texts = ["End.\nNext it's\nI'm rock'\nsolid &&& stop&&&\n\nNew", "Éclair, ÉCLAIR\nÜber###", "e\u0301te\u0301.\u0338 x=\u0338", "a\n b", "o-o_O\n", "µm ªº ×2"]
+    for _ in range(3):
+        assert [t.tolist() for t in own.encode(texts)] == [own.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_words_that_repeat_are_kept_before_single_ones():
+    own = WordTokenizer(tokenizer_file("byte_bpe_50k.json"), kept_words=400)
+    words = [a + b + c for a in "bcdfghjk" for b in "aeiou" for c in "lmnprstvwxyz"]
+    own.encode(["the " + " ".join(words[:300])])
+    for _ in range(2):
+        own.encode(["the " + " ".join(words[300:])])
+    assert all(w in own.later for w in words[300:])
+
+
 def test_packed_pieces_hold_every_token_once(spark):
     docs = documents(spark, [prose(i, 40 * i) for i in range(60)])
     rows = packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), 0).toPandas()
