@@ -228,6 +228,15 @@ def test_fingerprints_weigh_all_of_a_long_text(spark):
     assert np.std(near) < 0.07
 
 
+def test_tables_are_fingerprinted_by_spark_alone(spark):
+    # Texts made up for the test: none, short, repeated k-mers, no spaces, long words, signs beyond 16 bits.
+    texts = ["", " ", "a", "a b", "a b c d", "x y z " * 50, "the cat sat on the cat sat on it " * 9, "中" * 100 + " 😀" * 40, "q" * 33 + " " + "r" * 32, None]
+    docs = spark.createDataFrame(enumerate(texts), "doc_id long, text string")
+    found = order_minhash.edited_fingerprints(docs)
+    assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {r["doc_id"]: r["fingerprint"] for r in found.collect()} == {i: order_minhash.text_fingerprint(t or "") for i, t in enumerate(texts)}
+
+
 def test_shared_passages_go_but_for_the_first(spark):
     passage = " ".join(f"Sentence {i} has a few words." for i in range(10))
     texts = [f"Own start here. {passage} Own end.", f"Other start. {passage} Other end. Sentence 1 has a few words.", "Clean. Short."]
