@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from reelhouse.llm import (
@@ -335,6 +336,19 @@ def test_similar_lines_match_all_pairs(spark):
     assert got == expected
 
 
+def test_few_lines_are_shuffled_for_a_join_with_few_ids(spark):
+    """The word sets of all other lines stay out of the join's shuffle, however large its other side is."""
+    ids = spark.range(0, 100_000, 500)
+    left = {r["id"] for r in similar_lines._narrowed(spark.range(-50_000, 100_000).withColumn("words", F.lit("x")), ids).collect()}
+    assert set(range(0, 100_000, 500)) <= left and len(left) < 220
+
+
+def test_words_part_at_any_white_space(spark):
+    rows = spark.createDataFrame([("a b c d e f",), ("A\tb\fc\vd\r e  F\r",)], "line string")
+    spaced, odd = (r[0] for r in rows.select(similar_lines.word_hashes(F.col("line"))).collect())
+    assert spaced == odd and len(odd) == 6
+
+
 def test_a_text_is_scored_by_itself():
     """Neighbours in a batch change nothing, not even with NUL characters; the vote equals one counted by hand."""
     r = random.Random(1)
